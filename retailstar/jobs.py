@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.config import SOURCE_COLUMNS
 from retailstar.layers import Layers
-from retailstar.plans import marts
+from retailstar.plans import approx, audits, competitors, marts, reports
 from retailstar.sources.catalog import publish_table, publish_view, register_table
-from retailstar.sources.raw import read_source, source_path
+from retailstar.sources.raw import read_source, read_sources, source_path
 
 # Published table names and namespaces.
 BRONZE_VIEWS = {
@@ -141,3 +141,197 @@ def price_competitiveness(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(
         Layers(spark, root).precos_competitividade, "gold_pricing", "gold_pricing_precos_competitividade"
     )
+
+
+# ---------------------------------------------------------------- sales reports
+
+
+def sales_kpis(
+    spark: SparkSession, root: str, start: dt.date = dt.date(2024, 1, 1), end: dt.date = dt.date(2025, 12, 31)
+) -> DataFrame:
+    """Headline sales figures for sales dated ``start`` to ``end`` inclusive."""
+    return reports.sales_kpis(Layers(spark, root).fct_vendas, start, end)
+
+
+def daily_sales_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_sales_kpis(Layers(spark, root).fct_vendas)
+
+
+def seasonality_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return reports.seasonality_by_hour(Layers(spark, root).fct_vendas)
+
+
+def seasonality_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return reports.seasonality_by_weekday(Layers(spark, root).fct_vendas)
+
+
+def seasonality_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
+    return reports.seasonality_weekday_hour(Layers(spark, root).fct_vendas)
+
+
+def revenue_by_channel_day(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_by_channel_day(Layers(spark, root).fct_vendas)
+
+
+def sales_band_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sales_band_by_month(Layers(spark, root).silver_vendas)
+
+
+def monthly_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return reports.monthly_revenue_by_category(layers.fct_vendas, layers.dim_produtos)
+
+
+# ---------------------------------------------------------------- customer reports
+
+
+def _segments(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return marts.customer_segments(layers.fct_vendas, layers.dim_clientes, layers.params, ranked=False)
+
+
+def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.segment_summary(_segments(spark, root))
+
+
+def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return reports.top_customers(_segments(spark, root), n)
+
+
+def customers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customers_by_state(_segments(spark, root))
+
+
+def customer_state_segment_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_state_segment_matrix(_segments(spark, root))
+
+
+def customer_registrations_by_month(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return reports.customer_registrations_by_month(layers.silver_clientes, layers.fct_vendas)
+
+
+# ---------------------------------------------------------------- pricing reports
+
+
+def price_position_by_class(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_position_by_class(Layers(spark, root).precos_competitividade)
+
+
+def price_position_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_position_by_category(Layers(spark, root).precos_competitividade)
+
+
+def price_alerts(spark: SparkSession, root: str, min_gap_pct: float = 5.0) -> DataFrame:
+    return reports.price_alerts(Layers(spark, root).precos_competitividade, min_gap_pct)
+
+
+def top_products_by_revenue(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return reports.top_products_by_revenue(Layers(spark, root).precos_competitividade, n)
+
+
+def category_price_band_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_price_band_mix(Layers(spark, root).dim_produtos)
+
+
+def executive_summary(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    segments = marts.customer_segments(layers.fct_vendas, layers.dim_clientes, layers.params, ranked=False)
+    return reports.executive_summary(layers.vendas_temporais, segments, layers.precos_competitividade)
+
+
+# ---------------------------------------------------------------- competitor analyses
+
+
+def competitor_price_index(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return competitors.competitor_price_index(layers.fct_precos, layers.dim_concorrentes, layers.dim_produtos)
+
+
+def cheapest_competitor_daily(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return competitors.cheapest_competitor_daily(layers.silver_preco_competidores, layers.dim_produtos)
+
+
+def competitor_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return competitors.competitor_price_changes(Layers(spark, root).silver_preco_competidores)
+
+
+def latest_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
+    return competitors.latest_competitor_prices(Layers(spark, root).silver_preco_competidores)
+
+
+def competitor_coverage(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return competitors.competitor_coverage(layers.silver_preco_competidores, layers.silver_produtos)
+
+
+# ---------------------------------------------------------------- approximate rollups
+
+
+def approx_distinct_customers_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_hour(Layers(spark, root).fct_vendas)
+
+
+def approx_sale_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_sale_value_quantiles(Layers(spark, root).fct_vendas)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(Layers(spark, root).fct_vendas)
+
+
+# ---------------------------------------------------------------- audits
+
+
+def rejected_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sales failing validation, written to the quarantine table
+    ``quarantine.rejected_vendas``."""
+    raw = read_source(spark, root, "vendas")
+    return publish_table(audits.rejected_sales(raw), "quarantine", "rejected_vendas")
+
+
+def rejected_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Raw observations failing validation, written to
+    ``quarantine.rejected_preco_competidores``."""
+    raw = read_source(spark, root, "preco_competidores")
+    return publish_table(audits.rejected_competitor_prices(raw), "quarantine", "rejected_preco_competidores")
+
+
+def sales_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.sales_version_conflicts(read_source(spark, root, "vendas"))
+
+
+def channel_values_report(spark: SparkSession, root: str) -> DataFrame:
+    return audits.channel_values_report(read_source(spark, root, "vendas"))
+
+
+def competitor_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return audits.competitor_name_variants(read_source(spark, root, "preco_competidores"))
+
+
+def orphan_sale_customers(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return audits.orphan_sale_customers(layers.silver_vendas, layers.silver_clientes)
+
+
+def infer_missing_customers(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return audits.infer_missing_customers(layers.silver_clientes, layers.raw["vendas"])
+
+
+def product_catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return audits.product_catalog_coverage(layers.dim_produtos, layers.fct_vendas, layers.fct_precos)
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    segments = marts.customer_segments(layers.fct_vendas, layers.dim_clientes, layers.params, ranked=False)
+    return audits.revenue_reconciliation(
+        layers.fct_vendas, layers.vendas_temporais, segments, layers.precos_competitividade
+    )
+
+
+def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audits.raw_null_profile(read_sources(spark, root))

@@ -78,11 +78,13 @@ def customer_segments(
     dim_clientes: DataFrame,
     params: Params = DEFAULT_PARAMS,
     cutoff: dt.date | None = None,
+    ranked: bool = True,
 ) -> DataFrame:
     """Revenue, purchases, average sale, first and last purchase, segment and global
     revenue rank of each customer with sales (on or before ``cutoff`` when given).
 
     Customers missing from the dimension keep their id with NULL name and state.
+    Rollups that do not need the rank pass ``ranked=False`` and skip its sort.
     """
     cutoff = cutoff if cutoff is not None else params.segment_cutoff
     sales = fct_vendas if cutoff is None else fct_vendas.where(F.col("data_venda") <= F.lit(cutoff))
@@ -104,7 +106,14 @@ def customer_segments(
         "ultima_compra",
         segment(F.col("receita_total"), params).alias("segmento_cliente"),
     )
-    return global_rank(joined, [F.desc("receita_total"), F.asc("cliente_id")], "ranking_receita")
+    if not ranked:
+        return joined
+    return global_rank(joined, customer_rank_order(), "ranking_receita")
+
+
+def customer_rank_order() -> list[Column]:
+    """Revenue descending, equal revenue by customer id ascending (as text)."""
+    return [F.desc("receita_total"), F.asc("cliente_id")]
 
 
 def price_class(own: Column, n: Column, total: Column, lo: Column, hi: Column) -> Column:

@@ -8,6 +8,7 @@ run that produced it (one value for every row).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,27 +80,35 @@ def _quantity(df: DataFrame, name: str = "quantidade") -> Column:
 # ---------------------------------------------------------------- sales
 
 
+def sale_typing(vendas: DataFrame) -> dict[str, Column]:
+    """Typed expressions over the raw sale columns: ids as text, the cleaned channel,
+    integer quantity and two-decimal price."""
+    return {
+        "id_venda": id_text("id_venda"),
+        "data_venda": F.col("data_venda").cast("timestamp_ntz"),
+        "id_cliente": id_text("id_cliente"),
+        "id_produto": id_text("id_produto"),
+        "canal_venda": slug_label("canal_venda"),
+        "quantidade": _quantity(vendas),
+        "preco_unitario": to_money("preco_unitario"),
+    }
+
+
 def typed_sales(vendas: DataFrame) -> DataFrame:
     """Raw sales with ids as text, the cleaned channel and typed measures."""
-    return vendas.select(
-        id_text("id_venda").alias("id_venda"),
-        F.col("data_venda").cast("timestamp_ntz").alias("data_venda"),
-        id_text("id_cliente").alias("id_cliente"),
-        id_text("id_produto").alias("id_produto"),
-        slug_label("canal_venda").alias("canal_venda"),
-        _quantity(vendas).alias("quantidade"),
-        to_money("preco_unitario").alias("preco_unitario"),
-    )
+    return vendas.select(*[e.alias(n) for n, e in sale_typing(vendas).items()])
 
 
-def sale_reject_reason(typed: DataFrame | None = None) -> Column:
-    """First failed validation rule of a typed sale, NULL when the sale is valid."""
-    q, p = F.col("quantidade"), F.col("preco_unitario")
+def sale_reject_reason(col: Callable[[str], Column] = F.col) -> Column:
+    """First failed validation rule of a sale, NULL when the sale is valid.
+
+    ``col`` resolves a typed column name; by default the typed columns themselves."""
+    q, p = col("quantidade"), col("preco_unitario")
     return (
-        F.when(F.col("id_venda").isNull(), "missing_id_venda")
-        .when(F.col("id_cliente").isNull(), "missing_id_cliente")
-        .when(F.col("id_produto").isNull(), "missing_id_produto")
-        .when(F.col("data_venda").isNull(), "missing_data_venda")
+        F.when(col("id_venda").isNull(), "missing_id_venda")
+        .when(col("id_cliente").isNull(), "missing_id_cliente")
+        .when(col("id_produto").isNull(), "missing_id_produto")
+        .when(col("data_venda").isNull(), "missing_data_venda")
         .when(q.isNull() | (q <= 0), "bad_quantidade")
         .when(p.isNull() | (p <= 0), "bad_preco")
     )
@@ -245,22 +254,27 @@ def silver_products(
 # ---------------------------------------------------------------- competitor prices
 
 
+def price_typing() -> dict[str, Column]:
+    """Typed expressions over the raw observation columns."""
+    return {
+        "id_produto": id_text("id_produto"),
+        "nome_concorrente": title_label("nome_concorrente"),
+        "preco_concorrente": to_money("preco_concorrente"),
+        "data_coleta": F.col("data_coleta").cast("timestamp_ntz"),
+    }
+
+
 def typed_prices(precos: DataFrame) -> DataFrame:
-    return precos.select(
-        id_text("id_produto").alias("id_produto"),
-        title_label("nome_concorrente").alias("nome_concorrente"),
-        to_money("preco_concorrente").alias("preco_concorrente"),
-        F.col("data_coleta").cast("timestamp_ntz").alias("data_coleta"),
-    )
+    return precos.select(*[e.alias(n) for n, e in price_typing().items()])
 
 
-def price_reject_reason() -> Column:
-    """First failed validation rule of a typed observation, NULL when it is valid."""
-    p = F.col("preco_concorrente")
+def price_reject_reason(col: Callable[[str], Column] = F.col) -> Column:
+    """First failed validation rule of an observation, NULL when it is valid."""
+    p = col("preco_concorrente")
     return (
-        F.when(F.col("id_produto").isNull(), "missing_id_produto")
-        .when(F.col("nome_concorrente") == F.lit(NOT_PROVIDED), "missing_concorrente")
-        .when(F.col("data_coleta").isNull(), "missing_data_coleta")
+        F.when(col("id_produto").isNull(), "missing_id_produto")
+        .when(col("nome_concorrente") == F.lit(NOT_PROVIDED), "missing_concorrente")
+        .when(col("data_coleta").isNull(), "missing_data_coleta")
         .when(p.isNull() | (p <= 0), "bad_preco")
     )
 
