@@ -12,30 +12,26 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.config import SOURCE_COLUMNS
 from retailstar.layers import Layers
 from retailstar.plans import approx, audits, competitors, marts, reports
+from retailstar.plans.adhoc import REVENUE_BY_STATE_SQL, query_marts
+from retailstar.refresh import (
+    BRONZE_VIEWS,
+    GOLD_TABLES,
+    MART_TABLES,
+    bronze_select_sql,
+    extract_load,
+    published,
+    run_gold_data_tests,
+    run_silver_data_tests,
+)
+from retailstar.refresh import full_refresh as _full_refresh
 from retailstar.sources.catalog import publish_table, publish_view, register_table
+from retailstar.sources.database import export_tables
+from retailstar.sources.object_store import ObjectStore
+from retailstar.sources.object_store import extract_from_object_store as _extract_from_object_store
 from retailstar.sources.raw import read_source, read_sources, source_path
 
-# Published table names and namespaces.
-BRONZE_VIEWS = {
-    "vendas": "bronze_vendas",
-    "clientes": "bronze_clientes",
-    "produtos": "bronze_produtos",
-    "preco_competidores": "bronze_preco_competidores",
-}
-
-
-# ---------------------------------------------------------------- bronze
-
-
-def bronze_select_sql(table: str, source: str) -> str:
-    """The bronze view text: the documented columns of ``source`` in contract order."""
-    cols = ", ".join(f"`{c}`" for c in SOURCE_COLUMNS[table])
-    return f"SELECT {cols} FROM {source}"
-
-
 def publish_bronze_view(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Register the raw source as ``raw.<table>`` (no copy) and expose
     ``bronze.bronze_<table>`` as a view of its documented columns."""
@@ -335,3 +331,65 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return audits.raw_null_profile(read_sources(spark, root))
+
+
+# ---------------------------------------------------------------- data checks
+
+
+def silver_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the silver tables, then report the failures of their 33 checks."""
+    return run_silver_data_tests(spark, root)
+
+
+def gold_data_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Publish silver, the star schema and the marts, then report the failures of the
+    31 gold checks."""
+    return run_gold_data_tests(spark, root)
+
+
+# ---------------------------------------------------------------- loads and refreshes
+
+
+def extract_load_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the four sources in ``root`` and replace the stored raw tables;
+    returns rows read and rows stored per table."""
+    return extract_load(spark, root)
+
+
+def extract_from_object_store(spark: SparkSession, bucket: str, store: ObjectStore | None = None) -> DataFrame:
+    """The same load from S3-compatible storage (``bucket`` such as ``s3a://raw``)."""
+    return _extract_from_object_store(spark, bucket, store)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw tables and rebuild every published table in dependency order."""
+    return _full_refresh(spark, root)
+
+
+def export_marts_to_database(
+    spark: SparkSession,
+    root: str,
+    url: str,
+    user: str | None = None,
+    password: str | None = None,
+    ssl_mode: str | None = None,
+    driver: str | None = None,
+) -> DataFrame:
+    """Rebuild the published tables, then replace the star schema and marts in the
+    database at ``url``; returns rows written per table."""
+    _full_refresh(spark, root)
+    tables = published(spark, GOLD_TABLES + MART_TABLES)
+    return export_tables(spark, tables, url, user, password, ssl_mode, driver)
+
+
+def ad_hoc_mart_query(
+    spark: SparkSession,
+    root: str,
+    sql: str = REVENUE_BY_STATE_SQL,
+    args: dict | None = None,
+) -> DataFrame:
+    """Answer one parameterised query over the star schema and marts built from
+    ``root``, exposed under their published names."""
+    layers = Layers(spark, root)
+    tables = {name: getattr(layers, attr) for _, _, name, attr in GOLD_TABLES + MART_TABLES}
+    return query_marts(spark, sql, args if args is not None else {"min_revenue": 5000}, tables)
