@@ -37,6 +37,23 @@ SOURCE_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Documented raw schemas, used where files are read without inference (streams).
+SOURCE_SCHEMAS: dict[str, str] = {
+    "vendas": (
+        "id_venda BIGINT, data_venda TIMESTAMP_NTZ, id_cliente BIGINT, id_produto BIGINT, "
+        "canal_venda STRING, quantidade INT, preco_unitario DECIMAL(10,2)"
+    ),
+    "clientes": "id_cliente BIGINT, nome_cliente STRING, estado STRING, pais STRING, data_cadastro TIMESTAMP_NTZ",
+    "produtos": (
+        "id_produto BIGINT, nome_produto STRING, categoria STRING, marca STRING, "
+        "preco_atual DECIMAL(10,2), data_criacao TIMESTAMP_NTZ"
+    ),
+    "preco_competidores": (
+        "id_produto BIGINT, nome_concorrente STRING, preco_concorrente DECIMAL(10,2), data_coleta TIMESTAMP_NTZ"
+    ),
+}
+
+
 @dataclass(frozen=True)
 class Params:
     """Thresholds of the bands and segments, with their business defaults.
