@@ -14,6 +14,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, SOURCE_SCHEMAS, Params
@@ -45,8 +46,11 @@ def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int],
 
 def check_files(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Fail, naming the file, when a file of the batch lacks a documented column.
-    Only file footers are read, on the driver, for the batch's own files."""
-    for path in batch.inputFiles():
+
+    The batch's file names come from a distinct over ``input_file_name()`` (no data
+    column is read); then only those files' footers are read."""
+    paths = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
+    for path in paths:
         columns = spark.read.parquet(path).columns
         missing = [c for c in SOURCE_COLUMNS[table] if c not in columns]
         if missing:
@@ -155,8 +159,6 @@ def keep_sales_by_hour(
     state = state_name or f"{name}_sales_state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import functions as F
-
         before = upserts.stored_table(spark, namespace, state)
         merged = upserts.upsert_sales(spark, batch, namespace, state, params)
         ids = upserts.silver.valid_sales(batch).select("id_venda").distinct()
@@ -169,7 +171,8 @@ def keep_sales_by_hour(
         fresh = marts.sales_by_hour(star.fact_sales(merged).join(hours, ["data_venda", "hora_venda"], "left_semi"))
         mart = upserts.stored_table(spark, namespace, name)
         if mart is not None:
-            fresh = mart.join(hours, ["data_venda", "hora_venda"], "left_anti").unionByName(fresh)
+            kept = mart.join(hours, ["data_venda", "hora_venda"], "left_anti")
+            fresh = kept.unionByName(fresh).select(*fresh.columns)
         publish_table(fresh, namespace, name)
 
     return _run(read_stream(spark, landing, "vendas", max_files_per_trigger), checkpoint, handle, "sales_by_hour")
