@@ -85,15 +85,16 @@ def check_accepted_values(df: DataFrame, table: str, column: str, values: Sequen
 
 
 def check_relationship(child: DataFrame, table: str, column: str, parent: DataFrame, field_name: str) -> DataFrame:
-    orphans = child.where(F.col(column).isNotNull()).join(
-        parent.select(F.col(field_name).alias(column)), on=column, how="left_anti"
-    )
+    """Child rows per value are counted first (combined map-side), so the anti join
+    sees one row per distinct value however skewed the child is."""
+    per_value = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = per_value.join(parent.select(F.col(field_name).alias(column)), on=column, how="left_anti")
     return _row(
         child.sparkSession,
         table,
         column,
         "relationships",
-        orphans.agg(F.count(F.lit(1)).alias("failures")),
+        orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures")),
     )
 
 

@@ -94,9 +94,13 @@ def sale_typing(vendas: DataFrame) -> dict[str, Column]:
     }
 
 
-def typed_sales(vendas: DataFrame) -> DataFrame:
-    """Raw sales with ids as text, the cleaned channel and typed measures."""
-    return vendas.select(*[e.alias(n) for n, e in sale_typing(vendas).items()])
+def typed_sales(vendas: DataFrame, with_key: bool = False) -> DataFrame:
+    """Raw sales with ids as text, the cleaned channel and typed measures; with
+    ``with_key``, also the raw sale id as ``_key``."""
+    cols = [e.alias(n) for n, e in sale_typing(vendas).items()]
+    if with_key:
+        cols.append(F.col("id_venda").alias("_key"))
+    return vendas.select(*cols)
 
 
 def sale_reject_reason(col: Callable[[str], Column] = F.col) -> Column:
@@ -114,9 +118,9 @@ def sale_reject_reason(col: Callable[[str], Column] = F.col) -> Column:
     )
 
 
-def valid_sales(vendas: DataFrame) -> DataFrame:
+def valid_sales(vendas: DataFrame, with_key: bool = False) -> DataFrame:
     """Typed sales that pass validation (all versions, before deduplication)."""
-    typed = typed_sales(vendas)
+    typed = typed_sales(vendas, with_key)
     return typed.where(
         F.col("id_venda").isNotNull()
         & F.col("id_cliente").isNotNull()
@@ -150,7 +154,7 @@ def enrich_sales(latest: DataFrame, params: Params, run_time: Column) -> DataFra
 def silver_sales(vendas: DataFrame, params: Params = DEFAULT_PARAMS, run_time: dt.datetime | None = None) -> DataFrame:
     """Clean, validate and deduplicate sales: one row per ``id_venda``, the newest
     valid version (ties to the greatest customer, product, channel, quantity, price)."""
-    latest = latest_per_key(valid_sales(vendas), ["id_venda"], SALE_VERSION_ORDER)
+    latest = latest_per_key(valid_sales(vendas, with_key=True), ["_key"], SALE_VERSION_ORDER)
     return enrich_sales(latest, params, audit_time(run_time))
 
 
@@ -159,6 +163,7 @@ def silver_sales(vendas: DataFrame, params: Params = DEFAULT_PARAMS, run_time: d
 
 def typed_customers(clientes: DataFrame) -> DataFrame:
     return clientes.where(F.col("id_cliente").isNotNull()).select(
+        F.col("id_cliente").alias("_key"),
         id_text("id_cliente").alias("id_cliente"),
         clean_label("nome_cliente").alias("nome_cliente"),
         upper_label("estado").alias("estado"),
@@ -173,7 +178,7 @@ CUSTOMER_VERSION_ORDER = ("data_cadastro", "nome_cliente", "estado", "pais")
 def silver_customers(clientes: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """One row per customer: the latest registration (NULL dates lose), ties to the
     greatest name, state and country."""
-    latest = latest_per_key(typed_customers(clientes), ["id_cliente"], CUSTOMER_VERSION_ORDER)
+    latest = latest_per_key(typed_customers(clientes), ["_key"], CUSTOMER_VERSION_ORDER)
     return latest.select(*CUSTOMER_COLUMNS[:-1], audit_time(run_time).alias(AUDIT))
 
 
@@ -182,6 +187,7 @@ def silver_customers(clientes: DataFrame, run_time: dt.datetime | None = None) -
 
 def typed_products(produtos: DataFrame) -> DataFrame:
     return produtos.where(F.col("id_produto").isNotNull()).select(
+        F.col("id_produto").alias("_key"),
         id_text("id_produto").alias("id_produto"),
         clean_label("nome_produto").alias("nome_produto"),
         upper_label("categoria").alias("categoria"),
@@ -208,7 +214,7 @@ def product_price_band(price: Column, params: Params) -> Column:
 
 def catalogued_products(produtos: DataFrame, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Current catalog row per product with its band, status ``CADASTRADO``."""
-    latest = latest_per_key(typed_products(produtos), ["id_produto"], PRODUCT_VERSION_ORDER)
+    latest = latest_per_key(typed_products(produtos), ["_key"], PRODUCT_VERSION_ORDER)
     return latest.select(
         "id_produto", "nome_produto", "categoria", "marca", "preco_atual", "data_criacao",
         product_price_band(F.col("preco_atual"), params).alias("faixa_preco"),
@@ -264,8 +270,11 @@ def price_typing() -> dict[str, Column]:
     }
 
 
-def typed_prices(precos: DataFrame) -> DataFrame:
-    return precos.select(*[e.alias(n) for n, e in price_typing().items()])
+def typed_prices(precos: DataFrame, with_key: bool = False) -> DataFrame:
+    cols = [e.alias(n) for n, e in price_typing().items()]
+    if with_key:
+        cols.append(F.col("id_produto").alias("_key"))
+    return precos.select(*cols)
 
 
 def price_reject_reason(col: Callable[[str], Column] = F.col) -> Column:
@@ -279,8 +288,8 @@ def price_reject_reason(col: Callable[[str], Column] = F.col) -> Column:
     )
 
 
-def valid_prices(precos: DataFrame) -> DataFrame:
-    typed = typed_prices(precos)
+def valid_prices(precos: DataFrame, with_key: bool = False) -> DataFrame:
+    typed = typed_prices(precos, with_key)
     return typed.where(
         F.col("id_produto").isNotNull()
         & (F.col("nome_concorrente") != F.lit(NOT_PROVIDED))
@@ -296,6 +305,8 @@ def silver_price_key(id_col: Column, name_col: Column, day_col: Column) -> Colum
 def latest_prices(valid: DataFrame) -> DataFrame:
     """Last valid observation per product, competitor (case-folded) and day; ties to
     the greatest price."""
+    if "_key" not in valid.columns:
+        valid = valid.withColumn("_key", F.col("id_produto"))
     keyed = valid.select(
         "*",
         F.lower("nome_concorrente").alias("_name_key"),
@@ -303,13 +314,14 @@ def latest_prices(valid: DataFrame) -> DataFrame:
     )
     return latest_per_key(
         keyed,
-        ["id_produto", "_name_key", "data_da_coleta"],
+        ["_key", "_name_key", "data_da_coleta"],
         ["data_coleta", "preco_concorrente", "nome_concorrente"],
-    ).drop("_name_key")
+        keep=["id_produto", "nome_concorrente", "preco_concorrente", "data_coleta", "data_da_coleta"],
+    )
 
 
 def silver_competitor_prices(precos: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
-    latest = latest_prices(valid_prices(precos))
+    latest = latest_prices(valid_prices(precos, with_key=True))
     return latest.select(
         silver_price_key(F.col("id_produto"), F.col("nome_concorrente"), F.col("data_da_coleta")).alias(
             "preco_competidor_key"
