@@ -47,14 +47,9 @@ def upper_label(c: ColumnOrName) -> Column:
     return _or_not_provided(F.upper(F.trim(_col(c))))
 
 
-def title_case(c: ColumnOrName) -> Column:
-    """Upper-case each letter that starts the text or follows a character that is
-    neither letter nor digit, and lower-case every other letter.
-
-    ``guiné-bissau`` gives ``Guiné-Bissau`` and ``melhor_preco.com`` gives
-    ``Melhor_Preco.Com``. Spark's ``initcap`` only starts words after white space, so
-    the text is split into word pieces and each piece is capitalised.
-    """
+def title_case_pieces(c: ColumnOrName) -> Column:
+    """Reference form of :func:`title_case`: split into word pieces (a run of letters
+    and digits plus the separators after it) and capitalise each piece."""
     pieces = F.regexp_extract_all(_col(c), F.lit(_WORD_PIECE), 0)
     capitalised = F.transform(
         pieces,
@@ -63,6 +58,26 @@ def title_case(c: ColumnOrName) -> Column:
     return F.array_join(capitalised, "")
 
 
+# Marks the word starts added for ``initcap``; text containing it takes the reference form.
+_MARK = "\u0001"
+
+
+def title_case(c: ColumnOrName) -> Column:
+    """Upper-case each letter that starts the text or follows a character that is
+    neither letter nor digit, and lower-case every other letter.
+
+    ``guiné-bissau`` gives ``Guiné-Bissau`` and ``melhor_preco.com`` gives
+    ``Melhor_Preco.Com``. Spark's ``initcap`` starts words only after a space, so a
+    marker and a space are inserted after every other separator, ``initcap`` runs, and
+    the insertions are removed again. All three steps are code-generated, unlike the
+    reference form with a lambda, which is used only for text containing the marker.
+    """
+    col = _col(c)
+    marked = F.regexp_replace(col, r"([^\p{L}\p{Nd} ])", "$1" + _MARK + " ")
+    fast = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
+    return F.when(F.instr(col, _MARK) > 0, title_case_pieces(col)).otherwise(fast)
+
+
 def title_label(c: ColumnOrName) -> Column:
     """Trimmed, title-cased label (country, competitor) with the missing default."""
     return _or_not_provided(title_case(F.trim(_col(c))))

@@ -104,3 +104,16 @@ def test_checks_count_violations(spark):
         ("v", "accepted_values"): 1,
         ("k", "relationships"): 2,
     }
+
+
+def test_title_case_forms_agree(spark, data_dir):
+    from retailstar.functions.text import title_case_pieces
+
+    names = None
+    for scale in ("sf0.01", "odd"):
+        for table, column in (("preco_competidores", "nome_concorrente"), ("clientes", "pais"), ("clientes", "nome_cliente")):
+            df = spark.read.parquet(f"{data_dir}/{scale}/{table}.parquet").select(F.trim(F.col(column)).alias("s"))
+            names = df if names is None else names.unionByName(df)
+    extra = spark.createDataFrame([("a\u0001 b-c",), ("x.y z",), ("",), (None,)], "s STRING")
+    names = names.unionByName(extra).distinct()
+    assert names.where(~title_case("s").eqNullSafe(title_case_pieces("s"))).count() == 0
