@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, FractionalType, NumericType
+from pyspark.sql.types import DecimalType, FractionalType
 
 ColumnOrName = Column | str
 
@@ -21,15 +21,13 @@ def to_money(c: ColumnOrName) -> Column:
 
 
 def to_int(c: ColumnOrName, source_type=None) -> Column:
-    """Integer quantity. Fractional input is rounded (floats half-to-even, decimals
-    half-up) rather than truncated, and NaN becomes NULL."""
+    """Integer quantity. Fractional input is rounded rather than truncated (floats half
+    to even, decimals half away from zero) and NaN becomes NULL."""
     col = _col(c)
     if isinstance(source_type, DecimalType):
         return F.round(col, 0).cast("int")
     if isinstance(source_type, FractionalType):
         return F.bround(F.nanvl(col, F.lit(None).cast("double")), 0).cast("int")
-    if source_type is None or isinstance(source_type, NumericType):
-        return col.cast("int")
     return col.cast("int")
 
 

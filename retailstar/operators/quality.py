@@ -31,7 +31,7 @@ class Check:
     parent: tuple[str, str] | None = None  # (parent table, parent column)
 
 
-def _row(spark, table: str, column: str, kind: str, failures) -> DataFrame:
+def _row(table: str, column: str, kind: str, failures: DataFrame) -> DataFrame:
     return (
         failures.select(
             F.lit(table).alias("table_name"),
@@ -70,13 +70,12 @@ def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
     )
-    return _row(df.sparkSession, table, column, "unique", repeated.agg(F.count(F.lit(1)).alias("failures")))
+    return _row(table, column, "unique", repeated.agg(F.count(F.lit(1)).alias("failures")))
 
 
 def check_accepted_values(df: DataFrame, table: str, column: str, values: Sequence[str]) -> DataFrame:
     outside = df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
     return _row(
-        df.sparkSession,
         table,
         column,
         "accepted_values",
@@ -90,7 +89,6 @@ def check_relationship(child: DataFrame, table: str, column: str, parent: DataFr
     per_value = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     orphans = per_value.join(parent.select(F.col(field_name).alias(column)), on=column, how="left_anti")
     return _row(
-        child.sparkSession,
         table,
         column,
         "relationships",

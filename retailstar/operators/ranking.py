@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.sources.workspace import ensure_checkpoint_dir
+from retailstar.sources.workspace import new_run_id, shared_dir
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -16,20 +16,22 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
 
     A window without ``partitionBy`` would move every row into one task. Instead the
     rows are range-partitioned and sorted on the order (Spark samples the bounds, so a
-    block of equal values is split by the unique key), the sorted result is
-    checkpointed so that positions are fixed, and each row gets its position inside its
-    partition from ``monotonically_increasing_id`` (partition id in the upper bits,
-    record number in the lower 33 bits). The rows before each partition come from a
-    table with one row per partition, which is small by construction and broadcast.
+    block of equal values is split by the unique key), and each row takes its place
+    inside its partition from ``monotonically_increasing_id`` (partition id in the upper
+    bits, record number in the lower 33 bits). The sorted rows and their places are
+    written once to a table in the shared checkpoint folder, which fixes the positions
+    and cuts the lineage; the rows before each partition come from a table with one row
+    per partition, small by construction and broadcast.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     ordered = (
         df.orderBy(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_pid", F.spark_partition_id())
     )
-    frozen = ordered.checkpoint(eager=True)
+    location = shared_dir(spark, "ranked", new_run_id())
+    ordered.write.mode("errorifexists").parquet(location)
+    frozen = spark.read.parquet(location)
     local = F.col("_rid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     sizes = frozen.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select(

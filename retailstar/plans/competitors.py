@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.operators import latest_per_key
 from retailstar.plans.marts import MARTS_SQL
 
 

@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, FractionalType
 
 from retailstar.config import DEFAULT_PARAMS, NOT_PROVIDED, Params
 from retailstar.functions import (
@@ -23,6 +22,7 @@ from retailstar.functions import (
     slug_label,
     surrogate_key,
     title_label,
+    to_int,
     to_money,
     upper_label,
     weekday_number,
@@ -68,13 +68,7 @@ def audit_time(run_time: dt.datetime | None) -> Column:
 
 
 def _quantity(df: DataFrame, name: str = "quantidade") -> Column:
-    dtype = df.schema[name].dataType
-    col = F.col(name)
-    if isinstance(dtype, DecimalType):
-        return F.round(col, 0).cast("int")
-    if isinstance(dtype, FractionalType):
-        return F.bround(F.nanvl(col, F.lit(None).cast(dtype)), 0).cast("int")
-    return col.cast("int")
+    return to_int(name, df.schema[name].dataType)
 
 
 # ---------------------------------------------------------------- sales

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retailstar.sources.workspace import new_run_id, warehouse_dir
 
@@ -36,13 +37,16 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
 
-def register_table(spark: SparkSession, namespace: str, name: str, location: str) -> DataFrame:
-    """Point ``namespace.name`` at the Parquet data in ``location`` (create or repoint)."""
+def register_table(
+    spark: SparkSession, namespace: str, name: str, location: str, schema: StructType | None = None
+) -> DataFrame:
+    """Point ``namespace.name`` at the Parquet data in ``location`` (create or repoint).
+    ``schema`` is the data's schema when known; otherwise it is read from the files."""
     ensure_namespace(spark, namespace)
     fq = f"`{namespace}`.`{name}`"
     if spark.catalog.tableExists(f"{namespace}.{name}"):
         current = spark.table(f"{namespace}.{name}").schema
-        fresh = spark.read.parquet(location).schema
+        fresh = schema if schema is not None else spark.read.parquet(location).schema
         if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in fresh]:
             spark.sql(f"ALTER TABLE {fq} SET LOCATION '{_quote(location)}'")
             spark.sql(f"REFRESH TABLE {fq}")
@@ -70,7 +74,7 @@ def publish_table(
     location = f"{base}/{namespace}.db/{name}/v-{stamp}-{new_run_id()}"
     out = df if observation is None else df.observe(observation, F.count(F.lit(1)).alias("rows"))
     out.write.mode("errorifexists").parquet(location)
-    return register_table(spark, namespace, name, location)
+    return register_table(spark, namespace, name, location, df.schema)
 
 
 def publish_view(spark: SparkSession, namespace: str, name: str, select_sql: str) -> DataFrame:

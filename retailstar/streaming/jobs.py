@@ -10,7 +10,6 @@ again later, with the same checkpoint, to pick up files that arrived meanwhile.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
