@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
+LOG_SCHEMA = "batch_id BIGINT, attempt STRING"
 DATA = "data"
 
 
 def _commits(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
-        return spark.read.schema("batch_id BIGINT, attempt STRING").parquet(f"{table_path}/{COMMITS}")
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{table_path}/{COMMITS}")
     except AnalysisException:
         return None
 
 
+def ensure_log(spark: SparkSession, table_path: str) -> None:
+    """Create the commit log (empty) when the table has none yet."""
+    if _commits(spark, table_path) is None:
+        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{table_path}/{COMMITS}")
+
+
 def is_committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
     commits = _commits(spark, table_path)
     return commits is not None and not commits.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
@@ -39,7 +46,7 @@ def append_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
         return False
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{table_path}/{DATA}/batch_id={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(batch_id, attempt)], "batch_id BIGINT, attempt STRING").coalesce(1).write.mode(
+    spark.createDataFrame([(batch_id, attempt)], LOG_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{table_path}/{COMMITS}")
     return True
@@ -48,7 +55,7 @@ def append_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
 def read_appended(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     """The committed rows of a batch-logged table (empty when nothing is committed)."""
     commits = _commits(spark, table_path)
-    if commits is None:
+    if commits is None or commits.isEmpty():
         return spark.createDataFrame([], schema)
     data = spark.read.schema(f"{schema}, batch_id BIGINT, attempt STRING").parquet(f"{table_path}/{DATA}")
     columns = [c for c in data.columns if c not in ("batch_id", "attempt")]

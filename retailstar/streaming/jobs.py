@@ -20,7 +20,7 @@ from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, SOURCE_SCHEMAS, Pa
 from retailstar.plans import audits, marts, star, upserts
 from retailstar.sources.catalog import publish_table
 from retailstar.sources.raw import SourceError
-from retailstar.streaming.batch_log import append_batch, read_appended
+from retailstar.streaming.batch_log import append_batch, ensure_log, read_appended
 
 
 def read_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,6 +70,7 @@ def ingest_sales(
         check_files(spark, batch, "vendas")
         append_batch(batch, table_path, batch_id)
 
+    ensure_log(spark, table_path)
     return _run(read_stream(spark, landing, "vendas", max_files_per_trigger), checkpoint, handle, "ingest_sales")
 
 
