@@ -166,6 +166,26 @@ def price_competitiveness(dim_produtos: DataFrame, fct_precos: DataFrame, fct_ve
     )
 
 
+# ---------------------------------------------------------------- display order
+# Published tables promise no row order; these give the order the marts are read in.
+# Each is a range-partitioned sort, so no task holds the whole table.
+
+
+def sales_by_hour_display(df: DataFrame) -> DataFrame:
+    """Newest date first, hours in ascending order within a date."""
+    return df.orderBy(F.desc("data_venda"), F.asc("hora_venda"))
+
+
+def customer_segments_display(df: DataFrame) -> DataFrame:
+    """Highest revenue first (the rank order)."""
+    return df.orderBy(*customer_rank_order())
+
+
+def price_competitiveness_display(df: DataFrame) -> DataFrame:
+    """Largest gap over the competitors' mean first; products without a gap last."""
+    return df.orderBy(F.desc_nulls_last("diferenca_percentual_vs_media"), F.asc("produto_id"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SALES_BY_HOUR_SQL = """vendas_temporais AS (

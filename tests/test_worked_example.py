@@ -161,3 +161,12 @@ def test_contracts_three_failures(layers):
         ("silver_vendas", "canal_venda", "accepted_values"): 1,
         ("gold_fct_vendas", "id_cliente", "relationships"): 1,
     }
+
+
+def test_display_orders(layers):
+    hours = [(r.data_venda, r.hora_venda) for r in marts.sales_by_hour_display(layers.vendas_temporais).collect()]
+    assert hours == [(dt.date(2024, 3, 3), 23), (dt.date(2024, 3, 1), 10)]
+    ranks = [r.ranking_receita for r in marts.customer_segments_display(layers.clientes_segmentacao).collect()]
+    assert ranks == [1, 2, 3]
+    gaps = [r.produto_id for r in marts.price_competitiveness_display(layers.precos_competitividade).collect()]
+    assert gaps[:5] == ["3", "1", "2", "6", "5"] and set(gaps[5:]) == {"4", "7", "8", "9"}
