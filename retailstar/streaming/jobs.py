@@ -17,12 +17,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, SOURCE_SCHEMAS, Params
-from retailstar.plans import audits, marts, star, upserts
+from retailstar.operators import latest_per_key
+from retailstar.plans import audits, marts, silver, star, upserts
 from retailstar.sources.catalog import publish_table
 from retailstar.sources.raw import SourceError
 from retailstar.streaming.batch_log import append_batch, ensure_log, read_appended
 
 
+SILVER_SALES_SCHEMA = (
+    "id_venda STRING, data_venda TIMESTAMP_NTZ, id_cliente STRING, id_produto STRING, canal_venda STRING, "
+    "quantidade INT, preco_unitario DECIMAL(10,2), receita_total DECIMAL(21,2), faixa_preco STRING, "
+    "data_da_venda DATE, ano_venda INT, mes_venda INT, dia_venda INT, dia_semana INT, hora_venda INT, "
+    "silver_processado_em TIMESTAMP"
+)
+SILVER_PRICES_SCHEMA = (
+    "preco_competidor_key STRING, id_produto STRING, nome_concorrente STRING, preco_concorrente DECIMAL(10,2), "
+    "data_coleta TIMESTAMP_NTZ, data_da_coleta DATE, silver_processado_em TIMESTAMP"
+)
+
+
 def read_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of ``table`` under ``landing``, read with the documented schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
@@ -105,41 +118,87 @@ def quarantine_sales(
 # ---------------------------------------------------------------- upserting streams
 
 
+def _run_update(stream: DataFrame, checkpoint: str, handler, name: str) -> StreamingQuery:
+    query = (
+        stream.writeStream.queryName(name)
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(handler)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
 def keep_silver_sales(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
-    namespace: str = "silver",
-    name: str = "silver_vendas",
+    table_path: str,
     params: Params = DEFAULT_PARAMS,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch of raw sales into ``namespace.name``: newest valid
-    version per sale, late versions included. The merge is idempotent, so a batch
-    replayed after a restart changes nothing."""
+    """Keep silver sales current from arriving raw sales files.
+
+    The newest valid version per sale is a streaming aggregation (the same grouped
+    ``max(struct)`` as the batch build) whose state lives in the checkpoint, so late
+    versions of any age are compared with the current one and never dropped. In update
+    mode each micro-batch emits only the sales it touched; they are enriched and
+    appended exactly once to the change log at ``table_path``. Writes therefore grow
+    with the batch, not the table. Read the table with :func:`silver_sales_table`."""
+    valid = silver.valid_sales(read_stream(spark, landing, "vendas", max_files_per_trigger), with_key=True)
+    latest = latest_per_key(valid, ["_key"], silver.SALE_VERSION_ORDER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upserts.upsert_sales(spark, batch, namespace, name, params)
+        rows = silver.enrich_sales(batch, params, silver.audit_time(None))
+        append_batch(rows, table_path, batch_id)
+
+    ensure_log(spark, table_path)
+    return _run_update(latest, checkpoint, handle, "silver_sales")
+
 
-    return _run(read_stream(spark, landing, "vendas", max_files_per_trigger), checkpoint, handle, "silver_sales")
+def silver_sales_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current silver sales kept by :func:`keep_silver_sales`: the newest version per
+    sale in the change log (a sale emitted again unchanged keeps one row)."""
+    log = read_appended(spark, table_path, SILVER_SALES_SCHEMA)
+    return latest_per_key(log, ["id_venda"], silver.SALE_VERSION_ORDER)
 
 
 def keep_competitor_prices(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
-    namespace: str = "silver",
-    name: str = "silver_preco_competidores",
+    table_path: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch of observations into ``namespace.name`` by key: the last
-    valid observation per product, competitor and day wins, however late it arrives."""
+    """Keep silver competitor prices current from arriving observation files: the last
+    valid observation per product, competitor and day, as a streaming aggregation whose
+    touched keys are appended exactly once to the change log at ``table_path``. A late
+    observation with an earlier time never replaces a later one. Read the table with
+    :func:`competitor_prices_table`."""
+    valid = silver.valid_prices(read_stream(spark, landing, "preco_competidores", max_files_per_trigger), True)
+    latest = silver.latest_prices(valid)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upserts.upsert_prices(spark, batch, namespace, name)
+        rows = batch.select(
+            silver.silver_price_key(F.col("id_produto"), F.col("nome_concorrente"), F.col("data_da_coleta")).alias(
+                "preco_competidor_key"
+            ),
+            "id_produto", "nome_concorrente", "preco_concorrente", "data_coleta", "data_da_coleta",
+            silver.audit_time(None).alias(silver.AUDIT),
+        )
+        append_batch(rows, table_path, batch_id)
+
+    ensure_log(spark, table_path)
+    return _run_update(latest, checkpoint, handle, "competitor_prices")
+
 
-    stream = read_stream(spark, landing, "preco_competidores", max_files_per_trigger)
-    return _run(stream, checkpoint, handle, "competitor_prices")
+def competitor_prices_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current silver competitor prices kept by :func:`keep_competitor_prices`."""
+    log = read_appended(spark, table_path, SILVER_PRICES_SCHEMA)
+    order = ["data_coleta", "preco_concorrente", "nome_concorrente", "id_produto", "data_da_coleta"]
+    return latest_per_key(log, ["preco_competidor_key"], order)
 
 
 def keep_sales_by_hour(

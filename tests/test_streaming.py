@@ -58,12 +58,12 @@ def test_streams_equal_batch_jobs(spark, waves):
     run = uuid.uuid4().hex[:8]
     for i in (0, 1):
         land(i)
-        streams.keep_silver_sales(spark, landing, os.path.join(base, "c1"), "stream_test", f"s_{run}", max_files_per_trigger=1)
+        streams.keep_silver_sales(spark, landing, os.path.join(base, "c1"), os.path.join(base, "s"), max_files_per_trigger=1)
         streams.keep_sales_by_hour(spark, landing, os.path.join(base, "c2"), "stream_test", f"h_{run}", max_files_per_trigger=1)
         streams.quarantine_sales(spark, landing, os.path.join(base, "q"), os.path.join(base, "c3"), 1)
     layers = Layers(spark, root)
     cols = [c for c in layers.silver_vendas.columns if c != AUDIT]
-    assert rows_of(spark.table(f"stream_test.s_{run}"), cols) == rows_of(layers.silver_vendas, cols)
+    assert rows_of(streams.silver_sales_table(spark, os.path.join(base, "s")), cols) == rows_of(layers.silver_vendas, cols)
     assert rows_of(spark.table(f"stream_test.h_{run}")) == rows_of(layers.vendas_temporais)
     assert rows_of(spark.read.parquet(os.path.join(base, "q"))) == rows_of(audits.rejected_sales(layers.raw["vendas"]))
 
@@ -74,12 +74,12 @@ def test_competitor_price_stream_equals_batch(spark, scratch, data_dir):
     base = os.path.join(scratch, f"pstream-{uuid.uuid4().hex[:8]}")
     # Later observations land first, so late rows must not replace newer ones.
     precos.where(F.dayofmonth("data_coleta") > 15).write.parquet(os.path.join(base, "landing"))
-    name = f"p_{uuid.uuid4().hex[:8]}"
-    streams.keep_competitor_prices(spark, os.path.join(base, "landing"), os.path.join(base, "c"), "stream_test", name)
+    table = os.path.join(base, "table")
+    streams.keep_competitor_prices(spark, os.path.join(base, "landing"), os.path.join(base, "c"), table)
     precos.where(~(F.dayofmonth("data_coleta") > 15) | F.col("data_coleta").isNull()).write.mode("append").parquet(
         os.path.join(base, "landing")
     )
-    streams.keep_competitor_prices(spark, os.path.join(base, "landing"), os.path.join(base, "c"), "stream_test", name)
+    streams.keep_competitor_prices(spark, os.path.join(base, "landing"), os.path.join(base, "c"), table)
     layers = Layers(spark, root)
     cols = [c for c in layers.silver_preco_competidores.columns if c != AUDIT]
-    assert rows_of(spark.table(f"stream_test.{name}"), cols) == rows_of(layers.silver_preco_competidores, cols)
+    assert rows_of(streams.competitor_prices_table(spark, table), cols) == rows_of(layers.silver_preco_competidores, cols)
