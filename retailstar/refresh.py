@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -24,6 +25,8 @@ from retailstar.sources.catalog import publish_table, publish_view
 from retailstar.sources.raw import read_sources
 
 LOAD_COLUMNS = "table_name string, rows_read bigint, rows_stored bigint"
+# Tables of one layer built at the same time.
+DEFAULT_THREADS = 4
 REFRESH_COLUMNS = "table_name string, layer string, rows bigint"
 
 # Published tables: (layer, namespace, table name, attribute of ``Layers``), in build order.
@@ -74,17 +77,21 @@ def bronze_select_sql(table: str, source: str) -> str:
 
 def store_raw(sources: Mapping[str, DataFrame]) -> list[tuple[str, int, int]]:
     """Store each resolved source unchanged (extra columns kept, no index column) as a
-    new version of ``raw.<name>``; return ``(name, rows read, rows stored)``."""
-    results = []
-    for name, df in sources.items():
+    new version of ``raw.<name>``, several at once; return ``(name, rows read, rows
+    stored)``."""
+
+    def store(item):
+        name, df = item
         obs = Observation(f"load_{name}")
         stored = publish_table(df, "raw", name, observation=obs)
         rows_read = int(obs.get["rows"])
         rows_stored = stored.count()
         if rows_read != rows_stored:
             raise LoadError(f"source table '{name}': read {rows_read} rows but stored {rows_stored}")
-        results.append((name, rows_read, rows_stored))
-    return results
+        return name, rows_read, rows_stored
+
+    with ThreadPoolExecutor(max_workers=DEFAULT_THREADS) as pool:
+        return list(pool.map(store, sources.items()))
 
 
 def extract_load(
@@ -116,12 +123,24 @@ def _step(name: str, on_step: StepHook | None, build: Callable[[], DataFrame]) -
         raise RefreshError(name, exc) from exc
 
 
-def _publish_layers(layers: Layers, tables, on_step: StepHook | None, listing: list) -> None:
-    for layer, namespace, name, attr in tables:
+def _publish_layers(
+    layers: Layers, tables, on_step: StepHook | None, listing: list, threads: int = DEFAULT_THREADS
+) -> None:
+    """Publish the tables of one layer. They depend only on lower layers, so up to
+    ``threads`` of them are built at once (Spark runs jobs from several driver threads
+    concurrently). The first failure stops the run, naming its table."""
+    plans = [(layer, namespace, name, attr, getattr(layers, attr)) for layer, namespace, name, attr in tables]
+
+    def build(item):
+        layer, namespace, name, attr, plan = item
         obs = Observation(f"publish_{name}")
-        built = getattr(layers, attr)
-        published = _step(name, on_step, lambda: publish_table(built, namespace, name, observation=obs))
-        listing.append((name, layer, int(obs.get["rows"])))
+        published = _step(name, on_step, lambda: publish_table(plan, namespace, name, observation=obs))
+        return layer, name, attr, published, int(obs.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        results = list(pool.map(build, plans))
+    for layer, name, attr, published, rows in results:
+        listing.append((name, layer, rows))
         # Later layers read the published table, not the plan that produced it.
         setattr(layers, attr, published)
 
