@@ -32,6 +32,9 @@ from retailstar.sources.object_store import ObjectStore
 from retailstar.sources.object_store import extract_from_object_store as _extract_from_object_store
 from retailstar.sources.raw import read_source, read_sources, source_path
 
+# ---------------------------------------------------------------- bronze
+
+
 def publish_bronze_view(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Register the raw source as ``raw.<table>`` (no copy) and expose
     ``bronze.bronze_<table>`` as a view of its documented columns."""
@@ -88,26 +91,33 @@ def silver_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension, published as ``gold.gold_dim_clientes``."""
     return publish_table(Layers(spark, root).dim_clientes, "gold", "gold_dim_clientes")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension (catalogued and inferred), published as ``gold.gold_dim_produtos``."""
     return publish_table(Layers(spark, root).dim_produtos, "gold", "gold_dim_produtos")
 
 
 def dim_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar of every sale and observation date, published as ``gold.gold_dim_datas``."""
     return publish_table(Layers(spark, root).dim_datas, "gold", "gold_dim_datas")
 
 
 def dim_competitors(spark: SparkSession, root: str) -> DataFrame:
+    """Competitor dimension with hashed keys, published as ``gold.gold_dim_concorrentes``."""
     return publish_table(Layers(spark, root).dim_concorrentes, "gold", "gold_dim_concorrentes")
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales fact keyed by day, published as ``gold.gold_fct_vendas``."""
     return publish_table(Layers(spark, root).fct_vendas, "gold", "gold_fct_vendas")
 
 
 def fact_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price observations keyed to the competitor dimension, published as
+    ``gold.gold_fct_precos_competidores``."""
     return publish_table(Layers(spark, root).fct_precos, "gold", "gold_fct_precos_competidores")
 
 
