@@ -45,6 +45,7 @@ def test_ingest_exactly_once_across_restart(spark, waves):
 
 def test_ingest_refuses_file_without_documented_column(spark, waves):
     root, base, land, vendas = waves
+    # A file deliberately missing a documented column, made for the test.
     vendas.drop("canal_venda").limit(5).write.parquet(os.path.join(base, "landing"))
     with pytest.raises(Exception, match="canal_venda"):
         streams.ingest_sales(spark, os.path.join(base, "landing"), os.path.join(base, "raw"), os.path.join(base, "c"))
