@@ -403,3 +403,17 @@ def ad_hoc_mart_query(
     layers = Layers(spark, root)
     tables = {name: getattr(layers, attr) for _, _, name, attr in GOLD_TABLES + MART_TABLES}
     return query_marts(spark, sql, args if args is not None else {"min_revenue": 5000}, tables)
+
+
+# ---------------------------------------------------------------- freshness and retention
+
+
+def stale_competitor_prices(spark: SparkSession, root: str, max_age_days: int = 30) -> DataFrame:
+    """Competitor and product pairs not observed for more than ``max_age_days``."""
+    return competitors.stale_competitor_prices(Layers(spark, root).silver_preco_competidores, max_age_days)
+
+
+def customer_repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers and repeat buyers per customer registration cohort."""
+    layers = Layers(spark, root)
+    return reports.customer_repeat_purchase_rate(layers.silver_clientes, layers.fct_vendas)

@@ -164,3 +164,36 @@ SELECT s.nome_concorrente, CAST(count(DISTINCT s.id_produto) AS BIGINT) AS produ
        CAST(count(DISTINCT s.id_produto) FILTER (WHERE p.status_cadastro = 'INFERIDO') AS BIGINT) AS produtos_inferidos
 FROM silver_preco_competidores s LEFT JOIN silver_produtos p ON s.id_produto = p.id_produto
 GROUP BY s.nome_concorrente"""
+
+
+# ---------------------------------------------------------------- freshness
+
+
+def stale_competitor_prices(silver_precos: DataFrame, max_age_days: int = 30) -> DataFrame:
+    """Competitor and product pairs whose latest valid observation is more than
+    ``max_age_days`` older than the newest observation in the data: scrapers that
+    stopped or products a competitor dropped.
+
+    The newest observation date is a one-row aggregate, broadcast to the per-pair rows."""
+    latest = latest_competitor_prices(silver_precos)
+    newest = silver_precos.agg(F.max("data_da_coleta").alias("_newest")).withColumn("_k", F.lit(1))
+    aged = latest.withColumn("_k", F.lit(1)).join(F.broadcast(newest), "_k").select(
+        "id_produto",
+        "nome_concorrente",
+        F.col("data_da_coleta").alias("ultima_coleta"),
+        F.col("preco_concorrente").alias("ultimo_preco"),
+        F.datediff("_newest", "data_da_coleta").alias("dias_sem_coleta"),
+    )
+    return aged.where(F.col("dias_sem_coleta") > F.lit(max_age_days))
+
+
+STALE_COMPETITOR_PRICES_QUERY = f"""WITH {MARTS_SQL},
+latest AS (
+  SELECT id_produto, nome_concorrente, max(data_da_coleta) AS ultima_coleta,
+         arg_max(preco_concorrente, data_da_coleta) AS ultimo_preco
+  FROM silver_preco_competidores GROUP BY id_produto, nome_concorrente)
+SELECT id_produto, nome_concorrente, ultima_coleta, ultimo_preco,
+       CAST(datediff('day', ultima_coleta, (SELECT max(data_da_coleta) FROM silver_preco_competidores)) AS INTEGER)
+         AS dias_sem_coleta
+FROM latest
+WHERE datediff('day', ultima_coleta, (SELECT max(data_da_coleta) FROM silver_preco_competidores)) > 30"""

@@ -394,3 +394,37 @@ UNION ALL SELECT 'clientes', 'receita_vip_pct', CASE WHEN r <> 0 THEN CAST(vip_r
 UNION ALL SELECT 'pricing', 'produtos', CAST(n AS DOUBLE) FROM p
 UNION ALL SELECT 'pricing', 'produtos_mais_caros', CAST(dear AS DOUBLE) FROM p
 UNION ALL SELECT 'pricing', 'receita_mais_caros_pct', CASE WHEN r <> 0 THEN CAST(dear_r * 100 AS DOUBLE) / CAST(r AS DOUBLE) END FROM p"""
+
+
+# ---------------------------------------------------------------- retention
+
+
+def customer_repeat_purchase_rate(silver_clientes: DataFrame, fct_vendas: DataFrame) -> DataFrame:
+    """Per registration cohort (calendar year and month of ``data_cadastro``; NULL dates
+    form one cohort): current customers, buyers, repeat buyers (sales in two or more
+    calendar months) and the repeat rate among buyers.
+
+    Sales collapse to distinct (customer, month) pairs, then to one row per customer,
+    before the join with the customers."""
+    d = F.col("data_venda")
+    months = fct_vendas.select("id_cliente", F.year(d).alias("y"), F.month(d).alias("m")).distinct()
+    per_customer = months.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("_months"))
+    joined = silver_clientes.select("id_cliente", "data_cadastro").join(per_customer, "id_cliente", "left")
+    c = F.col("data_cadastro")
+    agg = joined.groupBy(F.year(c).alias("ano"), F.month(c).alias("mes")).agg(
+        F.count(F.lit(1)).alias("clientes"),
+        F.count("_months").alias("compradores"),
+        F.count_if(F.col("_months") >= 2).alias("recorrentes"),
+    )
+    return agg.select("ano", "mes", "clientes", "compradores", "recorrentes", ratio("recorrentes", "compradores").alias("taxa_recorrencia"))
+
+
+CUSTOMER_REPEAT_PURCHASE_RATE_QUERY = f"""WITH {MARTS_SQL},
+m AS (SELECT id_cliente, count(DISTINCT (year(data_venda), month(data_venda))) AS months FROM fct_vendas GROUP BY id_cliente)
+SELECT CAST(year(c.data_cadastro) AS INTEGER) AS ano, CAST(month(c.data_cadastro) AS INTEGER) AS mes,
+       CAST(count(*) AS BIGINT) AS clientes, CAST(count(m.months) AS BIGINT) AS compradores,
+       CAST(count(*) FILTER (WHERE m.months >= 2) AS BIGINT) AS recorrentes,
+       CASE WHEN count(m.months) > 0 THEN CAST(count(*) FILTER (WHERE m.months >= 2) AS DOUBLE) / count(m.months) END
+         AS taxa_recorrencia
+FROM silver_clientes c LEFT JOIN m ON c.id_cliente = m.id_cliente
+GROUP BY 1, 2"""
