@@ -28,9 +28,9 @@ def _commits(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def ensure_log(spark: SparkSession, table_path: str) -> None:
-    """Create the commit log (empty) when the table has none yet."""
-    if _commits(spark, table_path) is None:
-        spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(f"{table_path}/{COMMITS}")
+    """Make sure the commit log exists: appending an empty batch adds no commit and
+    leaves existing ones untouched."""
+    spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/{COMMITS}")
 
 
 def is_committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
