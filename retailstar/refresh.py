@@ -83,9 +83,13 @@ def store_raw(sources: Mapping[str, DataFrame]) -> list[tuple[str, int, int]]:
     def store(item):
         name, df = item
         obs = Observation(f"load_{name}")
-        stored = publish_table(df, "raw", name, observation=obs)
-        rows_read = int(obs.get["rows"])
-        rows_stored = stored.count()
+        try:
+            stored = publish_table(df, "raw", name, observation=obs)
+            rows_read = int(obs.get["rows"])
+            rows_stored = stored.count()
+        except Exception as exc:
+            first = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+            raise LoadError(f"source table '{name}': storing failed: {first}") from exc
         if rows_read != rows_stored:
             raise LoadError(f"source table '{name}': read {rows_read} rows but stored {rows_stored}")
         return name, rows_read, rows_stored

@@ -124,3 +124,14 @@ def test_ad_hoc_query_binds_parameters_and_refuses_commands(spark, data_dir):
         query_marts(spark, "DROP TABLE IF EXISTS gold_fct_vendas", {})
     with pytest.raises(AnalysisException):
         query_marts(spark, "SELECT * FROM no_such_table", {})
+
+
+def test_store_error_names_table(spark):
+    from pyspark.sql import functions as F
+
+    from retailstar.refresh import LoadError, store_raw
+
+    # A made-up source whose rows fail while being written.
+    broken = spark.range(3).select(F.raise_error(F.lit("disk gone")).alias("x"))
+    with pytest.raises(LoadError, match="clientes"):
+        store_raw({"clientes": broken})
