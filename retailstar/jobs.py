@@ -417,3 +417,9 @@ def customer_repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
     """Buyers and repeat buyers per customer registration cohort."""
     layers = Layers(spark, root)
     return reports.customer_repeat_purchase_rate(layers.silver_clientes, layers.fct_vendas)
+
+
+def price_index_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly basket index of our list prices against observed competitor prices."""
+    layers = Layers(spark, root)
+    return competitors.price_index_by_category_month(layers.fct_precos, layers.dim_produtos)

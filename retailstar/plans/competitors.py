@@ -197,3 +197,44 @@ SELECT id_produto, nome_concorrente, ultima_coleta, ultimo_preco,
          AS dias_sem_coleta
 FROM latest
 WHERE datediff('day', ultima_coleta, (SELECT max(data_da_coleta) FROM silver_preco_competidores)) > 30"""
+
+
+# ---------------------------------------------------------------- monthly price index
+
+
+def price_index_by_category_month(fct_precos: DataFrame, dim_produtos: DataFrame) -> DataFrame:
+    """Per calendar month of collection and product category: observations of priced
+    products (list price above 0), products observed, and the basket index: our list
+    prices summed over those observations against the competitor prices summed, times
+    100 (above 100 means we are dearer on what competitors were seen selling).
+
+    Observations are summed per product and month (exact decimals) before the product
+    join; the only division is the final one."""
+    d = F.col("data_da_coleta")
+    per_product = fct_precos.groupBy("id_produto", F.year(d).alias("ano"), F.month(d).alias("mes")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("preco_concorrente").alias("_theirs")
+    )
+    priced = dim_produtos.where(F.col("preco_atual") > 0).select("id_produto", "categoria", "preco_atual")
+    joined = per_product.join(priced, "id_produto", "inner")
+    agg = joined.groupBy("ano", "mes", "categoria").agg(
+        F.sum("_n").cast("bigint").alias("observacoes"),
+        F.count(F.lit(1)).alias("produtos"),
+        F.sum(F.col("preco_atual") * F.col("_n")).alias("_ours"),
+        F.sum("_theirs").alias("_theirs"),
+    )
+    return agg.select(
+        "ano", "mes", "categoria", "observacoes", "produtos",
+        F.when(F.col("_theirs") != 0, (F.col("_ours") * F.lit(100)).cast("double") / F.col("_theirs").cast("double")).alias(
+            "indice_preco"
+        ),
+    )
+
+
+PRICE_INDEX_BY_CATEGORY_MONTH_QUERY = f"""WITH {MARTS_SQL}
+SELECT CAST(year(f.data_da_coleta) AS INTEGER) AS ano, CAST(month(f.data_da_coleta) AS INTEGER) AS mes, p.categoria,
+       CAST(count(*) AS BIGINT) AS observacoes, CAST(count(DISTINCT f.id_produto) AS BIGINT) AS produtos,
+       CASE WHEN sum(f.preco_concorrente) <> 0
+            THEN CAST(sum(p.preco_atual) * 100 AS DOUBLE) / CAST(sum(f.preco_concorrente) AS DOUBLE) END AS indice_preco
+FROM fct_precos f JOIN dim_produtos p ON f.id_produto = p.id_produto
+WHERE p.preco_atual > 0
+GROUP BY 1, 2, 3"""
