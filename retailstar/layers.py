@@ -1,8 +1,9 @@
 """Lazily built layers over one folder of raw source tables.
 
-``Layers`` reads the four sources once (resolving and validating them) and exposes
-each silver, star-schema and mart table as a DataFrame plan built on demand. Nothing is
-computed until an action or a write; Catalyst sees one plan per job.
+``Layers`` exposes each silver, star-schema and mart table of a source folder as a
+DataFrame plan built on demand. A source is resolved and validated the first time a
+table needs it, so a job reads only the sources it uses. Nothing is computed until an
+action or a write; Catalyst sees one plan per job.
 """
 
 from __future__ import annotations
@@ -10,11 +11,33 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.config import DEFAULT_PARAMS, Params
+from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, Params
 from retailstar.plans import marts, silver, star
-from retailstar.sources.raw import read_sources
+from retailstar.sources.raw import read_source
+
+
+class LazySources(Mapping):
+    """The raw sources of a folder, each read (and validated) on first use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._frames = spark, root, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in SOURCE_COLUMNS:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = read_source(self._spark, self._root, name)
+        return self._frames[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SOURCE_COLUMNS)
+
+    def __len__(self) -> int:
+        return len(SOURCE_COLUMNS)
 
 
 class Layers:
@@ -24,13 +47,13 @@ class Layers:
         root: str,
         params: Params = DEFAULT_PARAMS,
         run_time: dt.datetime | None = None,
-        raw: dict[str, DataFrame] | None = None,
+        raw: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.params = params
         self.run_time = run_time or dt.datetime.now(dt.timezone.utc)
-        self.raw = raw if raw is not None else read_sources(spark, root)
+        self.raw = raw if raw is not None else LazySources(spark, root)
 
     # silver
     @cached_property
