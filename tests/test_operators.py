@@ -117,3 +117,14 @@ def test_title_case_forms_agree(spark, data_dir):
     extra = spark.createDataFrame([("a\u0001 b-c",), ("x.y z",), ("",), (None,)], "s STRING")
     names = names.unionByName(extra).distinct()
     assert names.where(~title_case("s").eqNullSafe(title_case_pieces("s"))).count() == 0
+
+
+def test_scale_settings_grow_with_input():
+    from retailstar.session import MB, scale_settings
+
+    small = scale_settings(10 * MB, 8)
+    large = scale_settings(100 * 1024 * 1024 * MB, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(large["spark.sql.shuffle.partitions"]) == 4 * 100 * 1024 * 1024 // 128
+    assert int(large["spark.sql.files.maxPartitionBytes"]) == 256 * MB
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
