@@ -22,8 +22,14 @@ from retailstar.sources.catalog import publish_table
 
 
 def stored_table(spark: SparkSession, namespace: str, name: str) -> DataFrame | None:
+    """The current version of a stored table, or None. The table is refreshed first:
+    another session (a stream's micro-batch runs in a cloned one) may have switched it
+    to a new version since this session last read it."""
     fq = f"{namespace}.{name}"
-    return spark.table(fq) if spark.catalog.tableExists(fq) else None
+    if not spark.catalog.tableExists(fq):
+        return None
+    spark.catalog.refreshTable(fq)
+    return spark.table(fq)
 
 
 def merge_sales(stored: DataFrame | None, vendas: DataFrame, params: Params = DEFAULT_PARAMS, run_time=None) -> DataFrame:

@@ -38,14 +38,18 @@ def is_committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
     return commits is not None and not commits.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
 
-def append_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
+def append_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: str | None = None) -> bool:
     """Append ``df`` as micro-batch ``batch_id`` unless that batch is already
-    committed; returns whether rows were written."""
+    committed; returns whether rows were written. ``partition_by`` names a column that
+    becomes a folder level, so readers filtering on it skip other folders."""
     spark = df.sparkSession
     if is_committed(spark, table_path, batch_id):
         return False
     attempt = uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{table_path}/{DATA}/batch_id={batch_id}/attempt={attempt}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{table_path}/{DATA}/batch_id={batch_id}/attempt={attempt}")
     spark.createDataFrame([(batch_id, attempt)], LOG_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{table_path}/{COMMITS}")

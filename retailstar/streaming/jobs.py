@@ -205,33 +205,64 @@ def keep_sales_by_hour(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
+    sales_log: str,
     namespace: str = "gold_sales",
     name: str = "gold_sales_vendas_temporais",
-    state_name: str | None = None,
     params: Params = DEFAULT_PARAMS,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the hourly sales mart current. Each micro-batch is merged into a silver
-    sales table (the state: one current version per sale), and the hours touched by the
-    batch, before and after the merge, are recomputed from it and replaced in the mart.
-    An edit moves a sale's contribution; a late row is never dropped."""
-    state = state_name or f"{name}_sales_state"
+    """Keep the hourly sales mart ``namespace.name`` current from arriving raw sales.
+
+    The newest valid version per sale is a streaming aggregation (state in the
+    checkpoint). Each micro-batch carries the current versions of the sales it touched;
+    they are appended exactly once to a change log at ``sales_log``, partitioned by sale
+    date. The hours those sales left (their previous versions in the log) and entered
+    are then recomputed from the log, reading only the touched dates, and replaced in
+    the mart. An edit moves a sale's contribution; a late row is never dropped; a
+    replayed batch recomputes the same hours to the same values."""
+    valid = silver.valid_sales(read_stream(spark, landing, "vendas", max_files_per_trigger), with_key=True)
+    latest = latest_per_key(valid, ["_key"], silver.SALE_VERSION_ORDER)
+    keys = ["data_venda", "hora_venda"]
+
+    def log_rows() -> DataFrame:
+        return read_appended(spark, sales_log, SILVER_SALES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        before = upserts.stored_table(spark, namespace, state)
-        merged = upserts.upsert_sales(spark, batch, namespace, state, params)
-        ids = upserts.silver.valid_sales(batch).select("id_venda").distinct()
-        touched = merged.join(ids, "id_venda", "left_semi").select("data_da_venda", "hora_venda")
-        if before is not None:
-            touched = touched.unionByName(
-                before.join(ids, "id_venda", "left_semi").select("data_da_venda", "hora_venda")
-            )
-        hours = touched.distinct().withColumnsRenamed({"data_da_venda": "data_venda"})
-        fresh = marts.sales_by_hour(star.fact_sales(merged).join(hours, ["data_venda", "hora_venda"], "left_semi"))
+        # The micro-batch is used several times below; persisting it runs the stateful
+        # aggregation once per batch, as Spark recommends for foreachBatch.
+        rows = silver.enrich_sales(batch, params, silver.audit_time(None)).persist()
+        try:
+            _update_hours(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _update_hours(rows: DataFrame, batch_id: int) -> None:
+        append_batch(rows, sales_log, batch_id, partition_by="data_da_venda")
+        log = log_rows()
+        # Every version of a touched sale stays in the append-only log, so its rows
+        # give the hours the sale left as well as the hour it entered. They are bounded
+        # by the calendar (24 per day), not by the data: fixing them once keeps every
+        # later step on the same set, and their dates, as literals, prune the log's
+        # date folders.
+        ids = rows.select("id_venda").distinct()
+        versions = log.join(ids, "id_venda", "left_semi")
+        touched = versions.select(F.col("data_da_venda").alias("data_venda"), "hora_venda").distinct().collect()
+        hours = spark.createDataFrame(touched, "data_venda DATE, hora_venda INT")
+        dates = sorted({r[0] for r in touched})
+        in_hours = (
+            log.where(F.col("data_da_venda").isin(dates))
+            .select("id_venda", F.col("data_da_venda").alias("data_venda"), "hora_venda")
+            .join(hours, keys, "left_semi")
+        )
+        candidates = in_hours.select("id_venda").distinct()
+        current = latest_per_key(log.join(candidates, "id_venda", "left_semi"), ["id_venda"], silver.SALE_VERSION_ORDER)
+        fact = star.fact_sales(current).join(hours, keys, "left_semi")
+        fresh = marts.sales_by_hour(fact)
         mart = upserts.stored_table(spark, namespace, name)
         if mart is not None:
-            kept = mart.join(hours, ["data_venda", "hora_venda"], "left_anti")
+            kept = mart.join(hours, keys, "left_anti")
             fresh = kept.unionByName(fresh).select(*fresh.columns)
         publish_table(fresh, namespace, name)
 
-    return _run(read_stream(spark, landing, "vendas", max_files_per_trigger), checkpoint, handle, "sales_by_hour")
+    ensure_log(spark, sales_log)
+    return _run_update(latest, checkpoint, handle, "sales_by_hour")

@@ -60,7 +60,8 @@ def test_streams_equal_batch_jobs(spark, waves):
     for i in (0, 1):
         land(i)
         streams.keep_silver_sales(spark, landing, os.path.join(base, "c1"), os.path.join(base, "s"), max_files_per_trigger=1)
-        streams.keep_sales_by_hour(spark, landing, os.path.join(base, "c2"), "stream_test", f"h_{run}", max_files_per_trigger=1)
+        streams.keep_sales_by_hour(spark, landing, os.path.join(base, "c2"), os.path.join(base, "hlog"), "stream_test",
+                                   f"h_{run}", max_files_per_trigger=1)
         streams.quarantine_sales(spark, landing, os.path.join(base, "q"), os.path.join(base, "c3"), 1)
     layers = Layers(spark, root)
     cols = [c for c in layers.silver_vendas.columns if c != AUDIT]
