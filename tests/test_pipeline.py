@@ -17,6 +17,7 @@ from retailstar.refresh import RefreshError, extract_load, full_refresh
 from retailstar.sources.database import ExportError, export_tables
 from retailstar.sources.object_store import ObjectStore, extract_from_object_store
 from retailstar.sources.raw import SourceError
+from tests.conftest import rows_of
 
 
 @pytest.fixture()
@@ -103,8 +104,13 @@ def test_export_replaces_rows_and_keeps_views(spark, copy_of):
     second = {r.table_name: r.rows_written for r in jobs.export_marts_to_database(spark, root, url, driver=driver).collect()}
     assert first == second
     for name, rows in second.items():
-        stored = spark.read.jdbc(url, name, properties={"driver": driver}).count()
-        assert stored == rows, name
+        stored = spark.read.jdbc(url, name, properties={"driver": driver})
+        assert stored.count() == rows, name
+    for namespace, name in (("gold", "gold_dim_clientes"), ("gold_pricing", "gold_pricing_precos_competitividade")):
+        exported = spark.read.jdbc(url, name, properties={"driver": driver})
+        published = spark.table(f"{namespace}.{name}")
+        assert exported.columns == published.columns
+        assert rows_of(exported) == rows_of(published), name
     assert spark.read.jdbc(url, "sales_view", properties={"driver": driver}).count() == second["gold_fct_vendas"]
     conn.close()
 
