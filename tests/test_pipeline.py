@@ -141,3 +141,11 @@ def test_store_error_names_table(spark):
     broken = spark.range(3).select(F.raise_error(F.lit("disk gone")).alias("x"))
     with pytest.raises(LoadError, match="clientes"):
         store_raw({"clientes": broken})
+
+
+def test_jobs_read_only_the_sources_they_use(spark, copy_of):
+    root = copy_of(skip=("clientes", "produtos", "preco_competidores"))
+    row = jobs.sales_kpis(spark, root).collect()[0]
+    assert row.total_vendas > 0
+    with pytest.raises(SourceError, match="clientes"):
+        jobs.customer_segments(spark, root)
