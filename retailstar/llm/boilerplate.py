@@ -39,7 +39,7 @@ def drop_boilerplate(
     short list per host, which is joined to its pages. Lines travel as 64-bit hashes, and are counted
     before they are shuffled.
     """
-    lines = F.filter(F.transform(F.split(F.coalesce(F.col(text_column).cast("string"), F.lit("")), "\n"), F.trim), lambda x: x != "")
+    lines = F.filter(F.transform(F.split(F.coalesce(F.col(text_column).cast("string"), F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\r\f\v"))), lambda x: x != "")
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(host_column).cast("string").alias("host"), lines.alias("lines"))
     hosted = rows.where("host is not null")
     totals = hosted.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)

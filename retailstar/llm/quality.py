@@ -27,13 +27,14 @@ SYMBOLS = "#*$%&|<>"
 class Bands:
     """Limits of compressed size over original size. ``by_length``: (bytes up to which a row holds,
     least ratio, greatest ratio), in ascending order; the last row holds for all longer texts.
+    Prose lies between 0.35 and 0.6, higher when short; random letters and digits at 0.75 or more.
     ``bad_chunks``: share of chunks outside their limits beyond which a text is rejected."""
 
     by_length: tuple[tuple[float, float, float], ...] = (
-        (256, 0.30, 1.10),
-        (1024, 0.20, 0.95),
-        (4096, 0.15, 0.85),
-        (float("inf"), 0.08, 0.80),
+        (256, 0.35, 0.95),
+        (1024, 0.30, 0.80),
+        (4096, 0.20, 0.68),
+        (float("inf"), 0.12, 0.65),
     )
     chunk_bytes: int = 4096
     bad_chunks: float = 0.5
