@@ -16,7 +16,6 @@ import base64
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from retailstar.llm.pretokens import SPLIT_PATTERN, Splitter
 
-_REMEMBERED_PIECES = 500_000
+_REMEMBERED_PIECES = 300_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -78,40 +77,38 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class PieceIds(dict):
+    """Ids of the pre-tokens seen so far in this process, as the bytes of 32-bit numbers; forgets them
+    all when it is full."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer = tokenizer
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= _REMEMBERED_PIECES:
+            self.clear()
+        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        value = self[piece] = np.array(ids, np.int32).tobytes()
+        return value
+
+
 class Encoder:
-    """Encodes texts in a task; remembers the ids and character offsets of pre-tokens."""
+    """Encodes texts in a task."""
 
     def __init__(self, bpe: ByteBpe):
         self._tokenizer = Tokenizer.from_str(bpe.definition)
         self._split = Splitter(pre_tokenizers.Split(Regex(bpe.pattern), "isolated"), bpe.pattern)
-        self._ids: dict[str, list[int]] = {}
-        self._offsets: dict[str, list[tuple[int, int]]] = {}
-
-    def _learn(self, pieces: list[str], offsets: bool) -> None:
-        known = self._offsets if offsets else self._ids
-        new = list(set(pieces).difference(known))
-        if len(self._ids) + len(new) > _REMEMBERED_PIECES:
-            self._ids, self._offsets = {}, {}
-            new = list(set(pieces))
-        if offsets:
-            for piece, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                self._ids[piece], self._offsets[piece] = found.ids, found.offsets
-        else:
-            for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self._ids[piece] = found.ids
+        self._known = PieceIds(self._tokenizer)
 
     def ids(self, text: str | None) -> np.ndarray:
-        pieces = self._split(text)
-        self._learn(pieces, offsets=False)
-        return np.fromiter(chain.from_iterable(map(self._ids.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self._known.__getitem__, self._split(text))), np.int32)
 
     def offsets(self, text: str | None) -> np.ndarray:
         """First and last character (end exclusive) that each token has a part of."""
-        pieces = self._split(text)
-        self._learn(pieces, offsets=True)
-        spans, start = [], 0
-        for piece in pieces:
-            spans += [(start + a, start + b) for a, b in self._offsets[piece]]
+        pieces, spans, start = self._split(text), [], 0
+        for piece, found in zip(pieces, self._tokenizer.encode_batch(pieces, add_special_tokens=False), strict=True):
+            spans += [(start + a, start + b) for a, b in found.offsets]
             start += len(piece)
         return np.array(spans, np.int32).reshape(-1, 2)
 
@@ -171,7 +168,9 @@ def decode(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [decode_bytes(ids or [], bpe) for ids in batch.column(1).to_pylist()]
+            ids = batch.column(1).fill_null([]) if batch.column(1).null_count else batch.column(1)
+            values, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
+            texts = [decode_bytes(values[a:b].tolist(), bpe) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
 
     return encoded.select("id", "ids").mapInArrow(decoded, "id long, ids array<int>, decoded binary")
