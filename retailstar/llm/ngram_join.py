@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.components import connected_components, stored
+from retailstar.llm.membership import bit_table, is_set, place
 from retailstar.llm.words import WordHashes, mixed, split_words
 
 
@@ -156,19 +157,19 @@ def _sketches(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Full shingle sets of the texts in ``wanted`` (id, group, size, hub)."""
+    """Add the full ``shingles`` to the texts in ``wanted`` (with a column ``id``). A table of bits
+    keeps most other texts from being cut into shingles and shuffled."""
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(wanted))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [shingles(t, join.words, hashes).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.record_batch(
-                [*(batch.column(c) for c in ("id", "grp", "members", "hub")), pa.array(found, pa.binary())],
-                ["id", "grp", "members", "hub", "shingles"],
-            )
+            chosen = batch.filter(pa.array(is_set(table.value, batch.column("place").to_numpy())))
+            found = [shingles(t, join.words, hashes).tobytes() for t in chosen.column("text").to_pylist()]
+            yield pa.record_batch([chosen.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
-    chosen = docs.join(wanted, "id").select("id", "grp", "members", "hub", "text")
-    return chosen.mapInArrow(sets, "id long, grp long, members long, hub long, shingles binary")
+    texts = docs.select("id", "text", place("id").alias("place"))
+    return texts.mapInArrow(sets, "id long, shingles binary").join(wanted, "id")
 
 
 def _linked(overlap: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
