@@ -26,35 +26,57 @@ WINDOW_WORDS = 13
 TASK_WINDOWS = 2_000_000
 
 
+def _packed(ids: np.ndarray, hashes: np.ndarray, groups: np.ndarray, name: str) -> pa.RecordBatch:
+    """One row per group of windows: its number, the texts' ids, how many windows each has there, and
+    the hashes. Windows must come in the order of their texts."""
+    order = np.argsort(groups, kind="stable")
+    ids, hashes, groups = ids[order], hashes[order], groups[order]
+    new_group = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+    new_text = np.flatnonzero(np.concatenate([[True], (groups[1:] != groups[:-1]) | (ids[1:] != ids[:-1])]))
+    counts = np.diff(np.append(new_text, len(ids))).astype(np.int32)
+    first_text = np.searchsorted(new_text, new_group)
+
+    def rows(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+        ends = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+
+    return pa.record_batch(
+        [pa.array(groups[new_group].astype(np.int64)), rows(ids[new_text], first_text), rows(counts, first_text), rows(hashes, new_group)],
+        [name, "ids", "counts", "hashes"],
+    )
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Text id and hash of every window in packed rows."""
+    ids, counts, hashes = (
+        np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("ids", np.int64), ("counts", np.int32), ("hashes", np.uint64))
+    )
+    return np.repeat(ids, counts), hashes
+
+
+def _first_texts(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For every window the smallest id among those with the same hash; ``ids`` must ascend."""
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order]
+    starts = np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]]))
+    first = np.empty(len(ids), np.int64)
+    first[order] = np.repeat(ids[order[starts]], np.diff(np.append(starts, len(same))))
+    return first
+
+
+_PACKED = "ids binary, counts binary, hashes binary"
+
+
 def _window_rows(docs: DataFrame, width: int, tasks: int) -> DataFrame:
-    """Hashes of all windows, packed: (task, id, settled, hashes). ``settled`` windows are known
-    to repeat an earlier text; they only pass through a task of the text's own."""
+    """Hashes of all windows, packed by the task that compares them. Windows known to repeat an earlier
+    text have a negative task: -1 minus the block of texts that they belong to."""
 
     def rows(held: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         held.sort(key=lambda x: x[0])
         hashes = np.concatenate([h for _, h in held])
-        owner = np.repeat(np.arange(len(held)), [len(h) for _, h in held])
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order]
-        starts = np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]]))
-        first = np.empty(len(hashes), np.int64)
-        first[order] = np.repeat(owner[order[starts]], np.diff(np.append(starts, len(same))))
-        ids = np.array([i for i, _ in held])
-        settled = ids[first] < ids[owner]
-        task = np.where(settled, ids[owner] % tasks, (hashes >> np.uint64(24)).astype(np.int64) % tasks)
-        group = (task * len(held) + owner) * 2 + settled
-        order = np.argsort(group, kind="stable")
-        group, hashes = group[order], hashes[order]
-        cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        ends = np.append(cuts, len(group)) * 8
-        packed = pa.Array.from_buffers(
-            pa.binary(), len(cuts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(hashes)]
-        )
-        head = group[cuts]
-        return pa.record_batch(
-            [pa.array(head // 2 // len(held)), pa.array(ids[head // 2 % len(held)]), pa.array((head % 2).astype(bool)), packed],
-            ["task", "id", "settled", "hashes"],
-        )
+        ids = np.repeat([i for i, _ in held], [len(h) for _, h in held])
+        task = (hashes >> np.uint64(24)).astype(np.int64) % tasks
+        return _packed(ids, hashes, np.where(_first_texts(ids, hashes) < ids, -1 - ids % tasks, task), "task")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, count = WordHashes(), [], 0
@@ -70,31 +92,31 @@ def _window_rows(docs: DataFrame, width: int, tasks: int) -> DataFrame:
         if held:
             yield rows(held)
 
-    return docs.mapInArrow(windows, "task long, id long, settled boolean, hashes binary")
-
-
-def _repeated(table: pa.Table) -> pa.Table:
-    """Of the windows of one task, those that an earlier text has: (id, hashes)."""
-    table = table.sort_by("id")
-    ids, settled = table["id"].to_numpy(), table["settled"].to_numpy()
-    packed = table["hashes"].to_pylist()
-    open_ = np.flatnonzero(~settled)
-    out_ids, out = list(ids[settled]), [packed[i] for i in np.flatnonzero(settled)]
-    if len(open_):
-        sizes = [len(packed[i]) // 8 for i in open_]
-        hashes = np.frombuffer(b"".join(packed[i] for i in open_), np.uint64)
-        owner = np.repeat(ids[open_], sizes)
-        order = np.argsort(hashes, kind="stable")  # ids ascend within equal hashes
-        same = hashes[order]
-        starts = np.flatnonzero(np.concatenate([[True], same[1:] != same[:-1]]))
-        first = np.repeat(owner[order[starts]], np.diff(np.append(starts, len(same))))
-        repeat = np.sort(order[first < owner[order]])
-        hashes, owner = hashes[repeat], owner[repeat]
-        cuts = [0, *(np.flatnonzero(owner[1:] != owner[:-1]) + 1), len(owner)] if len(owner) else []
-        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
-            out_ids.append(owner[start])
-            out.append(hashes[start:end].tobytes())
-    return pa.table({"id": pa.array(out_ids, pa.int64()), "hashes": pa.array(out, pa.binary())})
+    return docs.mapInArrow(windows, f"task long, {_PACKED}")
+
+
+def _repeated_windows(rows: DataFrame, tasks: int) -> DataFrame:
+    """Windows that an earlier text has, by text: (id, repeats). Tasks report them packed by block of
+    texts, and each block then gives every text its own."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, hashes = _unpacked(table)
+        order = np.argsort(ids, kind="stable")
+        ids, hashes = ids[order], hashes[order]
+        if table["task"][0].as_py() >= 0:
+            repeats = _first_texts(ids, hashes) < ids
+            ids, hashes = ids[repeats], hashes[repeats]
+        return pa.Table.from_batches([_packed(ids, hashes, ids % tasks, "block")] if len(ids) else [], block_schema)
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, hashes = _unpacked(table)
+        order = np.argsort(ids, kind="stable")
+        packed = _packed(ids[order], hashes[order], ids[order], "id")
+        return pa.table({"id": packed.column("id"), "repeats": packed.column("hashes")})
+
+    block_schema = pa.schema([("block", pa.int64()), ("ids", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
+    found = rows.groupBy("task").applyInArrow(compare, f"block long, {_PACKED}")
+    return found.groupBy("block").applyInArrow(gather, "id long, repeats binary")
 
 
 def covered_words(n_words: int, starts: np.ndarray, width: int) -> np.ndarray:
@@ -118,7 +140,7 @@ def _kept_texts(docs: DataFrame, width: int) -> DataFrame:
                 cut = []
                 if repeats:
                     hashes = rolling_hashes(known.of(words), width)
-                    starts = np.flatnonzero(np.isin(hashes, np.frombuffer(b"".join(repeats), np.uint64)))
+                    starts = np.flatnonzero(np.isin(hashes, np.frombuffer(repeats, np.uint64)))
                     gone = covered_words(len(words), starts, width)
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
                     cut = [{"start": a, "stop": b} for a, b in edges.reshape(-1, 2).tolist()]
@@ -150,11 +172,5 @@ def remove_repeated_passages(
     # A word takes two bytes at least, with the space after it.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(1, -(-size // (4 * TASK_WINDOWS)))
-    repeats = (
-        _window_rows(texts, width, tasks)
-        .groupBy("task")
-        .applyInArrow(_repeated, "id long, hashes binary")
-        .groupBy("id")
-        .agg(F.collect_list("hashes").alias("repeats"))
-    )
+    repeats = _repeated_windows(_window_rows(texts, width, tasks), tasks)
     return _kept_texts(texts.join(repeats, "id", "left").select("id", "text", "repeats"), width)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form
 #: feed and carriage return. ``bytes.split()`` cuts at exactly these six.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 500_000
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -21,14 +21,14 @@ class WordHashes(dict):
     """Hashes of words seen so far in this process; forgets them all when it is full,
     so memory stays bounded whatever the vocabulary."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        value = self[word] = xxh3_64_intdigest(word)
+        value = self[word] = xxh3_64_digest(word)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
