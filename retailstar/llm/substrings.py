@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.llm.components import stored
+from retailstar.llm.membership import bit_table, is_set, place
 from retailstar.llm.words import WordHashes, rolling_hashes, split_words
 
 WINDOW_WORDS = 13
@@ -172,5 +174,18 @@ def remove_repeated_passages(
     # A word takes two bytes at least, with the space after it.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(1, -(-size // (4 * TASK_WINDOWS)))
-    repeats = _repeated_windows(_window_rows(texts, width, tasks), tasks)
-    return _kept_texts(texts.join(repeats, "id", "left").select("id", "text", "repeats"), width)
+    repeats = stored(_repeated_windows(_window_rows(texts, width, tasks), tasks), "repeats")
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(repeats))
+
+    def with_repeats(wanted: bool):
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = is_set(table.value, batch.column("place").to_numpy())
+                yield batch.filter(pa.array(found == wanted)).select(["id", "text"])
+
+        return texts.withColumn("place", place("id")).mapInArrow(choose, "id long, text string")
+
+    # Texts that surely have no repeats need not be shuffled to meet them.
+    alone = with_repeats(False).withColumn("repeats", F.lit(None).cast("binary"))
+    joined = with_repeats(True).join(repeats, "id", "left").select("id", "text", "repeats")
+    return _kept_texts(alone.unionAll(joined), width)
