@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+from retailstar.llm.batches import slices
 from retailstar.llm.pretokens import SPLIT_PATTERN, Splitter
 
 _REMEMBERED_PIECES = 300_000
@@ -149,7 +150,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, id_column: str = "doc_id", text_column
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = encoder(bpe)
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(1).to_pylist()
             columns = {"id": batch.column(0), "ids": _lists([work.ids(t) for t in texts])}
             if offsets:
@@ -167,7 +168,7 @@ def decode(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     null ids decode to nothing, and an id outside the vocabulary fails the job."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch.column(1).fill_null([]) if batch.column(1).null_count else batch.column(1)
             values, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
             texts = [decode_bytes(values[a:b].tolist(), bpe) for a, b in zip(ends[:-1], ends[1:], strict=True)]

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.llm.batches import slices
 from retailstar.llm.bpe import ByteBpe, decode_bytes, encoder, token_bytes
 
 #: Marks in the order of their reserved ids: before the role, before the text, after the text.
@@ -40,7 +41,7 @@ def _encoded_turns(turns: DataFrame, bpe: ByteBpe, trained_role: str) -> DataFra
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, first = encoder(bpe), len(token_bytes(bpe))
-        for batch in batches:
+        for batch in slices(batches):
             ids, starts, ends = [], [], []
             for role, text in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 head, body = work.ids(escape(role)), work.ids(escape(text))
@@ -86,7 +87,7 @@ def format_conversations(
     )
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids, masks, texts = [], [], []
             for conversation in batch.column("turns").to_pylist():
                 lengths = [len(t["ids"]) for t in conversation]
@@ -125,7 +126,7 @@ def read_back(formatted: DataFrame, bpe: ByteBpe) -> DataFrame:
         def text_of(ids: np.ndarray) -> str:
             return unescape(decode_bytes(ids.tolist(), bpe).decode("utf-8", "replace"))
 
-        for batch in batches:
+        for batch in slices(batches):
             turns, trained = [], []
             for ids, mask in zip(batch.column("ids"), batch.column("loss_mask"), strict=True):
                 ids, mask = ids.values.to_numpy(), mask.values.to_numpy()

@@ -15,25 +15,29 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailstar.llm.batches import slices
 from retailstar.llm.words import split_words
 
 UNDETERMINED = "und"
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 #: Words of a text that form one chain, and words that are labelled at a time.
 _CHAIN_WORDS = 64
-_STEP_WORDS = 400_000
+_STEP_WORDS = 150_000
 
 
 @dataclass(frozen=True)
 class Training:
-    """Parameters. ``texts``: sampled texts per language, each of at most ``text_chars`` characters."""
+    """Parameters. ``texts``: sampled texts for each of the ``languages`` most frequent labels, each of at
+    most ``text_chars`` characters."""
 
+    languages: int = 200
     texts: int = 300
     text_chars: int = 20_000
     features: int = 60_000
@@ -75,7 +79,7 @@ def word_scores(words: list[list[int]], weights: np.ndarray) -> np.ndarray:
     scores = np.zeros((len(words), weights.shape[1]), np.float32)
     if sizes.sum():
         owner = np.repeat(np.arange(len(words)), sizes)
-        picked = weights[np.concatenate([w for w in words if w]).astype(np.int64)]
+        picked = weights[np.fromiter(chain.from_iterable(words), np.int64, sizes.sum())]
         for k in range(weights.shape[1]):
             scores[:, k] = np.bincount(owner, picked[:, k], len(words))
     return scores / np.sqrt(np.maximum(sizes, 1))[:, None].astype(np.float32)
@@ -163,10 +167,13 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
     usable = labelled.select(
         F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("language"), F.xxhash64(F.col(id_column)).alias("draw")
     ).where(f"text is not null and language is not null and length(text) between 1 and {training.text_chars}")
-    counts = usable.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
+    counts = usable.groupBy("language").count().orderBy(F.desc("count"), "language").limit(training.languages).collect()
+    if not counts:
+        return fit([], training)
     # A thin random cut of each language first, so that ranking the draws moves few rows.
-    chance = F.least(F.lit(1.0), F.lit(2.0 * training.texts + 50) / F.col("n"))
-    cut = usable.join(counts, "language").where(F.pmod("draw", F.lit(1 << 30)) < chance * (1 << 30))
+    limits = {c["language"]: int(min(1.0, (2 * training.texts + 50) / c["count"]) * (1 << 30)) for c in counts}
+    limit = F.element_at(F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)), F.col("language"))
+    cut = usable.where(F.pmod("draw", F.lit(1 << 30)) < limit)
     in_draw = Window.partitionBy("language").orderBy("draw", "text")
     sample = cut.withColumn("place", F.row_number().over(in_draw)).where(F.col("place") <= training.texts)
     rows = sample.select("text", "language").collect()  # at most texts * languages rows of text_chars characters
@@ -191,12 +198,15 @@ class Labeller:
             self._forget()
             new = list(set(words))
         if new:
-            found = [word_features(w.decode("utf-8", "replace")) for w in new]
-            known = self._model.features
-            scores = word_scores([[known[f] for f in fs if f in known] for fs in found], self._model.weights)
+            known, letters, numbers = self._model.features, [], []
+            for word in new:
+                found = word_features(word.decode("utf-8", "replace"))
+                letters.append(bool(found))
+                numbers.append([known[f] for f in found if f in known])
+            scores = word_scores(numbers, self._model.weights)
             self._place.update(zip(new, range(len(self._place), len(self._place) + len(new)), strict=True))
             self._scores = np.concatenate([self._scores, scores])
-            self._letters = np.concatenate([self._letters, np.array([bool(fs) for fs in found])])
+            self._letters = np.concatenate([self._letters, np.array(letters)])
         return np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
 
     def words(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -241,7 +251,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", te
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(model)
-        for batch in batches:
+        for batch in slices(batches):
             found: list[tuple[str, float]] = []
             step: list[list[bytes]] = []
             count = 0

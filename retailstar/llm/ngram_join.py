@@ -37,6 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.llm.batches import slices
 from retailstar.llm.components import connected_components, stored
 from retailstar.llm.membership import bit_table, is_set, place
 from retailstar.llm.words import WordHashes, mixed, split_words
@@ -132,7 +133,7 @@ def _sketches(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             sizes, first, second, names = [], [], [], []
             for text in batch.column(1).to_pylist():
                 found = shingles(text, join.words, hashes)
@@ -163,7 +164,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, join: JaccardJoin) -> Data
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             chosen = batch.filter(pa.array(is_set(table.value, batch.column("place").to_numpy())))
             found = [shingles(t, join.words, hashes).tobytes() for t in chosen.column("text").to_pylist()]
             yield pa.record_batch([chosen.column("id"), pa.array(found, pa.binary())], ["id", "shingles"])
@@ -180,7 +181,7 @@ def _compare_with_hub(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Every text of a large group against the group's hub: (id, hub, near)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             near = []
             for one, other in zip(batch.column("shingles").to_pylist(), batch.column("centre").to_pylist(), strict=True):
                 x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)

@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.llm.batches import slices
 from retailstar.llm.words import split_words
 
 #: Characters counted as symbols.
@@ -122,7 +123,7 @@ def quality_rules(
 
     def rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=bands.level)
-        for batch in batches:
+        for batch in slices(batches):
             rows = [measure(text, bands, compressor) for text in batch.column(1).to_pylist()]
             values = zip(*rows, strict=True) if rows else [[]] * len(_COLUMNS)
             arrays = [pa.array(v, t) for v, t in zip(values, _COLUMNS.values(), strict=True)]

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.llm.batches import slices
 from retailstar.llm.components import stored
 from retailstar.llm.membership import bit_table, is_set, place
 from retailstar.llm.words import WordHashes, rolling_hashes, split_words
@@ -82,7 +83,7 @@ def _window_rows(docs: DataFrame, width: int, tasks: int) -> DataFrame:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, count = WordHashes(), [], 0
-        for batch in batches:
+        for batch in slices(batches):
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found = rolling_hashes(known.of(split_words(text)), width)
                 if len(found) and i is not None:
@@ -135,7 +136,7 @@ def _kept_texts(docs: DataFrame, width: int) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in slices(batches):
             counts, spans, kept = [], [], []
             for text, repeats in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 words = split_words(text)

@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from retailstar.llm.batches import slices
 from retailstar.llm.components import stored
 from retailstar.llm.pretokens import Splitter
 
 #: Pre-tokens whose counts every task gets, and the longest of them in characters.
-COMMON_PIECES = 200_000
+COMMON_PIECES = 50_000
 COMMON_LENGTH = 24
 #: Distinct pre-tokens that a task gathers before it passes their frequencies on.
-_GATHERED_PIECES = 500_000
+_GATHERED_PIECES = 150_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -55,7 +56,7 @@ def piece_frequencies(texts: DataFrame, definition: str) -> DataFrame:
         def out() -> pa.RecordBatch:
             return pa.record_batch([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["piece", "n"])
 
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column("text").to_pylist():
                 found.update(split(text))
                 if len(found) >= _GATHERED_PIECES:
@@ -73,7 +74,7 @@ def piece_tokens(pieces: DataFrame, definition: str) -> DataFrame:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        for batch in batches:
+        for batch in slices(batches):
             found = tokenizer.encode_batch_fast(batch.column("piece").to_pylist(), add_special_tokens=False)
             yield batch.append_column("tokens", pa.array([len(x.ids) for x in found], pa.int64()))
 
@@ -96,7 +97,7 @@ def token_counts(docs: DataFrame, definition: str, id_column: str = "doc_id", te
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, known = _splitter(definition), shared.value
-        for batch in batches:
+        for batch in slices(batches):
             ids, sizes, pieces, counts = [], [], [], []
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 found = split(text)
