@@ -27,7 +27,7 @@ from retailstar.llm.pretokens import Splitter
 COMMON_PIECES = 50_000
 COMMON_LENGTH = 24
 #: Distinct pre-tokens that a task gathers before it passes their frequencies on.
-_GATHERED_PIECES = 150_000
+_GATHERED_PIECES = 50_000
 
 
 def read_tokenizer(path: str) -> str:
