@@ -25,7 +25,8 @@ def query_marts(
     """Run one query with named parameters (``:name``) bound by Spark, never by text
     substitution. ``tables`` are exposed as temporary views under their names; without
     them the query reads the catalog. The statement is wrapped as a subquery, so only a
-    query can run: commands and DDL fail to parse instead of executing."""
+    query can run: commands and DDL fail to parse instead of executing. The closing
+    bracket stands on its own line, so the statement may end in a comment."""
     for name, df in (tables or {}).items():
         df.createOrReplaceTempView(name)
-    return spark.sql(f"SELECT * FROM ({sql}) AS answer", args=dict(args or {}))
+    return spark.sql(f"SELECT * FROM ({sql}\n) AS answer", args=dict(args or {}))

@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 
 from retailstar.operators import top_n
 
-# Relative standard deviation of the HyperLogLog++ distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch size: relative error about 1.6%, next to none for few values.
+DISTINCT_LOG_SIZE = 12
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_customers_by_hour(fct_vendas: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_hour(fct_vendas: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Exact sales and a sketch estimate of distinct customers per date and hour.
 
-    HyperLogLog++ with 1% relative standard deviation (and exact counting at small
-    cardinalities) merges map-side like any aggregate. The estimate is clamped to the
-    possible range: at least 1 and at most the number of sales."""
+    The HyperLogLog sketch lists single values while they are few, so small hours are
+    counted almost exactly and take little room in the shuffle; it merges map-side like any
+    aggregate. The estimate is clamped to the possible range: at least 1 and at most the
+    number of sales."""
     agg = fct_vendas.groupBy("data_venda", "hora_venda").agg(
         F.count("id_venda").alias("total_vendas"),
-        F.approx_count_distinct("id_cliente", rsd).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_cliente", log_size)).alias("_est"),
     )
     est = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("total_vendas"))
     return agg.select("data_venda", "hora_venda", "total_vendas", est.cast("bigint").alias("clientes_aprox"))

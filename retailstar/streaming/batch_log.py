@@ -2,13 +2,15 @@
 
 Spark re-runs the last micro-batch after a restart with the same id and the same
 files. Each batch is written to its own attempt folder and then recorded in a commit
-log (an append-only Parquet dataset of ``batch_id, attempt``); a batch already in the
-log is skipped. Readers keep only committed attempts, so a batch interrupted half-way
+log (an append-only Parquet dataset of ``stream, batch_id, attempt``); a batch that the
+same stream has committed is skipped. Batch ids restart at 0 with every new checkpoint,
+so a stream is known by the id that Spark keeps in its checkpoint. Readers keep only committed attempts, so a batch interrupted half-way
 is never visible and a replayed batch is never counted twice. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
-LOG_SCHEMA = "batch_id BIGINT, attempt STRING"
+LOG_SCHEMA = "stream STRING, batch_id BIGINT, attempt STRING"
 DATA = "data"
 
 
@@ -33,24 +35,33 @@ def ensure_log(spark: SparkSession, table_path: str) -> None:
     spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/{COMMITS}")
 
 
-def is_committed(spark: SparkSession, table_path: str, batch_id: int) -> bool:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream that keeps its progress in ``checkpoint``."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
+
+
+def is_committed(spark: SparkSession, table_path: str, stream: str, batch_id: int) -> bool:
     commits = _commits(spark, table_path)
-    return commits is not None and not commits.where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
+    same = (F.col("stream") == F.lit(stream)) & (F.col("batch_id") == F.lit(batch_id))
+    return commits is not None and not commits.where(same).isEmpty()
 
 
-def append_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: str | None = None) -> bool:
-    """Append ``df`` as micro-batch ``batch_id`` unless that batch is already
-    committed; returns whether rows were written. ``partition_by`` names a column that
+def append_batch(
+    df: DataFrame, table_path: str, checkpoint: str, batch_id: int, partition_by: str | None = None
+) -> bool:
+    """Append ``df`` as micro-batch ``batch_id`` of the stream with this ``checkpoint``,
+    unless that batch is already committed; returns whether rows were written. ``partition_by`` names a column that
     becomes a folder level, so readers filtering on it skip other folders."""
     spark = df.sparkSession
-    if is_committed(spark, table_path, batch_id):
+    stream = stream_id(spark, checkpoint)
+    if is_committed(spark, table_path, stream, batch_id):
         return False
     attempt = uuid.uuid4().hex
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(f"{table_path}/{DATA}/batch_id={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(batch_id, attempt)], LOG_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(stream, batch_id, attempt)], LOG_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{table_path}/{COMMITS}")
     return True

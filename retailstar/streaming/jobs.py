@@ -81,7 +81,7 @@ def ingest_sales(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         check_files(spark, batch, "vendas")
-        append_batch(batch, table_path, batch_id)
+        append_batch(batch, table_path, checkpoint, batch_id)
 
     ensure_log(spark, table_path)
     return _run(read_stream(spark, landing, "vendas", max_files_per_trigger), checkpoint, handle, "ingest_sales")
@@ -99,20 +99,21 @@ def quarantine_sales(
     spark: SparkSession, landing: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Append invalid raw sales, unchanged and with their first failed rule, to the
-    quarantine table at ``table_path``. Validity depends on the row alone, so the
-    stream is stateless; Spark's file sink commits each micro-batch exactly once."""
-    rejected = audits.rejected_sales(read_stream(spark, landing, "vendas", max_files_per_trigger))
-    query = (
-        rejected.writeStream.queryName("quarantine_sales")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    quarantine table at ``table_path``, each exactly once across stops and restarts.
+    Validity depends on the row alone, so the stream is stateless. A batch holding a
+    file without a documented column fails before anything is written."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        check_files(spark, batch, "vendas")
+        append_batch(audits.rejected_sales(batch), table_path, checkpoint, batch_id)
+
+    ensure_log(spark, table_path)
+    return _run(read_stream(spark, landing, "vendas", max_files_per_trigger), checkpoint, handle, "quarantine_sales")
+
+
+def quarantined_sales(spark: SparkSession, table_path: str) -> DataFrame:
+    """The quarantine table written by :func:`quarantine_sales`."""
+    return read_appended(spark, table_path, f"{SOURCE_SCHEMAS['vendas']}, reason STRING")
 
 
 # ---------------------------------------------------------------- upserting streams
@@ -152,7 +153,7 @@ def keep_silver_sales(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = silver.enrich_sales(batch, params, silver.audit_time(None))
-        append_batch(rows, table_path, batch_id)
+        append_batch(rows, table_path, checkpoint, batch_id)
 
     ensure_log(spark, table_path)
     return _run_update(latest, checkpoint, handle, "silver_sales")
@@ -188,7 +189,7 @@ def keep_competitor_prices(
             "id_produto", "nome_concorrente", "preco_concorrente", "data_coleta", "data_da_coleta",
             silver.audit_time(None).alias(silver.AUDIT),
         )
-        append_batch(rows, table_path, batch_id)
+        append_batch(rows, table_path, checkpoint, batch_id)
 
     ensure_log(spark, table_path)
     return _run_update(latest, checkpoint, handle, "competitor_prices")
@@ -237,7 +238,7 @@ def keep_sales_by_hour(
             rows.unpersist()
 
     def _update_hours(rows: DataFrame, batch_id: int) -> None:
-        append_batch(rows, sales_log, batch_id, partition_by="data_da_venda")
+        append_batch(rows, sales_log, checkpoint, batch_id, partition_by="data_da_venda")
         log = log_rows()
         # Every version of a touched sale stays in the append-only log, so its rows
         # give the hours the sale left as well as the hour it entered. They are bounded

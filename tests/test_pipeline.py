@@ -149,3 +149,7 @@ def test_jobs_read_only_the_sources_they_use(spark, copy_of):
     assert row.total_vendas > 0
     with pytest.raises(SourceError, match="clientes"):
         jobs.customer_segments(spark, root)
+
+
+def test_query_may_end_in_a_comment(spark):
+    assert query_marts(spark, "SELECT :n AS n -- a comment", {"n": 5}).first().n == 5

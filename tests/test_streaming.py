@@ -15,6 +15,7 @@ from retailstar.plans import audits
 from retailstar.plans.silver import AUDIT
 from retailstar.sources.raw import SourceError
 from retailstar.streaming import jobs as streams
+from retailstar.streaming.batch_log import append_batch
 from tests.conftest import rows_of
 
 
@@ -43,6 +44,20 @@ def test_ingest_exactly_once_across_restart(spark, waves):
     assert rows_of(streams.ingested_sales(spark, table)) == rows_of(vendas)
 
 
+def test_new_checkpoint_adds_rows_and_replays_add_none(spark, waves):
+    root, base, land, vendas = waves
+    first, second = os.path.join(base, "first"), os.path.join(base, "second")
+    parts = [vendas.where(F.coalesce(F.col("id_venda"), F.lit(0)) % 2 == i) for i in (0, 1)]
+    for part, landing in zip(parts, (first, second), strict=True):
+        part.coalesce(1).write.parquet(landing)
+        for job, table in ((streams.ingest_sales, "raw"), (streams.quarantine_sales, "bad")):
+            job(spark, landing, os.path.join(base, table), f"{landing}-{table}")
+    raw = os.path.join(base, "raw")
+    assert rows_of(streams.ingested_sales(spark, raw)) == rows_of(vendas)
+    assert rows_of(streams.quarantined_sales(spark, os.path.join(base, "bad"))) == rows_of(audits.rejected_sales(vendas))
+    assert not append_batch(parts[0], raw, f"{first}-raw", 0)
+
+
 def test_ingest_refuses_file_without_documented_column(spark, waves):
     root, base, land, vendas = waves
     # A file deliberately missing a documented column, made for the test.
@@ -67,7 +82,7 @@ def test_streams_equal_batch_jobs(spark, waves):
     cols = [c for c in layers.silver_vendas.columns if c != AUDIT]
     assert rows_of(streams.silver_sales_table(spark, os.path.join(base, "s")), cols) == rows_of(layers.silver_vendas, cols)
     assert rows_of(spark.table(f"stream_test.h_{run}")) == rows_of(layers.vendas_temporais)
-    assert rows_of(spark.read.parquet(os.path.join(base, "q"))) == rows_of(audits.rejected_sales(layers.raw["vendas"]))
+    assert rows_of(streams.quarantined_sales(spark, os.path.join(base, "q"))) == rows_of(audits.rejected_sales(layers.raw["vendas"]))
 
 
 def test_competitor_price_stream_equals_batch(spark, scratch, data_dir):
