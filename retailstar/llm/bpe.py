@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from retailstar.llm.batches import slices
+from retailstar.llm.batches import map_batches, slices
 from retailstar.llm.pretokens import SPLIT_PATTERN, Splitter
 
 _REMEMBERED_PIECES = 300_000
@@ -160,7 +160,7 @@ def encode(docs: DataFrame, bpe: ByteBpe, id_column: str = "doc_id", text_column
 
     schema = "id long, ids array<int>" + ", starts array<int>, ends array<int>" * offsets
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(encoded, schema)
+    return map_batches(texts, encoded, schema)
 
 
 def decode(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -174,4 +174,4 @@ def decode(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
             texts = [decode_bytes(values[a:b].tolist(), bpe) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
 
-    return encoded.select("id", "ids").mapInArrow(decoded, "id long, ids array<int>, decoded binary")
+    return map_batches(encoded.select("id", "ids"), decoded, "id long, ids array<int>, decoded binary")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.batches import slices
+from retailstar.llm.batches import map_batches, slices
 from retailstar.llm.bpe import ByteBpe, decode_bytes, encoder, token_bytes
 
 #: Marks in the order of their reserved ids: before the role, before the text, after the text.
@@ -53,7 +53,7 @@ def _encoded_turns(turns: DataFrame, bpe: ByteBpe, trained_role: str) -> DataFra
                 [*batch.schema.names, "ids", "mask_from", "mask_to"],
             )
 
-    return turns.mapInArrow(encoded, _TURN_SCHEMA)
+    return map_batches(turns, encoded, _TURN_SCHEMA)
 
 
 def format_conversations(
@@ -109,7 +109,7 @@ def format_conversations(
                 ["conv", "n_turns", "ids", "loss_mask", "formatted"],
             )
 
-    return grouped.mapInArrow(assembled, "conv long, n_turns long, ids array<int>, loss_mask array<tinyint>, formatted string")
+    return map_batches(grouped, assembled, "conv long, n_turns long, ids array<int>, loss_mask array<tinyint>, formatted string")
 
 
 def read_back(formatted: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -139,7 +139,8 @@ def read_back(formatted: DataFrame, bpe: ByteBpe) -> DataFrame:
                 [*batch.schema.names, "turns", "trained"],
             )
 
-    return formatted.mapInArrow(
+    return map_batches(
+        formatted,
         read,
         "conv long, n_turns long, ids array<int>, loss_mask array<tinyint>, formatted string,"
         " turns array<struct<role:string,text:string>>, trained array<string>",

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.llm.batches import slices
+from retailstar.llm.batches import map_batches, slices
 from retailstar.llm.words import split_words
 
 UNDETERMINED = "und"
@@ -271,4 +271,4 @@ def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", te
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     if not model.languages:
         return texts.select("id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    return texts.mapInArrow(labelled, "id long, language string, score double")
+    return map_batches(texts, labelled, "id long, language string, score double")

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.batches import slices
+from retailstar.llm.batches import map_batches, slices
 from retailstar.llm.words import split_words
 
 #: Characters counted as symbols.
@@ -130,13 +130,11 @@ def quality_rules(
             yield pa.record_batch([batch.column(0), *arrays], ["id", *_COLUMNS])
 
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
-    return (
-        docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-        .mapInArrow(
-            rules,
-            "id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-            " ratio double, bad_chunk_share double, in_bands boolean",
-        )
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & F.col("in_bands"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
+    measured = map_batches(
+        texts,
+        rules,
+        "id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
+        " ratio double, bad_chunk_share double, in_bands boolean",
     )
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & F.col("in_bands"))

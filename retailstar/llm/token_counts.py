@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from retailstar.llm.batches import slices
+from retailstar.llm.batches import map_batches, slices
 from retailstar.llm.components import stored
 from retailstar.llm.pretokens import Splitter
 
@@ -64,7 +64,7 @@ def piece_frequencies(texts: DataFrame, definition: str) -> DataFrame:
                     found.clear()
         yield out()
 
-    return texts.select("text").mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return map_batches(texts.select("text"), count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
 
 
 def piece_tokens(pieces: DataFrame, definition: str) -> DataFrame:
@@ -78,7 +78,7 @@ def piece_tokens(pieces: DataFrame, definition: str) -> DataFrame:
             found = tokenizer.encode_batch_fast(batch.column("piece").to_pylist(), add_special_tokens=False)
             yield batch.append_column("tokens", pa.array([len(x.ids) for x in found], pa.int64()))
 
-    return pieces.mapInArrow(count, "piece string, n long, tokens long")
+    return map_batches(pieces, count, "piece string, n long, tokens long")
 
 
 def token_counts(docs: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -112,7 +112,7 @@ def token_counts(docs: DataFrame, definition: str, id_column: str = "doc_id", te
                 ["id", "bytes", "piece", "count"],
             )
 
-    rows = texts.mapInArrow(frequencies, "id long, bytes long, piece string, count long")
+    rows = map_batches(texts, frequencies, "id long, bytes long, piece string, count long")
     # Rows without a piece carry what is summed already; they match nothing and count once.
     return (
         rows.join(vocabulary.select("piece", "tokens"), "piece", "left")
