@@ -81,6 +81,23 @@ def piece_tokens(pieces: DataFrame, definition: str) -> DataFrame:
     return map_batches(pieces, count, "piece string, n long, tokens long")
 
 
+def common_tokens(vocabulary: DataFrame, most: int = COMMON_PIECES) -> dict[str, int]:
+    """Token counts of the most frequent pre-tokens, at most ``most`` of them.
+
+    Pre-tokens are first counted by level of frequency (eight levels for each doubling), so only those
+    of the levels that fit are gathered; a top list would bring candidates from every partition."""
+    short = vocabulary.where(F.length("piece") <= COMMON_LENGTH).withColumn("level", F.floor(8 * F.log2("n")))
+    least, total = None, 0
+    for row in short.groupBy("level").count().orderBy(F.desc("level")).collect():  # a few hundred rows
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    if least is None:
+        return {}
+    return {row.piece: row.tokens for row in short.where(F.col("level") >= least).select("piece", "tokens").collect()}
+
+
 def token_counts(docs: DataFrame, definition: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Number of tokens of every whole text, without special tokens at its ends.
 
@@ -91,9 +108,7 @@ def token_counts(docs: DataFrame, definition: str, id_column: str = "doc_id", te
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     vocabulary = stored(piece_tokens(piece_frequencies(texts, definition), definition), "pieces")
-    frequent = vocabulary.where(F.length("piece") <= COMMON_LENGTH).orderBy(F.desc("n"), "piece").limit(COMMON_PIECES)
-    common = {row.piece: row.tokens for row in frequent.select("piece", "tokens").collect()}
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    shared = docs.sparkSession.sparkContext.broadcast(common_tokens(vocabulary))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, known = _splitter(definition), shared.value

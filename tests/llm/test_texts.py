@@ -281,3 +281,12 @@ def test_escapes_are_reversible_and_hide_marks():
     for text in [*strange_strings(500), *(t for *_, t in CHAT if t), "\\" * 5 + "###" + "\\" * 3 + "</turn>"]:
         assert unescape(escape(text)) == text
         assert "\n</turn>\n" not in escape("\n</turn>\n" + text)
+
+
+def test_common_pretokens_stay_within_their_bound(spark):
+    from retailstar.llm.token_counts import common_tokens
+
+    pieces = spark.createDataFrame([("a", 100, 1), ("b", 40, 1), ("c", 3, 2), ("d", 3, 2), ("e" * 30, 900, 5)], "piece string, n long, tokens long")
+    assert common_tokens(pieces, 3) == {"a": 1, "b": 1}
+    assert common_tokens(pieces, 4) == {"a": 1, "b": 1, "c": 2, "d": 2}
+    assert common_tokens(pieces.limit(0)) == {}
