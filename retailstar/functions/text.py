@@ -24,8 +24,16 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def id_text(c: ColumnOrName) -> Column:
-    """Identifier as decimal text; ``7`` stays ``7`` and ``007`` is never produced."""
-    return _col(c).cast("string")
+    """Identifier as text, whatever type the source stores it in: whole floating-point
+    numbers lose their fraction (``7.0`` becomes ``7``, NaN becomes NULL), and text is
+    trimmed, blank to NULL. The type is known when the query is planned, so only the
+    branch that applies stays in the plan."""
+    col = _col(c)
+    whole = col.try_cast("decimal(20,0)").cast("string")
+    kind = F.typeof(col)
+    return (
+        F.when(kind.isin("double", "float"), whole).when(kind == "string", clean_key(col.cast("string"))).otherwise(col.cast("string"))
+    )
 
 
 def clean_key(c: ColumnOrName) -> Column:

@@ -4,10 +4,10 @@
 stores each as a new version of ``raw.<name>`` and compares rows read with rows stored.
 ``full_refresh`` then rebuilds the bronze views, silver tables, star schema and marts.
 Each layer is built from the published tables of the layer below, so every table is
-computed once and lineage is cut at each publication. Publication is atomic per table
-(a new version folder, then a catalog switch), so a run stopped at any point leaves
-every table at its previous complete version, and a rerun converges to the same
-result as one clean run.
+computed once and lineage is cut at each publication. The tables of a layer are written
+to new version folders first and the catalog switches to them once all are complete, so
+a failed step leaves its whole layer at the previous versions, and a rerun converges to
+the same result as one clean run.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, Params
 from retailstar.layers import Layers
 from retailstar.plans.contracts import gold_data_tests, silver_data_tests
-from retailstar.sources.catalog import publish_table, publish_view
-from retailstar.sources.raw import read_sources
+from retailstar.sources.catalog import publish_view, register_table, write_version
+from retailstar.sources.raw import failure_text, read_sources
 
 LOAD_COLUMNS = "table_name string, rows_read bigint, rows_stored bigint"
 # Tables of one layer built at the same time.
@@ -75,27 +76,31 @@ def bronze_select_sql(table: str, source: str) -> str:
     return f"SELECT {cols} FROM {source}"
 
 
-def store_raw(sources: Mapping[str, DataFrame]) -> list[tuple[str, int, int]]:
+def store_raw(sources: Mapping[str, DataFrame], secrets: Iterable[str] = ()) -> list[tuple[str, int, int]]:
     """Store each resolved source unchanged (extra columns kept, no index column) as a
     new version of ``raw.<name>``, several at once; return ``(name, rows read, rows
-    stored)``."""
+    stored)``. The raw tables switch to the new versions only after all are complete, so
+    a failure replaces none of them."""
+    secrets = tuple(secrets)
 
     def store(item):
         name, df = item
         obs = Observation(f"load_{name}")
         try:
-            stored = publish_table(df, "raw", name, observation=obs)
+            location = write_version(df, "raw", name, observation=obs)
             rows_read = int(obs.get["rows"])
-            rows_stored = stored.count()
+            rows_stored = df.sparkSession.read.schema(df.schema).parquet(location).count()
         except Exception as exc:
-            first = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            raise LoadError(f"source table '{name}': storing failed: {first}") from exc
+            raise LoadError(f"source table '{name}': storing failed: {failure_text(exc, secrets)}") from None
         if rows_read != rows_stored:
             raise LoadError(f"source table '{name}': read {rows_read} rows but stored {rows_stored}")
-        return name, rows_read, rows_stored
+        return name, location, rows_read, rows_stored
 
     with ThreadPoolExecutor(max_workers=DEFAULT_THREADS) as pool:
-        return list(pool.map(store, sources.items()))
+        written = list(pool.map(store, sources.items()))
+    for name, location, _, _ in written:
+        register_table(sources[name].sparkSession, "raw", name, location, sources[name].schema)
+    return [(name, rows_read, rows_stored) for name, _, rows_read, rows_stored in written]
 
 
 def extract_load(
@@ -110,13 +115,14 @@ def extract_load(
     Returns one row per source: ``table_name, rows_read, rows_stored``. A missing or
     malformed source fails before anything is written, naming the table."""
     sources = read_sources(spark, root, names, options, secrets)
-    return spark.createDataFrame(store_raw(sources), LOAD_COLUMNS)
+    return spark.createDataFrame(store_raw(sources, secrets), LOAD_COLUMNS)
 
 
 StepHook = Callable[[str], None]
+T = TypeVar("T")
 
 
-def _step(name: str, on_step: StepHook | None, build: Callable[[], DataFrame]) -> DataFrame:
+def _step(name: str, on_step: StepHook | None, build: Callable[[], T]) -> T:
     try:
         if on_step is not None:
             on_step(name)
@@ -131,19 +137,24 @@ def _publish_layers(
     layers: Layers, tables, on_step: StepHook | None, listing: list, threads: int = DEFAULT_THREADS
 ) -> None:
     """Publish the tables of one layer. They depend only on lower layers, so up to
-    ``threads`` of them are built at once (Spark runs jobs from several driver threads
-    concurrently). The first failure stops the run, naming its table."""
-    plans = [(layer, namespace, name, attr, getattr(layers, attr)) for layer, namespace, name, attr in tables]
+    ``threads`` of them are written at once (Spark runs jobs from several driver threads
+    concurrently). The catalog switches to the new versions, in order, only after all are
+    complete; a failure names its table and leaves the whole layer as it was."""
 
     def build(item):
-        layer, namespace, name, attr, plan = item
+        _, namespace, name, attr = item
         obs = Observation(f"publish_{name}")
-        published = _step(name, on_step, lambda: publish_table(plan, namespace, name, observation=obs))
-        return layer, name, attr, published, int(obs.get["rows"])
+
+        def write():
+            plan = getattr(layers, attr)
+            return write_version(plan, namespace, name, observation=obs), plan.schema
+
+        return *_step(name, on_step, write), int(obs.get["rows"])
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        results = list(pool.map(build, plans))
-    for layer, name, attr, published, rows in results:
+        written = list(pool.map(build, tables))
+    for (layer, namespace, name, attr), (location, schema, rows) in zip(tables, written, strict=True):
+        published = _step(name, None, lambda: register_table(layers.spark, namespace, name, location, schema))
         listing.append((name, layer, rows))
         # Later layers read the published table, not the plan that produced it.
         setattr(layers, attr, published)

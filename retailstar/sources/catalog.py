@@ -56,25 +56,31 @@ def register_table(
     return spark.table(f"{namespace}.{name}")
 
 
-def publish_table(
+def write_version(
     df: DataFrame,
     namespace: str,
     name: str,
     root: str | None = None,
     observation: Observation | None = None,
-) -> DataFrame:
-    """Write ``df`` as a new version of ``namespace.name`` and switch the table to it.
+) -> str:
+    """Write ``df`` as a new version of ``namespace.name`` and return its folder.
 
-    Returns the published table. When ``observation`` is given, the row count is
-    collected during the write as ``rows`` (no second pass over the data).
+    Readers do not see it until :func:`register_table` switches the table to it. When
+    ``observation`` is given, the row count is collected during the write as ``rows``
+    (no second pass over the data).
     """
-    spark = df.sparkSession
-    base = (root or warehouse_dir(spark)).rstrip("/")
+    base = (root or warehouse_dir(df.sparkSession)).rstrip("/")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     location = f"{base}/{namespace}.db/{name}/v-{stamp}-{new_run_id()}"
     out = df if observation is None else df.observe(observation, F.count(F.lit(1)).alias("rows"))
     out.write.mode("errorifexists").parquet(location)
-    return register_table(spark, namespace, name, location, df.schema)
+    return location
+
+
+def publish_table(df: DataFrame, namespace: str, name: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of ``namespace.name``, switch the table to it and
+    return the published table."""
+    return register_table(df.sparkSession, namespace, name, write_version(df, namespace, name, root), df.schema)
 
 
 def publish_view(spark: SparkSession, namespace: str, name: str, select_sql: str) -> DataFrame:

@@ -33,6 +33,15 @@ def _redact(text: str, secrets: Iterable[str]) -> str:
     return text
 
 
+def failure_text(exc: BaseException, secrets: Iterable[str] = ()) -> str:
+    """First line of the innermost cause of a failed read or write, without ``secrets``."""
+    cause = getattr(exc, "java_exception", None)
+    while cause is not None and cause.getCause() is not None:
+        cause = cause.getCause()
+    lines = str(exc if cause is None else cause.toString()).strip().splitlines()
+    return _redact(lines[0] if lines else type(exc).__name__, secrets)
+
+
 def validate_columns(df: DataFrame, name: str) -> DataFrame:
     missing = [c for c in SOURCE_COLUMNS[name] if c not in df.columns]
     if missing:
@@ -57,8 +66,7 @@ def read_source(
     try:
         df = spark.read.options(**dict(options or {})).parquet(path)
     except Exception as exc:
-        first_line = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        raise SourceError(name, _redact(f"cannot read {path}: {first_line}", secrets)) from None
+        raise SourceError(name, f"cannot read {_redact(path, secrets)}: {failure_text(exc, secrets)}") from None
     if name in SOURCE_COLUMNS:
         validate_columns(df, name)
     return df

@@ -128,3 +128,15 @@ def test_scale_settings_grow_with_input():
     assert int(large["spark.sql.shuffle.partitions"]) == 4 * 100 * 1024 * 1024 // 128
     assert int(large["spark.sql.files.maxPartitionBytes"]) == 256 * MB
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_ids_read_the_same_from_any_type(spark):
+    from retailstar.functions import id_text
+
+    def texts(values, kind):
+        rows = spark.createDataFrame([(v,) for v in values], f"id {kind}")
+        return [r[0] for r in rows.select(id_text("id")).collect()]
+
+    assert texts([7, 12345678, None], "bigint") == ["7", "12345678", None]
+    assert texts([7.0, 12345678.0, float("nan")], "double") == ["7", "12345678", None]
+    assert texts([" 7 ", "12345678", "  "], "string") == ["7", "12345678", None]

@@ -85,8 +85,10 @@ def test_refresh_is_repeatable_and_survives_a_stop(spark, copy_of):
         if table == "gold_dim_datas":
             raise RuntimeError("stopped")
 
+    before = spark.table("gold.gold_dim_clientes").inputFiles()
     with pytest.raises(RefreshError, match="gold_dim_datas"):
         full_refresh(spark, root, on_step=stop)
+    assert spark.table("gold.gold_dim_clientes").inputFiles() == before
     again = sorted(tuple(r) for r in full_refresh(spark, root).collect())
     assert again == clean
     assert spark.table("silver.silver_vendas").count() == dict((r[0], r[2]) for r in clean)["silver_vendas"]
@@ -139,8 +141,11 @@ def test_store_error_names_table(spark):
 
     # A made-up source whose rows fail while being written.
     broken = spark.range(3).select(F.raise_error(F.lit("disk gone")).alias("x"))
-    with pytest.raises(LoadError, match="clientes"):
-        store_raw({"clientes": broken})
+    store_raw({"vendas": spark.range(2)})
+    before = spark.table("raw.vendas").inputFiles()
+    with pytest.raises(LoadError, match="clientes.*disk \\*\\*\\*"):
+        store_raw({"vendas": spark.range(3), "clientes": broken}, secrets=["gone"])
+    assert spark.table("raw.vendas").inputFiles() == before
 
 
 def test_jobs_read_only_the_sources_they_use(spark, copy_of):
