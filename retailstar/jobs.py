@@ -3,7 +3,8 @@
 Every job takes ``(spark, root)``, where ``root`` holds ``vendas``, ``clientes``,
 ``produtos`` and ``preco_competidores`` as Parquet, and returns a DataFrame. Jobs that
 own a published table write it to its catalog namespace (replacing the previous
-version atomically) and return the published table.
+version atomically) and return the published table. Jobs whose result depends on price
+bands, customer segments or the segments' cutoff date also take them as ``params``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retailstar.config import DEFAULT_PARAMS, Params
 from retailstar.layers import Layers
 from retailstar.plans import approx, audits, competitors, marts, reports
 from retailstar.plans.adhoc import REVENUE_BY_STATE_SQL, query_marts
@@ -36,11 +38,11 @@ from retailstar.sources.raw import read_source, read_sources, source_path
 
 
 def publish_bronze_view(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Register the raw source as ``raw.<table>`` (no copy) and expose
+    """Register the source files as ``landing.<table>`` (no copy) and expose
     ``bronze.bronze_<table>`` as a view of its documented columns."""
     read_source(spark, root, table)  # resolves the source; the error names the table
-    register_table(spark, "raw", table, source_path(root, table))
-    return publish_view(spark, "bronze", BRONZE_VIEWS[table], bronze_select_sql(table, f"raw.`{table}`"))
+    register_table(spark, "landing", table, source_path(root, table))
+    return publish_view(spark, "bronze", BRONZE_VIEWS[table], bronze_select_sql(table, f"landing.`{table}`"))
 
 
 def bronze_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -66,9 +68,9 @@ def bronze_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def silver_sales(spark: SparkSession, root: str) -> DataFrame:
+def silver_sales(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Cleaned, validated, deduplicated sales, published as ``silver.silver_vendas``."""
-    return publish_table(Layers(spark, root).silver_vendas, "silver", "silver_vendas")
+    return publish_table(Layers(spark, root, params).silver_vendas, "silver", "silver_vendas")
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -76,9 +78,9 @@ def silver_customers(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(Layers(spark, root).silver_clientes, "silver", "silver_clientes")
 
 
-def silver_products(spark: SparkSession, root: str) -> DataFrame:
+def silver_products(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Current catalog plus placeholders, published as ``silver.silver_produtos``."""
-    return publish_table(Layers(spark, root).silver_produtos, "silver", "silver_produtos")
+    return publish_table(Layers(spark, root, params).silver_produtos, "silver", "silver_produtos")
 
 
 def silver_competitor_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -95,9 +97,9 @@ def dim_customers(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(Layers(spark, root).dim_clientes, "gold", "gold_dim_clientes")
 
 
-def dim_products(spark: SparkSession, root: str) -> DataFrame:
+def dim_products(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Product dimension (catalogued and inferred), published as ``gold.gold_dim_produtos``."""
-    return publish_table(Layers(spark, root).dim_produtos, "gold", "gold_dim_produtos")
+    return publish_table(Layers(spark, root, params).dim_produtos, "gold", "gold_dim_produtos")
 
 
 def dim_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -129,16 +131,18 @@ def sales_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(Layers(spark, root).vendas_temporais, "gold_sales", "gold_sales_vendas_temporais")
 
 
-def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+def customer_segments(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Customer mart, published as ``gold_cs.gold_customer_success_clientes_segmentacao``."""
     return publish_table(
-        Layers(spark, root).clientes_segmentacao, "gold_cs", "gold_customer_success_clientes_segmentacao"
+        Layers(spark, root, params).clientes_segmentacao, "gold_cs", "gold_customer_success_clientes_segmentacao"
     )
 
 
-def customer_segments_as_of(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+def customer_segments_as_of(
+    spark: SparkSession, root: str, cutoff: dt.date = dt.date(2024, 12, 31), params: Params = DEFAULT_PARAMS
+) -> DataFrame:
     """Customer mart from sales on or before ``cutoff``; names stay current."""
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, params)
     return marts.customer_segments(layers.fct_vendas, layers.dim_clientes, layers.params, cutoff=cutoff)
 
 
@@ -179,8 +183,8 @@ def revenue_by_channel_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_by_channel_day(Layers(spark, root).fct_vendas)
 
 
-def sales_band_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sales_band_by_month(Layers(spark, root).silver_vendas)
+def sales_band_by_month(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    return reports.sales_band_by_month(Layers(spark, root, params).silver_vendas)
 
 
 def monthly_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -191,25 +195,25 @@ def monthly_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- customer reports
 
 
-def _segments(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+def _segments(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    layers = Layers(spark, root, params)
     return marts.customer_segments(layers.fct_vendas, layers.dim_clientes, layers.params, ranked=False)
 
 
-def segment_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.segment_summary(_segments(spark, root))
+def segment_summary(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    return reports.segment_summary(_segments(spark, root, params))
 
 
-def top_customers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return reports.top_customers(_segments(spark, root), n)
+def top_customers(spark: SparkSession, root: str, n: int = 10, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    return reports.top_customers(_segments(spark, root, params), n)
 
 
-def customers_by_state(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customers_by_state(_segments(spark, root))
+def customers_by_state(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    return reports.customers_by_state(_segments(spark, root, params))
 
 
-def customer_state_segment_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_state_segment_matrix(_segments(spark, root))
+def customer_state_segment_matrix(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    return reports.customer_state_segment_matrix(_segments(spark, root, params))
 
 
 def customer_registrations_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -236,12 +240,12 @@ def top_products_by_revenue(spark: SparkSession, root: str, n: int = 20) -> Data
     return reports.top_products_by_revenue(Layers(spark, root).precos_competitividade, n)
 
 
-def category_price_band_mix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.category_price_band_mix(Layers(spark, root).dim_produtos)
+def category_price_band_mix(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    return reports.category_price_band_mix(Layers(spark, root, params).dim_produtos)
 
 
-def executive_summary(spark: SparkSession, root: str) -> DataFrame:
-    layers = Layers(spark, root)
+def executive_summary(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    layers = Layers(spark, root, params)
     segments = marts.customer_segments(layers.fct_vendas, layers.dim_clientes, layers.params, ranked=False)
     return reports.executive_summary(layers.vendas_temporais, segments, layers.precos_competitividade)
 
@@ -346,15 +350,15 @@ def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- data checks
 
 
-def silver_data_tests(spark: SparkSession, root: str) -> DataFrame:
+def silver_data_tests(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Publish the silver tables, then report the failures of their 33 checks."""
-    return run_silver_data_tests(spark, root)
+    return run_silver_data_tests(spark, root, params)
 
 
-def gold_data_tests(spark: SparkSession, root: str) -> DataFrame:
+def gold_data_tests(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Publish silver, the star schema and the marts, then report the failures of the
     31 gold checks."""
-    return run_gold_data_tests(spark, root)
+    return run_gold_data_tests(spark, root, params)
 
 
 # ---------------------------------------------------------------- loads and refreshes
@@ -371,9 +375,9 @@ def extract_from_object_store(spark: SparkSession, bucket: str, store: ObjectSto
     return _extract_from_object_store(spark, bucket, store)
 
 
-def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+def full_refresh(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """Load the raw tables and rebuild every published table in dependency order."""
-    return _full_refresh(spark, root)
+    return _full_refresh(spark, root, params)
 
 
 def export_marts_to_database(
@@ -384,10 +388,11 @@ def export_marts_to_database(
     password: str | None = None,
     ssl_mode: str | None = None,
     driver: str | None = None,
+    params: Params = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Rebuild the published tables, then replace the star schema and marts in the
     database at ``url``; returns rows written per table."""
-    _full_refresh(spark, root)
+    _full_refresh(spark, root, params)
     tables = published(spark, GOLD_TABLES + MART_TABLES)
     return export_tables(spark, tables, url, user, password, ssl_mode, driver)
 
@@ -397,10 +402,11 @@ def ad_hoc_mart_query(
     root: str,
     sql: str = REVENUE_BY_STATE_SQL,
     args: dict | None = None,
+    params: Params = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Answer one parameterised query over the star schema and marts built from
     ``root``, exposed under their published names."""
-    layers = Layers(spark, root)
+    layers = Layers(spark, root, params)
     tables = {name: getattr(layers, attr) for _, _, name, attr in GOLD_TABLES + MART_TABLES}
     return query_marts(spark, sql, args if args is not None else {"min_revenue": 5000}, tables)
 

@@ -23,7 +23,7 @@ from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, Params
 from retailstar.layers import Layers
 from retailstar.plans.contracts import gold_data_tests, silver_data_tests
 from retailstar.sources.catalog import publish_view, register_table, write_version
-from retailstar.sources.raw import failure_text, read_sources
+from retailstar.sources.raw import check_files, failure_text, read_sources
 
 LOAD_COLUMNS = "table_name string, rows_read bigint, rows_stored bigint"
 # Tables of one layer built at the same time.
@@ -113,8 +113,12 @@ def extract_load(
     """Read the raw sources, validate all of them, then replace the stored raw tables.
 
     Returns one row per source: ``table_name, rows_read, rows_stored``. A missing or
-    malformed source fails before anything is written, naming the table."""
+    malformed source, also one with a single file that is unreadable or lacks a documented
+    column, fails before anything is written, naming the table."""
+    secrets = tuple(secrets)
     sources = read_sources(spark, root, names, options, secrets)
+    with ThreadPoolExecutor(max_workers=DEFAULT_THREADS) as pool:
+        list(pool.map(lambda name: check_files(sources[name], name, options, secrets), sources.keys() & SOURCE_COLUMNS.keys()))
     return spark.createDataFrame(store_raw(sources, secrets), LOAD_COLUMNS)
 
 

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import SparkSession
 
 MB = 1024 * 1024
+#: Beyond this number partitions grow instead, since the driver keeps track of every shuffle block.
+MOST_PARTITIONS = 50_000
 
 
 def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * MB) -> dict[str, str]:
@@ -20,7 +22,7 @@ def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: i
     cores. Parquet expands several times when decoded, so the shuffle is sized on four
     times the compressed input, with at least two partitions per core."""
     shuffle_bytes = 4 * max(input_bytes, 1)
-    partitions = max(2 * total_cores, math.ceil(shuffle_bytes / target_partition_bytes))
+    partitions = max(2 * total_cores, min(MOST_PARTITIONS, math.ceil(shuffle_bytes / target_partition_bytes)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, SOURCE_SCHEMAS, Params
+from retailstar.config import DEFAULT_PARAMS, SOURCE_SCHEMAS, Params
 from retailstar.operators import latest_per_key
 from retailstar.plans import audits, marts, silver, star, upserts
 from retailstar.sources.catalog import publish_table
-from retailstar.sources.raw import SourceError
+from retailstar.sources.raw import check_files
 from retailstar.streaming.batch_log import append_batch, ensure_log, read_appended
 
 
@@ -56,17 +56,18 @@ def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int],
     return query
 
 
-def check_files(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Fail, naming the file, when a file of the batch lacks a documented column.
+def check_arrivals(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
+    """Check the files that arrived since the last call, each once, before a stream with state
+    reads them: behind an aggregation the file of a row is no longer known.
 
-    The batch's file names come from a distinct over ``input_file_name()`` (no data
-    column is read); then only those files' footers are read."""
-    paths = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
-    for path in paths:
-        columns = spark.read.parquet(path).columns
-        missing = [c for c in SOURCE_COLUMNS[table] if c not in columns]
-        if missing:
-            raise SourceError(table, f"file {path} lacks documented column(s) {', '.join(missing)}")
+    A file that lacks a documented column fails this call and, as it stays unchecked, every later
+    one until it is replaced."""
+    _run(
+        read_stream(spark, landing, table),
+        f"{checkpoint.rstrip('/')}/arrivals",
+        lambda batch, _: check_files(batch, table),
+        f"check_{table}",
+    )
 
 
 # ---------------------------------------------------------------- raw ingestion
@@ -80,7 +81,7 @@ def ingest_sales(
     holding a file without a documented column fails before anything is written."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        check_files(spark, batch, "vendas")
+        check_files(batch, "vendas")
         append_batch(batch, table_path, checkpoint, batch_id)
 
     ensure_log(spark, table_path)
@@ -104,7 +105,7 @@ def quarantine_sales(
     file without a documented column fails before anything is written."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        check_files(spark, batch, "vendas")
+        check_files(batch, "vendas")
         append_batch(audits.rejected_sales(batch), table_path, checkpoint, batch_id)
 
     ensure_log(spark, table_path)
@@ -148,6 +149,7 @@ def keep_silver_sales(
     mode each micro-batch emits only the sales it touched; they are enriched and
     appended exactly once to the change log at ``table_path``. Writes therefore grow
     with the batch, not the table. Read the table with :func:`silver_sales_table`."""
+    check_arrivals(spark, landing, "vendas", checkpoint)
     valid = silver.valid_sales(read_stream(spark, landing, "vendas", max_files_per_trigger), with_key=True)
     latest = latest_per_key(valid, ["_key"], silver.SALE_VERSION_ORDER)
 
@@ -178,6 +180,7 @@ def keep_competitor_prices(
     touched keys are appended exactly once to the change log at ``table_path``. A late
     observation with an earlier time never replaces a later one. Read the table with
     :func:`competitor_prices_table`."""
+    check_arrivals(spark, landing, "preco_competidores", checkpoint)
     valid = silver.valid_prices(read_stream(spark, landing, "preco_competidores", max_files_per_trigger), True)
     latest = silver.latest_prices(valid)
 
@@ -221,6 +224,7 @@ def keep_sales_by_hour(
     are then recomputed from the log, reading only the touched dates, and replaced in
     the mart. An edit moves a sale's contribution; a late row is never dropped; a
     replayed batch recomputes the same hours to the same values."""
+    check_arrivals(spark, landing, "vendas", checkpoint)
     valid = silver.valid_sales(read_stream(spark, landing, "vendas", max_files_per_trigger), with_key=True)
     latest = latest_per_key(valid, ["_key"], silver.SALE_VERSION_ORDER)
     keys = ["data_venda", "hora_venda"]

@@ -120,12 +120,14 @@ def test_title_case_forms_agree(spark, data_dir):
 
 
 def test_scale_settings_grow_with_input():
-    from retailstar.session import MB, scale_settings
+    from retailstar.session import MB, MOST_PARTITIONS, scale_settings
 
     small = scale_settings(10 * MB, 8)
     large = scale_settings(100 * 1024 * 1024 * MB, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(large["spark.sql.shuffle.partitions"]) == 4 * 100 * 1024 * 1024 // 128
+    middle = scale_settings(100 * 1024 * MB, 800)
+    assert int(middle["spark.sql.shuffle.partitions"]) == 4 * 100 * 1024 // 128
+    assert int(large["spark.sql.shuffle.partitions"]) == MOST_PARTITIONS
     assert int(large["spark.sql.files.maxPartitionBytes"]) == 256 * MB
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
 

@@ -158,3 +158,57 @@ def test_jobs_read_only_the_sources_they_use(spark, copy_of):
 
 def test_query_may_end_in_a_comment(spark):
     assert query_marts(spark, "SELECT :n AS n -- a comment", {"n": 5}).first().n == 5
+
+
+@pytest.mark.parametrize("fault", ["no column pais", "not Parquet"])
+def test_load_refuses_one_bad_file_among_good_ones(spark, copy_of, fault):
+    root = copy_of(skip=("clientes",))
+    extract_load(spark, copy_of())
+    before = {t: spark.table(f"raw.{t}").inputFiles() for t in ("vendas", "clientes")}
+    customers = spark.read.parquet(os.path.join(copy_of(), "clientes.parquet"))
+    folder = os.path.join(root, "clientes.parquet")
+    customers.coalesce(1).write.parquet(folder)
+    # A file deliberately made wrong for the test; it sorts last, so the schema comes from the good one.
+    if fault == "not Parquet":
+        with open(os.path.join(folder, "zz.parquet"), "wb") as file:
+            file.write(b"no table" * 100)
+    else:
+        customers.limit(3).drop("pais").toPandas().to_parquet(os.path.join(folder, "zz.parquet"), coerce_timestamps="us")
+    with pytest.raises(SourceError, match="clientes.*pais" if fault != "not Parquet" else "clientes"):
+        extract_load(spark, root)
+    assert {t: spark.table(f"raw.{t}").inputFiles() for t in before} == before
+
+
+def test_sources_written_by_pandas_give_the_same_sales(spark, copy_of):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from retailstar.layers import Layers
+
+    root, other = copy_of(), copy_of(skip=("vendas",))
+    sales = pq.read_table(os.path.join(root, "vendas.parquet"))
+    for name, kind in (("data_venda", pa.timestamp("ns")), ("id_produto", pa.float64()), ("id_cliente", pa.string())):
+        sales = sales.set_column(sales.column_names.index(name), name, sales[name].cast(kind))
+    pq.write_table(sales, os.path.join(other, "vendas.parquet"))
+    expected, found = Layers(spark, root).silver_vendas, Layers(spark, other).silver_vendas
+    columns = [c for c in expected.columns if c != "silver_processado_em"]
+    assert expected.schema == found.schema
+    assert rows_of(found, columns) == rows_of(expected, columns)
+
+
+def test_thresholds_are_set_per_run(spark, copy_of):
+    from retailstar.config import Params
+
+    root = copy_of()
+    jobs.full_refresh(spark, root, Params(vip_threshold=1, top_tier_threshold=0))
+    segments = spark.table("gold_cs.gold_customer_success_clientes_segmentacao")
+    assert {r[0] for r in segments.where("receita_total >= 1").select("segmento_cliente").distinct().collect()} == {"VIP"}
+    assert {r.segmento_cliente for r in jobs.segment_summary(spark, root).collect()} != {"VIP"}
+
+
+def test_reading_source_views_leaves_stored_tables_alone(spark, copy_of):
+    root = copy_of()
+    extract_load(spark, root)
+    before = spark.table("raw.vendas").inputFiles()
+    assert jobs.bronze_sales(spark, root).count() > 0
+    assert spark.table("raw.vendas").inputFiles() == before

@@ -68,6 +68,19 @@ def test_ingest_refuses_file_without_documented_column(spark, waves):
     assert issubclass(SourceError, RuntimeError)
 
 
+@pytest.mark.parametrize("job", [streams.keep_silver_sales, streams.keep_sales_by_hour])
+def test_streams_with_state_refuse_file_without_documented_column(spark, waves, job):
+    root, base, land, vendas = waves
+    landing, table = os.path.join(base, "landing"), os.path.join(base, "log")
+    land(0)
+    # A file deliberately missing the sale id, made for the test.
+    vendas.drop("id_venda").limit(5).coalesce(1).write.mode("append").parquet(landing)
+    for _ in range(2):
+        with pytest.raises(Exception, match="id_venda"):
+            job(spark, landing, os.path.join(base, "c"), table)
+    assert not os.path.exists(table)
+
+
 def test_streams_equal_batch_jobs(spark, waves):
     root, base, land, vendas = waves
     landing = os.path.join(base, "landing")
