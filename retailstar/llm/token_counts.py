@@ -41,9 +41,18 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
+@cache
+def _tokenizer(definition: str) -> Tokenizer:
+    """One tokenizer for each worker process: building one takes far more memory than keeping it."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 @cache
 def _splitter(definition: str) -> Splitter:
-    added = tuple(t.content for t in Tokenizer.from_str(definition).get_added_tokens_decoder().values())
+    added = tuple(t.content for t in _tokenizer(definition).get_added_tokens_decoder().values())
     return Splitter(pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True), whole=added)
 
 
@@ -71,9 +80,7 @@ def piece_tokens(pieces: DataFrame, definition: str) -> DataFrame:
     """Add ``tokens``, the number of tokens of each pre-token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(definition)
         for batch in slices(batches):
             found = tokenizer.encode_batch_fast(batch.column("piece").to_pylist(), add_special_tokens=False)
             yield batch.append_column("tokens", pa.array([len(x.ids) for x in found], pa.int64()))
