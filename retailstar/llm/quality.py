@@ -1,8 +1,8 @@
 """Quality rules: word statistics, and bands for how well a text compresses.
 
 Text that compresses far better than prose repeats itself; text that hardly compresses is noise.
-Both the whole text and every chunk of fixed size are compressed with Zstandard, so a long text
-cannot hide a bad part behind good ones. Short texts compress less than long ones of the same kind,
+Both the whole text and every chunk of fixed size are compressed with Zstandard, and one bad chunk is
+enough to reject a text, so a long text cannot hide a bad part behind good ones. Short texts compress less than long ones of the same kind,
 so each length class has limits of its own.
 """
 
@@ -38,7 +38,7 @@ class Bands:
         (float("inf"), 0.12, 0.65),
     )
     chunk_bytes: int = 4096
-    bad_chunks: float = 0.5
+    bad_chunks: float = 0.0
     level: int = 3
 
     def inside(self, size: int, compressed: int) -> bool:
@@ -77,7 +77,9 @@ def measure(text: str | None, bands: Bands, compressor: zstandard.ZstdCompressor
     # Bytes 10xxxxxx continue a character.
     continued = int(((np.frombuffer(letters, np.uint8) & 0xC0) == 0x80).sum())
     whole = len(compressor.compress(raw))
-    chunks = [raw[i : i + bands.chunk_bytes] for i in range(0, len(raw), bands.chunk_bytes)]
+    # The last chunk reaches back into the one before it, so that all are of one size.
+    last = max(0, len(raw) - bands.chunk_bytes)
+    chunks = [raw[min(i, last) : min(i, last) + bands.chunk_bytes] for i in range(0, len(raw), bands.chunk_bytes)]
     bad = sum(not bands.inside(len(c), len(compressor.compress(c))) for c in chunks) if len(chunks) > 1 else 0
     return (
         len(words),

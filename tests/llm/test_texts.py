@@ -73,6 +73,17 @@ def test_bands_reject_repetition_and_noise():
     assert kept == [True, False, False, False]
 
 
+def test_long_texts_cannot_hide_a_bad_part():
+    draw = random.Random(3)
+    prose = " ".join("".join(draw.choices("etaoinshrdlu", k=6)) for _ in range(15_000))
+    # Made up: random letters and digits, and one phrase again and again.
+    noise = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=90_000))
+    spam = "buy cheap watches now " * 4000
+    work = zstandard.ZstdCompressor(level=3)
+    texts = [prose, prose[:8200], prose + noise, prose + spam, prose[:50_000] + noise[:9000] + prose[50_000:], prose + noise[:4000]]
+    assert [measure(t, Bands(), work)[-1] for t in texts] == [True, True, False, False, False, False]
+
+
 def test_quality_of_odd_rows(odd_docs, no_docs):
     rows = quality_rules(odd_docs).collect()
     assert len(rows) == len(ODD_TEXTS)
