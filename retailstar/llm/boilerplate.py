@@ -1,7 +1,7 @@
 """Removal of lines that a site repeats on many of its pages.
 
 The share of a host's pages that contain a line tells menus, banners and notices from content. Lines
-above a given share are dropped from every page of the host.
+above a given share are dropped from every page of the host, however many pages it has.
 """
 
 from __future__ import annotations
@@ -26,12 +26,11 @@ def drop_boilerplate(
     host_column: str = "host",
     text_column: str = "text",
     most_share: float = 0.3,
-    least_pages: int = 5,
 ) -> DataFrame:
-    """Pages without the lines that more than ``most_share`` of their host's pages contain.
+    """Pages without the lines that two or more, and more than ``most_share``, of their host's pages contain.
 
-    Lines are compared trimmed; blank ones count for nothing and are left out. Hosts with fewer than
-    ``least_pages`` pages, and pages without a host, lose nothing, since a share says little there.
+    Lines are compared trimmed; blank ones count for nothing and are left out. A line on a single page
+    repeats nothing and stays, and pages without a host lose nothing.
     Returns one row per input row: ``id``, ``host``, ``n_lines``, ``n_dropped`` and ``kept_text``; a null
     text has no lines. Other columns are ignored, whatever their names.
 
@@ -42,12 +41,13 @@ def drop_boilerplate(
     lines = F.filter(F.transform(F.split(F.coalesce(F.col(text_column).cast("string"), F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\r\f\v"))), lambda x: x != "")
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(host_column).cast("string").alias("host"), lines.alias("lines"))
     hosted = rows.where("host is not null")
-    totals = hosted.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
+    totals = hosted.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     hashed = F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))
     common = (
         hosted.select("host", F.explode(hashed).alias("line"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("with_line"))
+        .where("with_line > 1")
         .join(totals, "host")
         .where(F.col("with_line") > most_share * F.col("pages"))
         .groupBy("host")

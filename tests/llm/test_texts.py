@@ -254,6 +254,15 @@ def test_lines_above_the_share_are_dropped(spark):
     assert drop_boilerplate(pages.where("false")).count() == 0
 
 
+def test_small_hosts_follow_the_same_rule(spark):
+    rows = [(10 * n + i, f"{n}.example", f"menu\nown {i}") for n in range(1, 6) for i in range(n)]
+    rows += [(100 + i, "seven.example", f"own {i}\n" + ("twice" if i < 2 else f"once {i}")) for i in range(7)]
+    found = {r.id: r.kept_text for r in drop_boilerplate(spark.createDataFrame(rows, "page_id long, host string, text string")).collect()}
+    assert found[10] == "menu\nown 0"
+    assert all(found[10 * n + i] == f"own {i}" for n in range(2, 6) for i in range(n))
+    assert found[100] == "own 0\ntwice"
+
+
 def test_visible_lines(spark):
     html = "<html><script>var a='<p>'</script><!-- x --><p>One <b>bold</b></p><ul><li>two<li>three</ul>"
     row = spark.createDataFrame([(html,)], "html string").select(visible_lines(F.col("html")).alias("text")).first()
