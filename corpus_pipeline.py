@@ -19,11 +19,11 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Reject documents without a recognisable language: no text, no letters, or no language that
-    holds at least half of the words."""
+    """Reject documents without a recognisable language: no text, no letters, or words whose likeliest
+    languages have a mean probability below one half. Documents in several languages stay."""
     model = language.train(docs.where(~jobs.held_out()))
     found = language.predict(docs, model)
-    return _only(docs, found.where((F.col("language") != language.UNDETERMINED) & (F.col("score") >= 0.5)))
+    return _only(docs, found.where((F.col("language") != language.UNDETERMINED) & (F.col("certainty") >= 0.5)))
 
 
 def drop_identical(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -227,32 +227,35 @@ class Labeller:
         found, _ = marginals(scores.reshape(-1, _CHAIN_WORDS, k), lengths, self._model.transitions.astype(np.float32))
         return found.reshape(-1, k)[at], self._letters[places]
 
-    def texts(self, texts: list[list[bytes]]) -> list[tuple[str, float]]:
-        """Language and share of words for each text."""
+    def texts(self, texts: list[list[bytes]]) -> list[tuple[str, float, float]]:
+        """Language, its share of words, and certainty of the words' labels for each text."""
         found, letters = self.words(texts)
         owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[letters]
         found = found[letters]
         totals = np.stack([np.bincount(owner, found[:, j], len(texts)) for j in range(found.shape[1])], axis=1)
         counts = totals.sum(axis=1)
         best = totals.argmax(axis=1)
+        sure = np.bincount(owner, found.max(axis=1), len(texts))
         return [
-            (self._model.languages[b], min(1.0, float(row[b] / n))) if n > 0 else (UNDETERMINED, 0.0)
-            for row, b, n in zip(totals, best, counts, strict=True)
+            (self._model.languages[b], min(1.0, float(row[b] / n)), min(1.0, float(c / n))) if n > 0 else (UNDETERMINED, 0.0, 0.0)
+            for row, b, n, c in zip(totals, best, counts, sure, strict=True)
         ]
 
 
 def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Language of every whole text, from its text alone.
 
-    Returns one row per input row: ``id``, ``language`` and ``score``, the share of the text's words in
-    that language (0 to 1). A null or blank text, one without a letter, and any text under a model that
-    learned no language are ``und`` with score 0. Other columns are ignored, whatever their names.
+    Returns one row per input row: ``id``, ``language``, ``score``, the share of the text's words in
+    that language (0 to 1), and ``certainty``, the mean over its words of the probability of each word's
+    likeliest language, which is high also for a text that switches between languages. A null or blank
+    text, one without a letter, and any text under a model that learned no language are ``und`` with
+    score and certainty 0. Other columns are ignored, whatever their names.
     """
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(model)
         for batch in slices(batches):
-            found: list[tuple[str, float]] = []
+            found: list[tuple[str, float, float]] = []
             step: list[list[bytes]] = []
             count = 0
             for text in batch.column(1).to_pylist():
@@ -264,11 +267,16 @@ def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", te
             if step:
                 found += labeller.texts(step)
             yield pa.record_batch(
-                [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
-                ["id", "language", "score"],
+                [
+                    batch.column(0),
+                    pa.array([x for x, _, _ in found], pa.string()),
+                    pa.array([s for _, s, _ in found], pa.float64()),
+                    pa.array([c for _, _, c in found], pa.float64()),
+                ],
+                ["id", "language", "score", "certainty"],
             )
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     if not model.languages:
-        return texts.select("id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    return map_batches(texts, labelled, "id long, language string, score double")
+        return texts.select("id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(0.0).alias("certainty"))
+    return map_batches(texts, labelled, "id long, language string, score double, certainty double")

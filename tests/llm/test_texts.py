@@ -13,6 +13,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from corpus_pipeline import keep_identified_languages
 from retailstar.llm import bpe, language, token_counts
 from retailstar.llm.boilerplate import drop_boilerplate, visible_lines
 from retailstar.llm.chat import escape, format_conversations, read_back, unescape
@@ -113,6 +114,25 @@ def test_switching_texts_are_labelled_word_by_word():
     assert [model.languages[i] for i in found.argmax(axis=1)] == ["en"] * 30 + ["es"] * 30
 
 
+def test_texts_in_several_languages_are_kept(spark):
+    words = {
+        "en": "the house with and this that would from there",
+        "es": "la casa con y esta que desde donde entonces",
+        "de": "das haus mit und dieses der würde aus dort",
+    }
+    draw = random.Random(2)
+
+    def say(name, k):
+        return " ".join(draw.choices(words[name].split(), k=k))
+
+    rows = [(100 + i, say(name, 60), name) for i, name in enumerate([*words] * 60)]
+    # Made up: equal parts of three languages, letters that no language has, and no letters.
+    rows += [(1, " ".join(say(name, 30) for name in words), None), (2, "漢字 かな " * 30, None), (3, "12 34 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in keep_identified_languages(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows} - {2, 3}
+
+
 def test_forward_backward_matches_enumeration():
     draw = np.random.default_rng(4)
     scores, transitions = draw.normal(size=(1, 4, 3)), draw.normal(size=(3, 3))
