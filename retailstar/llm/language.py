@@ -29,6 +29,8 @@ UNDETERMINED = "und"
 _REMEMBERED_WORDS = 300_000
 #: Words of a text that form one chain, and words that are labelled at a time.
 _CHAIN_WORDS = 64
+#: Characters from which on a run without spaces is cut into several words.
+_WORD_CHARS = 40
 _STEP_WORDS = 150_000
 
 
@@ -57,6 +59,22 @@ class LanguageModel:
     transitions: np.ndarray  # language, next language
 
 
+def labelled_words(text: str | None) -> list[bytes]:
+    """The words of a text. Longer runs, as in scripts without spaces, are cut into consecutive pieces of
+    at most ``_WORD_CHARS`` characters that count as words, so that all of the text is labelled."""
+    words = split_words(text)
+    if max(map(len, words), default=0) <= _WORD_CHARS:
+        return words
+    found = []
+    for word in words:
+        if len(word) <= _WORD_CHARS:
+            found.append(word)
+        else:
+            run = word.decode()
+            found += [run[i : i + _WORD_CHARS].encode() for i in range(0, len(run), _WORD_CHARS)]
+    return found
+
+
 def word_features(word: str) -> list[str]:
     """Features of a word: affixes of one to three letters, trigrams, and the word itself. Case and
     characters at the ends that are no letters do not matter; a word without a letter has none."""
@@ -68,7 +86,7 @@ def word_features(word: str) -> list[str]:
     word = word[start:end].lower()
     if not word:
         return []
-    padded = f"^{word[:40]}$"
+    padded = f"^{word}$"
     affixes = [f"{padded[: n + 1]}_" for n in (1, 2, 3)] + [f"_{padded[-n - 1 :]}" for n in (1, 2, 3)]
     return [*affixes, *(padded[i : i + 3] for i in range(len(padded) - 2)), f"={word}"]
 
@@ -115,7 +133,7 @@ def fit(texts: list[tuple[str, str]], training: Training = Training()) -> Langua
     """Fit a model to (text, language) pairs."""
     random = np.random.default_rng(training.seed)
     languages = sorted({language for _, language in texts})
-    words = [[w.decode() for w in split_words(text)] for text, _ in texts]
+    words = [[w.decode() for w in labelled_words(text)] for text, _ in texts]
     known = {w: word_features(w) for w in sorted({w for text in words for w in text})}
     counts = Counter(f for text in words for w in text for f in known[w])
     features = {f: i for i, (f, n) in enumerate(counts.most_common(training.features)) if n >= training.least_count}
@@ -259,7 +277,7 @@ def predict(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", te
             step: list[list[bytes]] = []
             count = 0
             for text in batch.column(1).to_pylist():
-                step.append(split_words(text))
+                step.append(labelled_words(text))
                 count += len(step[-1])
                 if count >= _STEP_WORDS:
                     found += labeller.texts(step)

@@ -114,6 +114,15 @@ def test_switching_texts_are_labelled_word_by_word():
     assert [model.languages[i] for i in found.argmax(axis=1)] == ["en"] * 30 + ["es"] * 30
 
 
+def test_all_of_a_text_without_spaces_counts(spark):
+    english, spanish = "the house with and this that would from there", "la casa con y esta que desde donde entonces"
+    draw = random.Random(2)
+    texts = [("".join(draw.choices(t.split(), k=200)), name) for t, name in ((english, "en"), (spanish, "es")) for _ in range(60)]
+    mixed = "".join(draw.choices(english.split(), k=15)) + "".join(draw.choices(spanish.split(), k=150))
+    found = language.predict(spark.createDataFrame([(1, mixed)], "doc_id long, text string"), language.fit(texts)).first()
+    assert found.language == "es" and 0.8 < found.score < 0.97
+
+
 def test_texts_in_several_languages_are_kept(spark):
     words = {
         "en": "the house with and this that would from there",
