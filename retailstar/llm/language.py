@@ -36,10 +36,9 @@ _STEP_WORDS = 150_000
 
 @dataclass(frozen=True)
 class Training:
-    """Parameters. ``texts``: sampled texts for each of the ``languages`` most frequent labels, each of at
-    most ``text_chars`` characters."""
+    """Parameters. ``texts``: sampled texts for each label, of which at most ``text_chars`` characters are
+    used."""
 
-    languages: int = 200
     texts: int = 300
     text_chars: int = 20_000
     features: int = 60_000
@@ -181,20 +180,20 @@ def fit(texts: list[tuple[str, str]], training: Training = Training()) -> Langua
 
 def train(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", id_column: str = "doc_id", training: Training = Training()) -> LanguageModel:
     """Fit a model to a sample of ``labelled``, drawn by hash of id: about ``training.texts`` texts per
-    language, or all if there are fewer. Rows without text, language or a short enough text are left out."""
+    language, or all if there are fewer, and of a long text a random piece. Every language is learned,
+    however rare. Rows without text or language are left out."""
     usable = labelled.select(
         F.col(text_column).cast("string").alias("text"), F.col(language_column).cast("string").alias("language"), F.xxhash64(F.col(id_column)).alias("draw")
-    ).where(f"text is not null and language is not null and length(text) between 1 and {training.text_chars}")
-    counts = usable.groupBy("language").count().orderBy(F.desc("count"), "language").limit(training.languages).collect()
-    if not counts:
-        return fit([], training)
+    ).where("text <> '' and language is not null")
+    counts = usable.groupBy("language").agg(F.count(F.lit(1)).alias("available"))
     # A thin random cut of each language first, so that ranking the draws moves few rows.
-    limits = {c["language"]: int(min(1.0, (2 * training.texts + 50) / c["count"]) * (1 << 30)) for c in counts}
-    limit = F.element_at(F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)), F.col("language"))
-    cut = usable.where(F.pmod("draw", F.lit(1 << 30)) < limit)
+    limit = F.lit((2 * training.texts + 50) * float(1 << 30)) / F.col("available")
+    cut = usable.join(F.broadcast(counts), "language").where(F.pmod("draw", F.lit(1 << 30)) < limit)
+    start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - training.text_chars, F.lit(0)) + 1) + 1
+    cut = cut.withColumn("text", F.col("text").substr(start.cast("int"), F.lit(training.text_chars)))
     in_draw = Window.partitionBy("language").orderBy("draw", "text")
     sample = cut.withColumn("place", F.row_number().over(in_draw)).where(F.col("place") <= training.texts)
-    rows = sample.select("text", "language").collect()  # at most texts * languages rows of text_chars characters
+    rows = sample.select("text", "language").collect()  # at most texts rows of text_chars characters for each language
     return fit(sorted((row.text, row.language) for row in rows), training)
 
 

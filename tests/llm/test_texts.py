@@ -123,6 +123,16 @@ def test_all_of_a_text_without_spaces_counts(spark):
     assert found.language == "es" and 0.8 < found.score < 0.97
 
 
+def test_rare_languages_and_long_texts_are_learned(spark):
+    draw = random.Random(6)
+    rows = [(i, PROSE, f"l{i // 2:03}") for i in range(420)] + [(900, "la casa con y esta", "rare")]
+    rows += [(1000 + i, " ".join(draw.choices("das haus mit und dieses aus dort".split(), k=8000)), "long") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(language.train(docs).languages) == {r[2] for r in rows}
+    few = language.train(docs.where("lang in ('l000', 'l001', 'long')"))
+    assert language.predict(docs.where("doc_id = 1000"), few).first().language == "long"
+
+
 def test_texts_in_several_languages_are_kept(spark):
     words = {
         "en": "the house with and this that would from there",
