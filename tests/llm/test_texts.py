@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from corpus_pipeline import keep_identified_languages
+from corpus_pipeline import STAGES, keep_identified_languages
 from retailstar.llm import bpe, language, token_counts
 from retailstar.llm.boilerplate import drop_boilerplate, visible_lines
 from retailstar.llm.chat import escape, format_conversations, read_back, unescape
@@ -152,6 +152,20 @@ def test_texts_in_several_languages_are_kept(spark):
     assert kept == {r[0] for r in rows} - {2, 3}
 
 
+def test_documents_without_an_id_pass_the_stages(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(PROSE.split(), k=40)) for _ in range(12)]
+    rows = [(i, text, "en", "web") for i, text in enumerate(texts[:10])]
+    rows += [(None, texts[i], "en", "web") for i in (0, 10, 11, 11)] + [(None, "12 34 !", "en", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    counts = []
+    for _, stage in STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, "").collect(), docs.schema)
+        counts.append(docs.where("doc_id is null").count())
+    assert counts == [4, 2, 2, 2]
+    assert sorted(r.text for r in docs.collect()) == sorted(texts)
+
+
 def test_forward_backward_matches_enumeration():
     draw = np.random.default_rng(4)
     scores, transitions = draw.normal(size=(1, 4, 3)), draw.normal(size=(3, 3))
