@@ -9,11 +9,26 @@ the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import boilerplate, bpe, chat, exact_dedup, language, mixing, ngram_join, quality, substrings, token_counts
+from retailstar.llm import (
+    boilerplate,
+    bpe,
+    centroids,
+    chat,
+    exact_dedup,
+    language,
+    main_text,
+    manifest,
+    mixing,
+    ngram_join,
+    quality,
+    substrings,
+    token_counts,
+)
 from retailstar.sources.raw import source_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -122,3 +137,37 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
 def identical_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of identical documents and the row of each that stays."""
     return exact_dedup.exact_dedup(_table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every usable embedding, how far it lies from its centroid, and a digest of the centroid."""
+    found = centroids.cluster_vectors(_table(spark, root, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id").select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        _sha256(F.array_join(F.col("centroid").cast("array<string>"), ",")).alias("centroid_sha256"),
+    )
+
+
+def document_manifest(docs: DataFrame, received: Mapping[str, str] | None = None) -> DataFrame:
+    """Digests and proof of every document, and whether it is still the published one as received."""
+    siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
+    return manifest.dataset_manifest(docs, received=received).select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        _sha256(siblings).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+        F.size("path").alias("levels"),
+    )
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page."""
+    found = main_text.extract_main_text(_table(spark, root, "pages")).withColumnRenamed("id", "page_id")
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
