@@ -25,6 +25,8 @@ from retailstar.operators import global_rank
 RUN = 3
 BLOCK_LEVELS = 6
 BLOCK_LEAVES = RUN**BLOCK_LEVELS
+#: Sources whose sizes are sent to every task; sizes of more sources are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
 
 _PATH = "array<struct<left: string, right: string>>"
 _BLOCK = "tree string, block bigint, nodes bigint, ids array<bigint>, received array<string>, log array<string>"
@@ -144,7 +146,8 @@ def grow(nodes: DataFrame) -> list[DataFrame]:
     ``nodes`` has ``tree``, ``place`` (from 0), ``nodes`` (leaves of the tree), ``digest``, ``id`` and ``received``."""
     grown = []
     while True:
-        placed = nodes.withColumn("block", F.floor(F.col("place") / BLOCK_LEAVES))
+        # Dealt by block, also where the nodes already lie together by tree: one tree may hold most of them.
+        placed = nodes.withColumn("block", F.floor(F.col("place") / BLOCK_LEAVES)).repartition("tree", "block")
         grown.append(stored(placed.groupBy("tree", "block").applyInArrow(_build_block, _BLOCK), "manifest"))
         if grown[-1].where("block > 0").isEmpty():
             return grown
@@ -198,7 +201,9 @@ def dataset_manifest(
         "leaves",
     )
     ranked = global_rank(rows, [F.asc("tree"), F.asc_nulls_first("id"), F.asc("digest"), F.asc("received")], "place")
-    sizes = ranked.groupBy("tree").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("nodes"))
+    sizes = stored(ranked.groupBy("tree").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("nodes")), "sources")
+    if sizes.count() <= BROADCAST_SOURCES:
+        sizes = F.broadcast(sizes)
     sources = grow(ranked.join(sizes, "tree").withColumn("place", F.col("place") - F.col("first")).drop("first"))
 
     roots = global_rank(sources[-1].select("tree", F.element_at("log", -1).alias("digest")), [F.asc("tree")], "id")
