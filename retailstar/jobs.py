@@ -23,6 +23,7 @@ from retailstar.refresh import (
     MART_TABLES,
     bronze_select_sql,
     extract_load,
+    load_mixed_types,
     published,
     run_gold_data_tests,
     run_silver_data_tests,
@@ -370,6 +371,11 @@ def extract_load_sources(spark: SparkSession, root: str) -> DataFrame:
     return extract_load(spark, root)
 
 
+def load_mixed_type_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Store sources whose files disagree on types as ``typed.<name>`` and profile them."""
+    return load_mixed_types(spark, root)
+
+
 def extract_from_object_store(spark: SparkSession, bucket: str, store: ObjectStore | None = None) -> DataFrame:
     """The same load from S3-compatible storage (``bucket`` such as ``s3a://raw``)."""
     return _extract_from_object_store(spark, bucket, store)

@@ -7,14 +7,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from retailstar.config import NOT_PROVIDED, SOURCE_COLUMNS
 from retailstar.functions import id_text, slug_label, title_label
 from retailstar.operators import infer_members
 from retailstar.plans.marts import MARTS_SQL
+from retailstar.plans.profile import column_profile
 from retailstar.plans.silver import (
     _title_sql,
+    clean_ids,
     price_reject_reason,
     price_typing,
     sale_reject_reason,
@@ -54,6 +55,7 @@ def sales_version_conflicts(vendas: DataFrame) -> DataFrame:
 
     Two combinable aggregations: copies collapse per distinct raw row first (validity
     is a property of the row), then rows fold per id. A hot id is reduced map-side."""
+    vendas = clean_ids(vendas)
     raw_cols = list(SOURCE_COLUMNS["vendas"])
     typing = sale_typing(vendas)
     valid = sale_reject_reason(lambda n: typing[n]).isNull()
@@ -92,8 +94,9 @@ def channel_values_report(vendas: DataFrame) -> DataFrame:
 
 def orphan_sale_customers(silver_vendas: DataFrame, silver_clientes: DataFrame) -> DataFrame:
     """Valid sales whose customer id has no row in the cleaned customers."""
-    orphans = silver_vendas.join(silver_clientes.select("id_cliente"), "id_cliente", "left_anti")
-    return orphans.select("id_venda", "id_cliente", "data_da_venda", "receita_total")
+    # Distinct ids are compared first: a customer with a large share of all sales is one of them.
+    orphans = silver_vendas.select("id_cliente").distinct().join(silver_clientes.select("id_cliente"), "id_cliente", "left_anti")
+    return silver_vendas.join(orphans, "id_cliente", "left_semi").select("id_venda", "id_cliente", "data_da_venda", "receita_total")
 
 
 def infer_missing_customers(silver_clientes: DataFrame, vendas: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ def infer_missing_customers(silver_clientes: DataFrame, vendas: DataFrame) -> Da
     known = silver_clientes.select(
         "id_cliente", "nome_cliente", "estado", "pais", "data_cadastro", F.lit("CADASTRADO").alias("status_cadastro")
     )
-    referenced = vendas.select("id_cliente").where(F.col("id_cliente").isNotNull()).distinct()
+    referenced = clean_ids(vendas.select("id_cliente")).where(F.col("id_cliente").isNotNull()).distinct()
     placeholder = {
         "nome_cliente": F.concat(F.lit("Cliente sem cadastro "), F.col("id_cliente")),
         "estado": F.lit(NOT_PROVIDED),
@@ -192,41 +195,8 @@ def revenue_reconciliation(
 
 def raw_null_profile(raw: dict[str, DataFrame]) -> DataFrame:
     """Per raw table and documented column: rows, NULLs, blank strings (empty or only
-    spaces) and distinct non-NULL values. One aggregation pass per table."""
-    parts = []
-    for table, cols in SOURCE_COLUMNS.items():
-        df = raw[table]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(cols):
-            col = F.col(c)
-            aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
-            if isinstance(df.schema[c].dataType, StringType):
-                aggs.append(F.count_if(F.trim(col) == F.lit("")).alias(f"_b{i}"))
-            else:
-                aggs.append(F.lit(0).cast("bigint").alias(f"_b{i}"))
-            aggs.append(F.count_distinct(col).alias(f"_d{i}"))
-        agg = df.agg(*aggs)
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"_n{i}").alias("nulls"),
-                    F.col(f"_b{i}").alias("blanks"),
-                    F.col(f"_d{i}").alias("distinct_values"),
-                )
-                for i, c in enumerate(cols)
-            ]
-        )
-        parts.append(
-            agg.select(F.col("_rows"), F.explode(rows).alias("r")).select(
-                F.lit(table).alias("table_name"),
-                F.col("r.column_name").alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col("r.nulls").cast("bigint").alias("nulls"),
-                F.col("r.blanks").cast("bigint").alias("blanks"),
-                F.col("r.distinct_values").cast("bigint").alias("distinct_values"),
-            )
-        )
+    spaces) and distinct non-NULL values."""
+    parts = [column_profile(raw[table], table, columns).drop("stored_type", "min_value", "max_value") for table, columns in SOURCE_COLUMNS.items()]
     return reduce(DataFrame.unionByName, parts)
 
 

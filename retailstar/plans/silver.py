@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from retailstar.config import DEFAULT_PARAMS, NOT_PROVIDED, Params
 from retailstar.functions import (
@@ -71,6 +72,14 @@ def _quantity(df: DataFrame, name: str = "quantidade") -> Column:
     return to_int(name, df.schema[name].dataType)
 
 
+def clean_ids(raw: DataFrame) -> DataFrame:
+    """``raw`` with its id columns as cleaned text where they aren't whole numbers, so that ``7.0``, ``"7"``
+    and ``" 7 "`` are one id and a blank one is NULL before rows are filtered, grouped or joined by them.
+    Whole numbers need no cleaning and stay as they are, which is cheaper to group by."""
+    unclean = [f.name for f in raw.schema if f.name.startswith("id_") and not isinstance(f.dataType, IntegralType)]
+    return raw.withColumns({name: id_text(name) for name in unclean}) if unclean else raw
+
+
 # ---------------------------------------------------------------- sales
 
 
@@ -90,7 +99,8 @@ def sale_typing(vendas: DataFrame) -> dict[str, Column]:
 
 def typed_sales(vendas: DataFrame, with_key: bool = False) -> DataFrame:
     """Raw sales with ids as text, the cleaned channel and typed measures; with
-    ``with_key``, also the raw sale id as ``_key``."""
+    ``with_key``, also the sale id to group by as ``_key``."""
+    vendas = clean_ids(vendas)
     cols = [e.alias(n) for n, e in sale_typing(vendas).items()]
     if with_key:
         cols.append(F.col("id_venda").alias("_key"))
@@ -156,7 +166,7 @@ def silver_sales(vendas: DataFrame, params: Params = DEFAULT_PARAMS, run_time: d
 
 
 def typed_customers(clientes: DataFrame) -> DataFrame:
-    return clientes.where(F.col("id_cliente").isNotNull()).select(
+    return clean_ids(clientes).where(F.col("id_cliente").isNotNull()).select(
         F.col("id_cliente").alias("_key"),
         id_text("id_cliente").alias("id_cliente"),
         clean_label("nome_cliente").alias("nome_cliente"),
@@ -180,7 +190,7 @@ def silver_customers(clientes: DataFrame, run_time: dt.datetime | None = None) -
 
 
 def typed_products(produtos: DataFrame) -> DataFrame:
-    return produtos.where(F.col("id_produto").isNotNull()).select(
+    return clean_ids(produtos).where(F.col("id_produto").isNotNull()).select(
         F.col("id_produto").alias("_key"),
         id_text("id_produto").alias("id_produto"),
         clean_label("nome_produto").alias("nome_produto"),
@@ -232,8 +242,8 @@ def product_placeholder() -> dict[str, Column]:
 def referenced_products(vendas: DataFrame, precos: DataFrame) -> DataFrame:
     """Distinct product ids named by any raw sale or observation, rejected rows included.
 
-    The distinct runs on the raw numeric id (map-side combined) before the text cast."""
-    ids = distinct_keys([vendas.select("id_produto"), precos.select("id_produto")], "id_produto")
+    The distinct runs on the id as it is grouped by (map-side combined) before the text cast."""
+    ids = distinct_keys([clean_ids(t.select("id_produto")) for t in (vendas, precos)], "id_produto")
     return ids.select(id_text("id_produto").alias("id_produto"))
 
 
@@ -265,6 +275,7 @@ def price_typing() -> dict[str, Column]:
 
 
 def typed_prices(precos: DataFrame, with_key: bool = False) -> DataFrame:
+    precos = clean_ids(precos)
     cols = [e.alias(n) for n, e in price_typing().items()]
     if with_key:
         cols.append(F.col("id_produto").alias("_key"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, Params
 from retailstar.layers import Layers
 from retailstar.plans.contracts import gold_data_tests, silver_data_tests
+from retailstar.plans.profile import column_profile
 from retailstar.sources.catalog import publish_view, register_table, write_version
+from retailstar.sources.mixed import read_mixed_sources
 from retailstar.sources.raw import check_files, failure_text, read_sources
 
 LOAD_COLUMNS = "table_name string, rows_read bigint, rows_stored bigint"
@@ -122,6 +125,16 @@ def extract_load(
     return spark.createDataFrame(store_raw(sources, secrets), LOAD_COLUMNS)
 
 
+def load_mixed_types(spark: SparkSession, root: str) -> DataFrame:
+    """Store the four sources with one documented type per column as ``typed.<name>``, whatever types their files
+    have, replacing earlier tables together, and profile every stored column."""
+    sources = read_mixed_sources(spark, root)
+    written = {name: write_version(df, "typed", name) for name, df in sources.items()}
+    stored = {name: register_table(spark, "typed", name, location, sources[name].schema) for name, location in written.items()}
+    profiles = [column_profile(table, name, SOURCE_COLUMNS[name]) for name, table in stored.items()]
+    return reduce(DataFrame.unionByName, profiles).drop("blanks")
+
+
 StepHook = Callable[[str], None]
 T = TypeVar("T")
 

@@ -78,7 +78,13 @@ def check_files(df: DataFrame, name: str, options: Mapping[str, str] | None = No
         raise SourceError(name, f"cannot read its files: {failure_text(exc, secrets)}") from None
 
 
-def _from_nanoseconds(df: DataFrame, name: str) -> DataFrame:
+def keep_nanoseconds(spark: SparkSession) -> None:
+    """Let the session read times in nanoseconds, which Spark otherwise refuses, as whole numbers."""
+    spark.conf.set(_NANOSECONDS_SETTING, "true")
+
+
+def from_nanoseconds(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with documented time columns converted where they hold nanoseconds since 1970."""
     times = {f.name for f in StructType.fromDDL(SOURCE_SCHEMAS[name]) if isinstance(f.dataType, TimestampNTZType)}
     found = [f.name for f in df.schema if f.name in times and isinstance(f.dataType, LongType)]
     since = "TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, CAST((`{0}` - pmod(`{0}`, 1000)) DIV 1000 AS DECIMAL(20, 0)) / 1000000)"
@@ -99,13 +105,13 @@ def read_source(
     Values listed in ``secrets`` never appear in error messages.
     """
     path = source_path(root, name)
-    spark.conf.set(_NANOSECONDS_SETTING, "true")
+    keep_nanoseconds(spark)
     try:
         df = spark.read.options(**dict(options or {})).parquet(path)
     except Exception as exc:
         raise SourceError(name, f"cannot read {_redact(path, secrets)}: {failure_text(exc, secrets)}") from None
     if name in SOURCE_COLUMNS:
-        df = _from_nanoseconds(validate_columns(df, name), name)
+        df = from_nanoseconds(validate_columns(df, name), name)
     return df
 
 
