@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.config import DEFAULT_PARAMS, Params
 from retailstar.layers import Layers
-from retailstar.plans import approx, audits, competitors, marts, reports
+from retailstar.plans import approx, audits, baskets, competitors, history, market, marts, reports, silver
 from retailstar.plans.adhoc import REVENUE_BY_STATE_SQL, query_marts
 from retailstar.refresh import (
     BRONZE_VIEWS,
@@ -435,3 +435,22 @@ def price_index_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly basket index of our list prices against observed competitor prices."""
     layers = Layers(spark, root)
     return competitors.price_index_by_category_month(layers.fct_precos, layers.dim_produtos)
+
+
+# ---------------------------------------------------------------- sales in their context
+
+
+def market_price_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    """Each sale's price beside the cheapest competitor price known at its time."""
+    layers = Layers(spark, root)
+    return market.market_price_at_sale(layers.silver_vendas, silver.valid_prices(layers.raw["preco_competidores"]))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer with its period of validity."""
+    return history.customer_history(read_source(spark, root, "clientes"))
+
+
+def products_bought_together(spark: SparkSession, root: str, n: int = 10, least: int = 5) -> DataFrame:
+    """For each product the others that its buyers buy unusually often."""
+    return baskets.products_bought_together(Layers(spark, root).fct_vendas, n, least)
