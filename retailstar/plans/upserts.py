@@ -2,23 +2,48 @@
 stored table by key, with the same cleaning, validation and version rules as a full
 build, so that merging every batch in turn equals one build over all rows.
 
-Each merge publishes a new version of the table (see
-:func:`retailstar.sources.catalog.publish_table`); readers never see a half-merged
-table. The merge reads the stored version and writes the next one, so its cost grows
-with the table; merges should therefore carry large batches.
+The stored tables are cut into parts by key (see :mod:`retailstar.sources.parts`). A merge reads
+and writes the parts that hold keys of the batch; all others keep their files. Sale ids are given out in
+order and observations are cut by date, so new ones lie in few parts. Readers never see a half-merged table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.config import DEFAULT_PARAMS, Params
 from retailstar.operators.merge import merge_latest
 from retailstar.plans import silver
-from retailstar.sources.catalog import publish_table
+from retailstar.sources.parts import (
+    PART,
+    ensure_parts,
+    hash_part,
+    publish_version,
+    range_part,
+    read_parts,
+    touched_parts,
+    write_parts,
+)
+
+
+@dataclass(frozen=True)
+class PartSizes:
+    """How tables are cut. Keep the values of a stored table for as long as it is merged into.
+
+    Parts of a gigabyte or so rewrite little without making very many files."""
+
+    sale_ids: int = 5_000_000
+    price_days: int = 30
+    others: int = 16
+
+
+DEFAULT_SIZES = PartSizes()
+Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
 def stored_table(spark: SparkSession, namespace: str, name: str) -> DataFrame | None:
@@ -32,29 +57,19 @@ def stored_table(spark: SparkSession, namespace: str, name: str) -> DataFrame |
     return spark.table(fq)
 
 
-def merge_sales(stored: DataFrame | None, vendas: DataFrame, params: Params = DEFAULT_PARAMS, run_time=None) -> DataFrame:
-    """Newest valid version per sale id across the stored table and the batch."""
-    incoming = silver.silver_sales(vendas, params, run_time)
+def merge_sales(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Newest valid version per sale id."""
     return merge_latest(stored, incoming, ["id_venda"], silver.SALE_VERSION_ORDER)
 
 
-def merge_customers(stored: DataFrame | None, clientes: DataFrame, run_time=None) -> DataFrame:
-    """Latest registration per customer across the stored table and the batch."""
-    incoming = silver.silver_customers(clientes, run_time)
+def merge_customers(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Latest registration per customer."""
     return merge_latest(stored, incoming, ["id_cliente"], silver.CUSTOMER_VERSION_ORDER)
 
 
-def merge_products(
-    stored: DataFrame | None,
-    produtos: DataFrame,
-    vendas: DataFrame,
-    precos: DataFrame,
-    params: Params = DEFAULT_PARAMS,
-    run_time=None,
-) -> DataFrame:
+def merge_products(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Catalog rows replace older catalog rows and placeholders; a placeholder never
     replaces a catalog row."""
-    incoming = silver.silver_products(produtos, vendas, precos, params, run_time)
     catalogued = (F.col("status_cadastro") == "CADASTRADO").alias("_catalogued")
 
     def flag(df: DataFrame) -> DataFrame:
@@ -65,39 +80,56 @@ def merge_products(
     return merged.drop("_catalogued")
 
 
-def merge_prices(stored: DataFrame | None, precos: DataFrame, run_time=None) -> DataFrame:
+def merge_prices(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Last valid observation per product, competitor and day (the silver key)."""
-    incoming = silver.silver_competitor_prices(precos, run_time)
     order = ["data_coleta", "preco_concorrente", "nome_concorrente", "id_produto", "data_da_coleta"]
     return merge_latest(stored, incoming, ["preco_competidor_key"], order)
 
 
-def _publish(merged: DataFrame, namespace: str, name: str) -> DataFrame:
-    return publish_table(merged, namespace, name)
+def merge_into(incoming: DataFrame, namespace: str, name: str, part: Column, merge: Merge) -> list[str]:
+    """Merge ``incoming`` into the stored table and publish the result; returns the parts that it touched.
+
+    ``incoming`` is computed twice, first for its keys alone."""
+    spark = incoming.sparkSession
+    before = ensure_parts(spark, namespace, name, part)
+    touched = touched_parts(incoming.select(part.alias(PART)))
+    if touched or before is None:
+        merged = merge(read_parts(spark, before, touched), incoming)
+        publish_version(spark, namespace, name, write_parts(merged.withColumn(PART, part), namespace, name, touched))
+    return touched
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def upsert_sales(spark: SparkSession, vendas: DataFrame, namespace: str = "silver", name: str = "silver_vendas",
-                 params: Params = DEFAULT_PARAMS) -> DataFrame:
-    """Merge a batch of raw sales into ``namespace.name``; returns the new version."""
-    now = dt.datetime.now(dt.timezone.utc)
-    return _publish(merge_sales(stored_table(spark, namespace, name), vendas, params, now), namespace, name)
+                 params: Params = DEFAULT_PARAMS, sizes: PartSizes = DEFAULT_SIZES) -> list[str]:
+    """Merge a batch of raw sales into ``namespace.name``; returns the parts that it touched."""
+    return merge_into(silver.silver_sales(vendas, params, _now()), namespace, name, sale_part(sizes), merge_sales)
 
 
-def upsert_customers(spark: SparkSession, clientes: DataFrame, namespace: str = "silver",
-                     name: str = "silver_clientes") -> DataFrame:
-    now = dt.datetime.now(dt.timezone.utc)
-    return _publish(merge_customers(stored_table(spark, namespace, name), clientes, now), namespace, name)
+def upsert_customers(spark: SparkSession, clientes: DataFrame, namespace: str = "silver", name: str = "silver_clientes",
+                     sizes: PartSizes = DEFAULT_SIZES) -> list[str]:
+    return merge_into(silver.silver_customers(clientes, _now()), namespace, name, hash_part("id_cliente", sizes.others), merge_customers)
 
 
 def upsert_products(spark: SparkSession, produtos: DataFrame, vendas: DataFrame, precos: DataFrame,
                     namespace: str = "silver", name: str = "silver_produtos",
-                    params: Params = DEFAULT_PARAMS) -> DataFrame:
-    now = dt.datetime.now(dt.timezone.utc)
-    stored = stored_table(spark, namespace, name)
-    return _publish(merge_products(stored, produtos, vendas, precos, params, now), namespace, name)
+                    params: Params = DEFAULT_PARAMS, sizes: PartSizes = DEFAULT_SIZES) -> list[str]:
+    incoming = silver.silver_products(produtos, vendas, precos, params, _now())
+    return merge_into(incoming, namespace, name, hash_part("id_produto", sizes.others), merge_products)
+
+
+def upsert_prices(spark: SparkSession, precos: DataFrame, namespace: str = "silver", name: str = "silver_preco_competidores",
+                  sizes: PartSizes = DEFAULT_SIZES) -> list[str]:
+    return merge_into(silver.silver_competitor_prices(precos, _now()), namespace, name, price_part(sizes), merge_prices)
+
+
+def sale_part(sizes: PartSizes = DEFAULT_SIZES) -> Column:
+    return range_part("id_venda", sizes.sale_ids, sizes.others)
 
 
-def upsert_prices(spark: SparkSession, precos: DataFrame, namespace: str = "silver",
-                  name: str = "silver_preco_competidores") -> DataFrame:
-    now = dt.datetime.now(dt.timezone.utc)
-    return _publish(merge_prices(stored_table(spark, namespace, name), precos, now), namespace, name)
+def price_part(sizes: PartSizes = DEFAULT_SIZES) -> Column:
+    """By day, which is part of an observation's key."""
+    return F.floor(F.unix_date("data_da_coleta") / sizes.price_days).cast("string")

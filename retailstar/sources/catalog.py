@@ -29,7 +29,7 @@ LAYER_NAMESPACES = {
 }
 
 
-def _quote(path: str) -> str:
+def quoted(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
@@ -37,22 +37,39 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
 
+def drop_other_kind(spark: SparkSession, namespace: str, name: str, kind: str) -> None:
+    """Drop ``namespace.name`` if it is a table where a view is wanted (``kind`` VIEW) or the other way
+    round. Its files stay."""
+    if spark.catalog.tableExists(f"{namespace}.{name}"):
+        is_view = spark.catalog.getTable(f"{namespace}.{name}").tableType == "VIEW"
+        if is_view != (kind == "VIEW"):
+            spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} `{namespace}`.`{name}`")
+
+
+def version_location(spark: SparkSession, namespace: str, name: str, root: str | None = None) -> tuple[str, str]:
+    """The folder of a table's versions and a new name for one."""
+    base = (root or warehouse_dir(spark)).rstrip("/")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base}/{namespace}.db/{name}", f"v-{stamp}-{new_run_id()}"
+
+
 def register_table(
     spark: SparkSession, namespace: str, name: str, location: str, schema: StructType | None = None
 ) -> DataFrame:
     """Point ``namespace.name`` at the Parquet data in ``location`` (create or repoint).
     ``schema`` is the data's schema when known; otherwise it is read from the files."""
     ensure_namespace(spark, namespace)
+    drop_other_kind(spark, namespace, name, "TABLE")
     fq = f"`{namespace}`.`{name}`"
     if spark.catalog.tableExists(f"{namespace}.{name}"):
         current = spark.table(f"{namespace}.{name}").schema
         fresh = schema if schema is not None else spark.read.parquet(location).schema
         if [(f.name, f.dataType) for f in current] == [(f.name, f.dataType) for f in fresh]:
-            spark.sql(f"ALTER TABLE {fq} SET LOCATION '{_quote(location)}'")
+            spark.sql(f"ALTER TABLE {fq} SET LOCATION '{quoted(location)}'")
             spark.sql(f"REFRESH TABLE {fq}")
             return spark.table(f"{namespace}.{name}")
         spark.sql(f"DROP TABLE {fq}")
-    spark.sql(f"CREATE TABLE {fq} USING parquet LOCATION '{_quote(location)}'")
+    spark.sql(f"CREATE TABLE {fq} USING parquet LOCATION '{quoted(location)}'")
     return spark.table(f"{namespace}.{name}")
 
 
@@ -69,9 +86,7 @@ def write_version(
     ``observation`` is given, the row count is collected during the write as ``rows``
     (no second pass over the data).
     """
-    base = (root or warehouse_dir(df.sparkSession)).rstrip("/")
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    location = f"{base}/{namespace}.db/{name}/v-{stamp}-{new_run_id()}"
+    location = "/".join(version_location(df.sparkSession, namespace, name, root))
     out = df if observation is None else df.observe(observation, F.count(F.lit(1)).alias("rows"))
     out.write.mode("errorifexists").parquet(location)
     return location

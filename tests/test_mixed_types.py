@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retailstar import jobs
 from retailstar.config import SOURCE_COLUMNS
 from retailstar.layers import Layers
-from retailstar.plans import audits, upserts
+from retailstar.plans import audits, silver, upserts
 from retailstar.plans.silver import AUDIT
 from retailstar.sources.raw import SourceError, read_source
 from tests.conftest import duck_connect, rows_of
@@ -55,7 +55,7 @@ def as_double(c):
 def test_silver_tables_do_not_depend_on_the_type_of_ids(spark, odd, plain, change):
     raw = {t: with_ids(read_source(spark, odd, t), change) for t in SOURCE_COLUMNS}
     assert silver_rows(Layers(spark, "", raw=raw)) == plain
-    assert rows_of(upserts.merge_sales(None, raw["vendas"]).drop(AUDIT)) == plain["silver_vendas"]
+    assert rows_of(upserts.merge_sales(None, silver.silver_sales(raw["vendas"])).drop(AUDIT)) == plain["silver_vendas"]
     conflicts = audits.sales_version_conflicts(read_source(spark, odd, "vendas"))
     assert rows_of(audits.sales_version_conflicts(raw["vendas"]).drop("distinct_rows")) == rows_of(conflicts.drop("distinct_rows"))
 
