@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, Params
 from retailstar.plans import marts, silver, star, upserts
 from retailstar.plans.upserts import DEFAULT_SIZES, PartSizes, sale_part, stored_table
-from retailstar.refresh import BRONZE_VIEWS, DEFAULT_THREADS, GOLD_TABLES, MART_TABLES, SILVER_TABLES, bronze_select_sql
+from retailstar.refresh import BRONZE_VIEWS, DEFAULT_THREADS, GOLD_TABLES, MART_TABLES, SILVER_TABLES, bronze_select_sql, store_tags
 from retailstar.sources.catalog import publish_table, publish_view
 from retailstar.sources.parts import (
     PART,
@@ -154,6 +154,7 @@ def incremental_refresh(
     for task in tasks:
         task.result()
     pool.shutdown()
+    store_tags(spark, prefix)
     return table_totals(spark, prefix)
 
 

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.config import DEFAULT_PARAMS, Params
 from retailstar.layers import Layers
-from retailstar.plans import approx, audits, baskets, competitors, history, market, marts, reports, silver
-from retailstar.plans.adhoc import REVENUE_BY_STATE_SQL, query_marts
+from retailstar.plans import approx, audits, baskets, competitors, forecast, history, market, marts, reports, silver
 from retailstar.refresh import (
     BRONZE_VIEWS,
     GOLD_TABLES,
@@ -403,20 +402,6 @@ def export_marts_to_database(
     return export_tables(spark, tables, url, user, password, ssl_mode, driver)
 
 
-def ad_hoc_mart_query(
-    spark: SparkSession,
-    root: str,
-    sql: str = REVENUE_BY_STATE_SQL,
-    args: dict | None = None,
-    params: Params = DEFAULT_PARAMS,
-) -> DataFrame:
-    """Answer one parameterised query over the star schema and marts built from
-    ``root``, exposed under their published names."""
-    layers = Layers(spark, root, params)
-    tables = {name: getattr(layers, attr) for _, _, name, attr in GOLD_TABLES + MART_TABLES}
-    return query_marts(spark, sql, args if args is not None else {"min_revenue": 5000}, tables)
-
-
 # ---------------------------------------------------------------- freshness and retention
 
 
@@ -454,3 +439,8 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, root: str, n: int = 10, least: int = 5) -> DataFrame:
     """For each product the others that its buyers buy unusually often."""
     return baskets.products_bought_together(Layers(spark, root).fct_vendas, n, least)
+
+
+def product_demand_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 12, 4)) -> DataFrame:
+    """Units that each product will sell in the four weeks from ``start``."""
+    return forecast.product_demand_forecast(Layers(spark, root).fct_vendas, start)

@@ -61,6 +61,11 @@ BRONZE_VIEWS = {
 }
 
 
+#: Tags stored with every published table and view, by layer.
+LAYER_TAGS = {"bronze": "bronze,raw", "silver": "silver,cleaned", "gold": "gold,dimensional", "mart": "gold,mart,kpi,metrics"}
+TAGS_PROPERTY = "retailstar.tags"
+
+
 class LoadError(RuntimeError):
     """Rows stored differ from rows read."""
 
@@ -192,6 +197,14 @@ def publish_silver(
     return layers
 
 
+def store_tags(spark: SparkSession, prefix: str = "") -> None:
+    """Store the tags of its layer with every published table and view, where :func:`retailstar.published.data_dictionary` reads them."""
+    tables = [("bronze", "bronze", view) for view in BRONZE_VIEWS.values()] + [t[:3] for t in SILVER_TABLES + GOLD_TABLES + MART_TABLES]
+    for layer, namespace, name in tables:
+        kind = "VIEW" if spark.catalog.getTable(f"{prefix}{namespace}.{name}").tableType == "VIEW" else "TABLE"
+        spark.sql(f"ALTER {kind} `{prefix}{namespace}`.`{name}` SET TBLPROPERTIES ('{TAGS_PROPERTY}'='{LAYER_TAGS[layer]}')")
+
+
 def full_refresh(
     spark: SparkSession,
     root: str,
@@ -218,6 +231,7 @@ def full_refresh(
     layers = publish_silver(spark, bronze, params, run_time, on_step, listing)
     _publish_layers(layers, GOLD_TABLES, on_step, listing)
     _publish_layers(layers, MART_TABLES, on_step, listing)
+    store_tags(spark)
     return spark.createDataFrame(listing, REFRESH_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 from retailstar import jobs
 from retailstar.config import SOURCE_COLUMNS
 from retailstar.plans.adhoc import query_marts
+from retailstar.published import answer_from_marts
 from retailstar.refresh import RefreshError, extract_load, full_refresh
 from retailstar.sources.database import ExportError, export_tables
 from retailstar.sources.object_store import ObjectStore, extract_from_object_store
@@ -124,9 +125,9 @@ def test_export_error_names_table(spark):
 
 
 def test_ad_hoc_query_binds_parameters_and_refuses_commands(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    low = jobs.ad_hoc_mart_query(spark, root, args={"min_revenue": 0}).collect()
-    high = jobs.ad_hoc_mart_query(spark, root, args={"min_revenue": 10**9}).collect()
+    full_refresh(spark, os.path.join(data_dir, "sf0.001"))
+    low = answer_from_marts(spark, args={"min_revenue": 0}).collect()
+    high = answer_from_marts(spark, args={"min_revenue": 10**9}).collect()
     assert sum(r.clientes for r in low) > 0 and high == []
     with pytest.raises(Exception):
         query_marts(spark, "DROP TABLE IF EXISTS gold_fct_vendas", {})
