@@ -131,8 +131,10 @@ def token_bytes(bpe: ByteBpe) -> list[bytes]:
     return table
 
 
-def decode_bytes(ids: list[int], bpe: ByteBpe) -> bytes:
-    return b"".join(map(token_bytes(bpe).__getitem__, ids))
+def decode_bytes(ids: list[int], table: list[bytes]) -> bytes:
+    """The joined bytes of tokens. ``table`` comes from :func:`token_bytes`, which is to be called once per task:
+    finding it compares whole vocabularies."""
+    return b"".join(map(table.__getitem__, ids))
 
 
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
@@ -168,10 +170,11 @@ def decode(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     null ids decode to nothing, and an id outside the vocabulary fails the job."""
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = token_bytes(bpe)
         for batch in slices(batches):
             ids = batch.column(1).fill_null([]) if batch.column(1).null_count else batch.column(1)
             values, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
-            texts = [decode_bytes(values[a:b].tolist(), bpe) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            texts = [decode_bytes(values[a:b].tolist(), table) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["id", "ids", "decoded"])
 
     return map_batches(encoded.select("id", "ids"), decoded, "id long, ids array<int>, decoded binary")

@@ -121,10 +121,11 @@ def read_back(formatted: DataFrame, bpe: ByteBpe) -> DataFrame:
     turn_type = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = len(token_bytes(bpe))
+        table = token_bytes(bpe)
+        first = len(table)
 
         def text_of(ids: np.ndarray) -> str:
-            return unescape(decode_bytes(ids.tolist(), bpe).decode("utf-8", "replace"))
+            return unescape(decode_bytes(ids.tolist(), table).decode("utf-8", "replace"))
 
         for batch in slices(batches):
             turns, trained = [], []
