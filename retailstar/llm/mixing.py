@@ -2,8 +2,9 @@
 
 Every source gets a target number of words. The ratio of target to available words says how
 often each of its texts is wanted: the whole part is given to every text as certain copies, and
-the fraction is met by a sample. For the sample each text gets a random number ``u``; texts are
-ranked by the odds of ``u`` over the odds of the wanted fraction, and the first ones are taken
+the fraction is met by a sample. Longer texts are more likely to be in it: a text's inclusion odds are those of the wanted
+fraction times its size over the mean size of its source, a quarter at least and four at most. Each text gets a random
+number ``u``; texts are ranked by the odds of ``u`` over their inclusion odds, and the first ones are taken
 until their words reach what is missing. All steps are DataFrame functions.
 """
 
@@ -19,6 +20,8 @@ from retailstar.llm.words import WORD_PATTERN
 
 #: Texts in one slice of a source's ranking, on average.
 SLICE_TEXTS = 20_000
+#: How far the inclusion odds of a text may differ from those of one of mean size.
+MOST_FAVOUR = 4.0
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_copies: int) -> DataFrame:
@@ -97,11 +100,15 @@ def mix_sources(
         share.alias("share"),
         (share * F.col("source_size")).alias("missing"),
         F.ceil(F.col("texts") / SLICE_TEXTS).alias("slices"),
+        (F.col("source_size") / F.col("texts")).alias("mean_size"),
     )
     uniform = (F.pmod(F.xxhash64("id", "size", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     share = F.least(F.greatest("share", F.lit(1e-12)), F.lit(1 - 1e-12))
+    favour = F.least(F.greatest(F.col("size") / F.greatest("mean_size", F.lit(1e-9)), F.lit(1 / MOST_FAVOUR)), F.lit(MOST_FAVOUR))
+    # Slices follow the ranking; were all texts favoured alike, this would be u itself, and slices equally long.
+    odds = (uniform / (1 - uniform)) / favour
     ranked = texts.join(targets, F.expr("source <=> s")).drop("s").withColumns(
-        {"rank": (uniform / (1 - uniform)) / (share / (1 - share)), "slice": F.floor(uniform * F.col("slices"))}
+        {"rank": odds / (share / (1 - share)), "slice": F.floor(odds / (1 + odds) * F.col("slices"))}
     )
     slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
