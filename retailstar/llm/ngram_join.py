@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.batches import slices
 from retailstar.llm.components import connected_components, stored
+from retailstar.llm.hot_keys import join_per_key
 from retailstar.llm.membership import bit_table, is_set, place
 from retailstar.llm.words import WordHashes, mixed, split_words
 
@@ -177,6 +178,10 @@ def _linked(overlap: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) ->
     return 100 * overlap >= percent * (n + m - overlap)
 
 
+def _group_sizes(sets: DataFrame) -> DataFrame:
+    return sets.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _compare_with_hub(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Every text of a large group against the group's hub: (id, hub, near)."""
 
@@ -190,7 +195,7 @@ def _compare_with_hub(sets: DataFrame, join: JaccardJoin) -> DataFrame:
             yield pa.record_batch([batch.column("id"), batch.column("hub"), pa.array(near)], ["id", "hub", "near"])
 
     centres = sets.where("id = hub").select("grp", F.col("shingles").alias("centre"))
-    return sets.join(centres, "grp").select("id", "hub", "shingles", "centre").mapInArrow(
+    return join_per_key(sets, centres, "grp", _group_sizes(sets)).select("id", "hub", "shingles", "centre").mapInArrow(
         compare, "id long, hub long, near boolean"
     )
 
@@ -268,8 +273,11 @@ def near_duplicates(
     members = stored(
         meetings.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n")).join(groups, "id"), "members"
     )
-    hubs = members.groupBy("grp").agg(F.count(F.lit(1)).alias("members"), F.max_by("id", F.struct("n", "id")).alias("hub"))
-    sets = stored(_shingle_sets(docs, members.join(hubs, "grp").select("id", "grp", "members", "hub"), join), "shingles")
+    hubs = stored(
+        members.groupBy("grp").agg(F.count(F.lit(1)).alias("members"), F.max_by("id", F.struct("n", "id")).alias("hub")), "groups"
+    )
+    grouped = join_per_key(members, hubs, "grp", hubs.select("grp", F.col("members").alias("n")))
+    sets = stored(_shingle_sets(docs, grouped.select("id", "grp", "members", "hub"), join), "shingles")
 
     large = sets.where(F.col("members") > join.block)
     against_hub = stored(_compare_with_hub(large, join), "hubs")
@@ -310,10 +318,10 @@ def _tasks(sets: DataFrame, large: DataFrame, far: DataFrame, members: DataFrame
     def every(n):
         return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
 
-    as_members = large.join(probe_blocks, "grp").select(
+    as_members = join_per_key(large, probe_blocks, "grp", _group_sizes(large)).select(
         "grp", block(blocks).alias("i"), every(F.col("probe_blocks")).alias("j"), "id", "shingles"
     )
-    as_probes = probes.join(probe_blocks, "grp").select(
+    as_probes = join_per_key(probes, probe_blocks, "grp", _group_sizes(probes)).select(
         "grp", "members", block(F.col("probe_blocks")).alias("j"), "id", "shingles"
     ).select("grp", every(blocks).alias("i"), "j", "id", "shingles")
     cut = as_members.withColumn("probe", F.lit(False)).unionByName(as_probes.withColumn("probe", F.lit(True)))
