@@ -208,11 +208,11 @@ def test_ids_equal_those_of_another_library(spark, documents, document_texts, ra
 
 
 def test_strange_strings_encode_and_decode(ranks, reference_encoding):
-    work = bpe.encoder(ranks)
+    work, table = bpe.encoder(ranks), bpe.token_bytes(ranks)
     for text in [*strange_strings(5000), *(c * n for c in "-=*_. #\n\ta0" for n in range(1, 100))]:
         ids = work.ids(text).tolist()
         assert ids == reference_encoding.encode_ordinary(text)
-        assert bpe.decode_bytes(ids, ranks).decode() == text
+        assert bpe.decode_bytes(ids, table).decode() == text
 
 
 def test_offsets_cover_the_text(spark, ranks):
@@ -363,3 +363,20 @@ def test_common_pretokens_stay_within_their_bound(spark):
     assert common_tokens(pieces, 3) == {"a": 1, "b": 1}
     assert common_tokens(pieces, 4) == {"a": 1, "b": 1, "c": 2, "d": 2}
     assert common_tokens(pieces.limit(0)) == {}
+
+
+def test_copied_pages_of_a_small_host_keep_their_text(spark):
+    rows = [(1, "a.example", "one\ntwo"), (2, "a.example", "one\ntwo "), (3, "a.example", "three"), (4, "a.example", "one\ntwo")]
+    found = {r.id: r.kept_text for r in drop_boilerplate(spark.createDataFrame(rows, "page_id long, host string, text string")).collect()}
+    assert found == {1: "one\ntwo", 2: "one\ntwo", 3: "three", 4: "one\ntwo"}
+
+
+def test_inclusion_rates_follow_the_odds_of_sizes(spark):
+    # Made up: a source with short and long texts, of whose words the mix takes six tenths, beside another.
+    rows = [(i, "w " * (30 if i % 2 else 10), "a") for i in range(8000)] + [(20_000 + i, "w " * 20, "b") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mix_sources(docs, weights=(3, 7)).where("id < 20000").groupBy("size").agg(F.avg("copies").alias("rate")).collect()
+    rate = {r["size"]: r.rate for r in taken}
+    odds = {size: r / (1 - r) for size, r in rate.items()}
+    assert abs(odds[30] / odds[10] - 3) < 0.5
+    assert abs((10 * rate[10] + 30 * rate[30]) * 4000 / (0.3 * 320_000) - 1) < 0.01
