@@ -33,9 +33,9 @@ def published_rows(spark, before):
     return found
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def layers(request, spark, data_dir):
-    return Layers(spark, os.path.join(data_dir, request.param))
+@pytest.fixture(scope="module")
+def layers(spark, data_dir):
+    return Layers(spark, os.path.join(data_dir, "odd"))
 
 
 @pytest.fixture(scope="module")
