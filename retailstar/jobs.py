@@ -444,3 +444,14 @@ def products_bought_together(spark: SparkSession, root: str, n: int = 10, least:
 def product_demand_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 12, 4)) -> DataFrame:
     """Units that each product will sell in the four weeks from ``start``."""
     return forecast.product_demand_forecast(Layers(spark, root).fct_vendas, start)
+
+
+def customer_return_forecast(spark: SparkSession, root: str, start: dt.date = dt.date(2025, 10, 3)) -> DataFrame:
+    """Chance that each customer buys again in the 90 days from ``start``."""
+    return forecast.customer_return_forecast(Layers(spark, root).fct_vendas, start)
+
+
+def sales_when_undercut(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per day of each product while a competitor was cheaper, beside other days."""
+    layers = Layers(spark, root)
+    return market.sales_when_undercut(layers.fct_vendas, layers.silver_preco_competidores, layers.dim_produtos)

@@ -1,4 +1,4 @@
-"""How many units of each product the next weeks will sell."""
+"""How many units of each product the next weeks will sell, and which customers will buy again."""
 
 from __future__ import annotations
 
@@ -62,3 +62,44 @@ def product_demand_forecast(fct_vendas: DataFrame, start: dt.date = dt.date(2025
     best = min(range(len(_WEIGHTS)), key=lambda i: (errors[i] or 0.0, i))
     final = units.withColumn("means", F.array(*_means(0)))
     return final.select("id_produto", _weighed(_WEIGHTS[best]).alias("previsao"), "quantidade_anterior", "quantidade_real")
+
+
+#: Purchases of a year from which on customers are alike, and sales that the overall share counts for in a group's share.
+MOST_PURCHASES = 20
+PRIOR_SALES = 20
+
+
+def customer_return_forecast(fct_vendas: DataFrame, start: dt.date = dt.date(2025, 10, 3), days: int = 90) -> DataFrame:
+    """Chance that each customer buys again in the ``days`` from ``start``, beside what happened.
+
+    Only sales before ``start`` are used. Customers are grouped by their purchases in the year before and by whether they bought
+    in the last ``days``. The chance is the share of such customers, grouped in the same way ``days`` earlier, who then
+    bought again; small groups lean on the share of all customers. Without earlier customers it is one half.
+
+    Sales are summed once per customer; the table of shares has a row for each group, at most twice ``MOST_PURCHASES`` + 1."""
+    ago = F.datediff(F.lit(start), "data_venda")
+
+    def count(low: int, high: int) -> Column:
+        return F.count_if(ago.between(low, high))
+
+    customers = fct_vendas.where(F.col("id_cliente").isNotNull()).groupBy("id_cliente").agg(
+        F.count_if(ago > 0).alias("compras_anteriores"),
+        F.max(F.when(ago > 0, F.col("data_venda"))).alias("ultima_compra"),
+        (count(1 - days, 0) > 0).alias("voltou"),
+        count(1, 365).alias("year"),
+        count(1, days).alias("recent"),
+        F.count_if(ago > days).alias("trial_before"),
+        count(days + 1, days + 365).alias("trial_year"),
+        count(days + 1, 2 * days).alias("trial_recent"),
+    ).where("compras_anteriores > 0")
+
+    def group(year: str, recent: str) -> list[Column]:
+        return [F.least(F.col(year), F.lit(MOST_PURCHASES)).alias("purchases"), (F.col(recent) > 0).alias("lately")]
+
+    trial = customers.where("trial_before > 0").select(*group("trial_year", "trial_recent"), (F.col("recent") > 0).cast("int").alias("back"))
+    overall = trial.agg(F.avg("back")).first()[0]
+    usual = F.lit(0.5 if overall is None else overall)
+    shares = trial.groupBy("purchases", "lately").agg(((F.sum("back") + PRIOR_SALES * usual) / (F.count(F.lit(1)) + PRIOR_SALES)).alias("share"))
+    return customers.select("*", *group("year", "recent")).join(F.broadcast(shares), ["purchases", "lately"], "left").select(
+        "id_cliente", F.coalesce("share", usual).alias("probabilidade"), "compras_anteriores", "ultima_compra", "voltou"
+    )

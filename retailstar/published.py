@@ -15,10 +15,12 @@ from pyspark.sql.types import NumericType
 
 from retailstar.plans import reports
 from retailstar.plans.adhoc import REVENUE_BY_STATE_SQL, query_marts
+from retailstar.plans.changes import published_changes
 from retailstar.plans.contracts import gold_data_tests, silver_data_tests
 from retailstar.refresh import GOLD_TABLES, MART_TABLES, SILVER_TABLES, TAGS_PROPERTY, published
 from retailstar.sources.catalog import LAYER_NAMESPACES, publish_table
 from retailstar.sources.parts import current_version
+from retailstar.sources.refresh_log import refreshes, tables_as_of
 
 DICTIONARY_COLUMNS = (
     "namespace string, table_name string, kind string, tags array<string>, column_position int, column_name string, data_type string"
@@ -109,3 +111,16 @@ def label_counts(spark: SparkSession) -> DataFrame:
         for table, column in labelled.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def refresh_changes(spark: SparkSession, earlier: str | None = None, later: str | None = None) -> DataFrame:
+    """What a refresh changed in the published tables, by default the newest beside the one before it.
+
+    ``earlier`` and ``later`` are names given by :func:`retailstar.sources.refresh_log.refreshes`. See
+    :func:`retailstar.plans.changes.published_changes` for the result."""
+    if earlier is None or later is None:
+        known = refreshes(spark)
+        if len(known) < 2:
+            raise ValueError("fewer than two refreshes are recorded")
+        earlier, later = earlier or known[-2], later or known[-1]
+    return published_changes(tables_as_of(spark, earlier), tables_as_of(spark, later))

@@ -15,10 +15,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, Params
 from retailstar.layers import Layers
@@ -27,11 +29,15 @@ from retailstar.plans.profile import column_profile
 from retailstar.sources.catalog import publish_view, register_table, write_version
 from retailstar.sources.mixed import read_mixed_sources
 from retailstar.sources.raw import check_files, failure_text, read_sources
+from retailstar.sources.refresh_log import record_refresh
 
 LOAD_COLUMNS = "table_name string, rows_read bigint, rows_stored bigint"
 # Tables of one layer built at the same time.
 DEFAULT_THREADS = 4
 REFRESH_COLUMNS = "table_name string, layer string, rows bigint"
+GUARD_COLUMNS = (
+    "table_name string, column_name string, check_name string, failures bigint, rows bigint, within_limit boolean, published boolean"
+)
 
 # Published tables: (layer, namespace, table name, attribute of ``Layers``), in build order.
 SILVER_TABLES = (
@@ -89,6 +95,13 @@ def store_raw(sources: Mapping[str, DataFrame], secrets: Iterable[str] = ()) ->
     new version of ``raw.<name>``, several at once; return ``(name, rows read, rows
     stored)``. The raw tables switch to the new versions only after all are complete, so
     a failure replaces none of them."""
+    written = write_raw(sources, secrets)
+    register_raw(sources, written)
+    return [(name, rows_read, rows_stored) for name, _, rows_read, rows_stored in written]
+
+
+def write_raw(sources: Mapping[str, DataFrame], secrets: Iterable[str] = ()) -> list[tuple[str, str, int, int]]:
+    """Write the new versions of :func:`store_raw` without switching to them: ``(name, location, rows read, rows stored)``."""
     secrets = tuple(secrets)
 
     def store(item):
@@ -105,10 +118,21 @@ def store_raw(sources: Mapping[str, DataFrame], secrets: Iterable[str] = ()) ->
         return name, location, rows_read, rows_stored
 
     with ThreadPoolExecutor(max_workers=DEFAULT_THREADS) as pool:
-        written = list(pool.map(store, sources.items()))
+        return list(pool.map(store, sources.items()))
+
+
+def register_raw(sources: Mapping[str, DataFrame], written: Iterable[tuple[str, str, int, int]]) -> None:
+    """Switch the raw tables to versions written by :func:`write_raw`."""
     for name, location, _, _ in written:
         register_table(sources[name].sparkSession, "raw", name, location, sources[name].schema)
-    return [(name, rows_read, rows_stored) for name, _, rows_read, rows_stored in written]
+
+
+def read_checked(spark: SparkSession, root: str, names: Iterable[str], options: Mapping[str, str] | None, secrets: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The named sources, once every file of them is known to have the documented columns."""
+    sources = read_sources(spark, root, names, options, secrets)
+    with ThreadPoolExecutor(max_workers=DEFAULT_THREADS) as pool:
+        list(pool.map(lambda name: check_files(sources[name], name, options, secrets), sources.keys() & SOURCE_COLUMNS.keys()))
+    return sources
 
 
 def extract_load(
@@ -124,10 +148,7 @@ def extract_load(
     malformed source, also one with a single file that is unreadable or lacks a documented
     column, fails before anything is written, naming the table."""
     secrets = tuple(secrets)
-    sources = read_sources(spark, root, names, options, secrets)
-    with ThreadPoolExecutor(max_workers=DEFAULT_THREADS) as pool:
-        list(pool.map(lambda name: check_files(sources[name], name, options, secrets), sources.keys() & SOURCE_COLUMNS.keys()))
-    return spark.createDataFrame(store_raw(sources, secrets), LOAD_COLUMNS)
+    return spark.createDataFrame(store_raw(read_checked(spark, root, names, options, secrets), secrets), LOAD_COLUMNS)
 
 
 def load_mixed_types(spark: SparkSession, root: str) -> DataFrame:
@@ -155,31 +176,55 @@ def _step(name: str, on_step: StepHook | None, build: Callable[[], T]) -> T:
         raise RefreshError(name, exc) from exc
 
 
-def _publish_layers(
-    layers: Layers, tables, on_step: StepHook | None, listing: list, threads: int = DEFAULT_THREADS
-) -> None:
-    """Publish the tables of one layer. They depend only on lower layers, so up to
+@dataclass(frozen=True)
+class Written:
+    """A complete new version of a table that readers don't see yet."""
+
+    layer: str
+    namespace: str
+    name: str
+    attribute: str
+    location: str
+    schema: StructType
+    rows: int
+
+
+def write_layer(layers: Layers, tables, on_step: StepHook | None = None, threads: int = DEFAULT_THREADS) -> list[Written]:
+    """Write new versions of the tables of one layer. They depend only on lower layers, so up to
     ``threads`` of them are written at once (Spark runs jobs from several driver threads
-    concurrently). The catalog switches to the new versions, in order, only after all are
-    complete; a failure names its table and leaves the whole layer as it was."""
+    concurrently). A failure names its table."""
 
     def build(item):
-        _, namespace, name, attr = item
+        layer, namespace, name, attr = item
         obs = Observation(f"publish_{name}")
 
         def write():
             plan = getattr(layers, attr)
             return write_version(plan, namespace, name, observation=obs), plan.schema
 
-        return *_step(name, on_step, write), int(obs.get["rows"])
+        location, schema = _step(name, on_step, write)
+        return Written(layer, namespace, name, attr, location, schema, int(obs.get["rows"]))
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        written = list(pool.map(build, tables))
-    for (layer, namespace, name, attr), (location, schema, rows) in zip(tables, written, strict=True):
-        published = _step(name, None, lambda: register_table(layers.spark, namespace, name, location, schema))
-        listing.append((name, layer, rows))
+        return list(pool.map(build, tables))
+
+
+def register_written(spark: SparkSession, table: Written) -> DataFrame:
+    """Switch a published table to its new version."""
+    return _step(table.name, None, lambda: register_table(spark, table.namespace, table.name, table.location, table.schema))
+
+
+def _publish_layers(
+    layers: Layers, tables, on_step: StepHook | None, listing: list, threads: int = DEFAULT_THREADS
+) -> list[Written]:
+    """Publish the tables of one layer. The catalog switches to the new versions, in order, only after all are
+    complete; a failure leaves the whole layer as it was."""
+    written = write_layer(layers, tables, on_step, threads)
+    for table in written:
         # Later layers read the published table, not the plan that produced it.
-        setattr(layers, attr, published)
+        setattr(layers, table.attribute, register_written(layers.spark, table))
+        listing.append((table.name, table.layer, table.rows))
+    return written
 
 
 def publish_silver(
@@ -228,13 +273,46 @@ def full_refresh(
         )
         listing.append((view, "bronze", raw_rows[table]))
 
-    layers = publish_silver(spark, bronze, params, run_time, on_step, listing)
-    _publish_layers(layers, GOLD_TABLES, on_step, listing)
-    _publish_layers(layers, MART_TABLES, on_step, listing)
+    layers = Layers(spark, "", params, run_time, raw=bronze)
+    written = [t for tables in (SILVER_TABLES, GOLD_TABLES, MART_TABLES) for t in _publish_layers(layers, tables, on_step, listing)]
     store_tags(spark)
+    record_refresh(spark, run_time, {t.name: t.location for t in written})
     return spark.createDataFrame(listing, REFRESH_COLUMNS)
 
 
+def guarded_refresh(spark: SparkSession, root: str, params: Params = DEFAULT_PARAMS, percent: int = 5) -> DataFrame:
+    """A full refresh that is published only if its tables pass the declared data checks.
+
+    All tables are built and checked before any is published. If a check has more failures than ``percent`` of
+    its table's rows, the delivery is refused: every published table, raw ones included, stays as it was, and the call
+    returns as usual. One row per check: ``table_name``, ``column_name``, ``check_name``, ``failures``, ``rows`` of the checked
+    table, ``within_limit`` and ``published``, which is the same for all."""
+    run_time = dt.datetime.now(dt.timezone.utc)
+    sources = read_checked(spark, root, tuple(SOURCE_COLUMNS), None, ())
+    raw = write_raw(sources)
+    stored = {name: spark.read.schema(sources[name].schema).parquet(location) for name, location, _, _ in raw}
+    layers = Layers(spark, "", params, run_time, raw={name: df.select(*SOURCE_COLUMNS[name]) for name, df in stored.items()})
+    written: list[Written] = []
+    for tables in (SILVER_TABLES, GOLD_TABLES, MART_TABLES):
+        for table in write_layer(layers, tables):
+            setattr(layers, table.attribute, spark.read.schema(table.schema).parquet(table.location))
+            written.append(table)
+
+    built, rows = {t.name: getattr(layers, t.attribute) for t in written}, {t.name: t.rows for t in written}
+    failures = silver_data_tests(built).unionByName(gold_data_tests(built)).collect()  # one row for each declared check
+    report = [(*f, rows[f.table_name], 100 * f.failures <= percent * rows[f.table_name]) for f in failures]
+    accepted = all(within for *_, within in report)
+    if accepted:
+        register_raw(sources, raw)
+        for name, view in BRONZE_VIEWS.items():
+            publish_view(spark, "bronze", view, bronze_select_sql(name, f"raw.`{name}`"))
+        for table in written:
+            register_written(spark, table)
+        store_tags(spark)
+        record_refresh(spark, run_time, {t.name: t.location for t in written})
+    return spark.createDataFrame([(*line, accepted) for line in report], GUARD_COLUMNS)
+
+
 def published(spark: SparkSession, tables) -> dict[str, DataFrame]:
     """Published tables by name (as listed in ``tables``)."""
     return {name: spark.table(f"{ns}.{name}") for _, ns, name, _ in tables}

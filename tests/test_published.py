@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailstar import jobs, published
 from retailstar.config import Params
 from retailstar.layers import Layers
-from retailstar.plans.forecast import product_demand_forecast
+from retailstar.plans.forecast import customer_return_forecast, product_demand_forecast
 from retailstar.refresh import full_refresh
 from tests.conftest import rows_of
 
@@ -85,3 +85,23 @@ def test_forecast_beats_repeating_the_last_weeks(spark, sf001):
     # Later sales change no forecast.
     assert rows_of(product_demand_forecast(sales.where(F.col("data_venda") < start)), ["id_produto", "previsao"]) == rows_of(found, ["id_produto", "previsao"])
     assert product_demand_forecast(sales.where("false")).count() == 0
+
+
+def test_return_forecast_beats_the_true_share(spark, sf001):
+    sales = Layers(spark, sf001).fct_vendas
+    found = customer_return_forecast(sales)
+    rows = found.collect()
+    start, end = dt.date(2025, 10, 3), dt.date(2025, 12, 31)
+    before, back = Counter(), set()
+    for r in sales.select("id_cliente", "data_venda").collect():
+        if r.data_venda < start:
+            before[r.id_cliente] += 1
+        elif r.data_venda <= end:
+            back.add(r.id_cliente)
+    assert {r.id_cliente: (r.compras_anteriores, r.voltou) for r in rows} == {c: (n, c in back) for c, n in before.items()}
+    share = sum(r.voltou for r in rows) / len(rows)
+    assert sum((r.probabilidade - r.voltou) ** 2 for r in rows) / len(rows) <= 0.985 * share * (1 - share)
+    # Later sales change no forecast.
+    columns = ["id_cliente", "probabilidade", "ultima_compra"]
+    assert rows_of(customer_return_forecast(sales.where(F.col("data_venda") < start)), columns) == rows_of(found, columns)
+    assert customer_return_forecast(sales.where("false")).count() == 0
