@@ -120,12 +120,25 @@ def quarantined_sales(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------- upserting streams
 
 
-def _run_update(stream: DataFrame, checkpoint: str, handler, name: str) -> StreamingQuery:
+def _run_update(
+    stream: DataFrame, landing: str, table: str, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str
+) -> StreamingQuery:
+    """Run a stream with state on files of ``table``, of which each is checked before a batch with it is complete.
+
+    Files may land after the check that precedes the stream and still belong to its batches. So the arrivals are checked again within
+    each batch: one with a refused file fails, Spark keeps neither its progress nor its state, and the next run reads the same
+    files again."""
+    spark = stream.sparkSession
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        check_arrivals(spark, landing, table, checkpoint)
+        handler(batch, batch_id)
+
     query = (
         stream.writeStream.queryName(name)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(handler)
+        .foreachBatch(checked)
         .trigger(availableNow=True)
         .start()
     )
@@ -158,7 +171,7 @@ def keep_silver_sales(
         append_batch(rows, table_path, checkpoint, batch_id)
 
     ensure_log(spark, table_path)
-    return _run_update(latest, checkpoint, handle, "silver_sales")
+    return _run_update(latest, landing, "vendas", checkpoint, handle, "silver_sales")
 
 
 def silver_sales_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -195,7 +208,7 @@ def keep_competitor_prices(
         append_batch(rows, table_path, checkpoint, batch_id)
 
     ensure_log(spark, table_path)
-    return _run_update(latest, checkpoint, handle, "competitor_prices")
+    return _run_update(latest, landing, "preco_competidores", checkpoint, handle, "competitor_prices")
 
 
 def competitor_prices_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -270,4 +283,4 @@ def keep_sales_by_hour(
         publish_table(fresh, namespace, name)
 
     ensure_log(spark, sales_log)
-    return _run_update(latest, checkpoint, handle, "sales_by_hour")
+    return _run_update(latest, landing, "vendas", checkpoint, handle, "sales_by_hour")

@@ -118,6 +118,23 @@ def test_export_replaces_rows_and_keeps_views(spark, copy_of):
     conn.close()
 
 
+def test_failed_export_leaves_earlier_rows(spark):
+    url, driver = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true", "org.apache.derby.jdbc.EmbeddedDriver"
+    old = spark.range(100).withColumnRenamed("id", "x").selectExpr("x", "x + 1 AS y")
+    assert export_tables(spark, {"numbers": old}, url, driver=driver, connections=2).collect()[0].rows_written == 100
+    # Made up: the last rows cannot be computed, when others have been sent already.
+    broken = spark.range(0, 1000, 1, 8).selectExpr("IF(id > 990, raise_error('stopped'), id) AS x", "id AS y")
+    for rows, message in ((broken, "numbers"), (old.drop("y"), "columns")):
+        with pytest.raises(ExportError, match=message):
+            export_tables(spark, {"numbers": rows}, url, driver=driver)
+    assert rows_of(spark.read.jdbc(url, "numbers", properties={"driver": driver})) == rows_of(old)
+    # Columns may come in another order; no table is left over.
+    export_tables(spark, {"numbers": old.where("x < 7").select("y", "x")}, url, driver=driver)
+    assert rows_of(spark.read.jdbc(url, "numbers", properties={"driver": driver})) == rows_of(old.where("x < 7"))
+    tables = spark.read.jdbc(url, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') t", properties={"driver": driver})
+    assert [r[0] for r in tables.collect()] == ["NUMBERS"]
+
+
 def test_export_error_names_table(spark):
     df = spark.createDataFrame([(1,)], "x INT")
     with pytest.raises(ExportError, match="broken_table"):

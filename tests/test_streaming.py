@@ -4,6 +4,7 @@ results equal the batch jobs, and a file without a documented column is refused.
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from retailstar.config import SOURCE_COLUMNS
 from retailstar.layers import Layers
-from retailstar.plans import audits
+from retailstar.plans import audits, silver
 from retailstar.plans.silver import AUDIT
 from retailstar.sources.raw import SourceError
 from retailstar.streaming import jobs as streams
@@ -81,6 +82,35 @@ def test_streams_with_state_refuse_file_without_documented_column(spark, waves,
     assert not os.path.exists(table)
 
 
+def test_file_that_lands_after_the_check_loses_no_rows(spark, waves, monkeypatch):
+    root, base, land, vendas = waves
+    landing, table, late = (os.path.join(base, x) for x in ("landing", "log", "late"))
+    land(0)
+    # A file deliberately missing the sale id, made for the test; it is replaced by a whole one afterwards.
+    rows = vendas.where("id_venda % 2 = 1").coalesce(1)
+    rows.drop("id_venda").write.parquet(late)
+    broken = next(f for f in os.listdir(late) if f.endswith(".parquet"))
+    check, calls = streams.check_arrivals, []
+
+    def check_then_land(*args):
+        check(*args)
+        if not calls:
+            shutil.copy(os.path.join(late, broken), os.path.join(landing, broken))
+        calls.append(args)
+
+    monkeypatch.setattr(streams, "check_arrivals", check_then_land)
+    with pytest.raises(Exception, match="id_venda"):
+        streams.keep_silver_sales(spark, landing, os.path.join(base, "c"), table)
+    assert streams.silver_sales_table(spark, table).count() == 0
+    rows.write.parquet(os.path.join(base, "whole"))
+    whole = next(f for f in os.listdir(os.path.join(base, "whole")) if f.endswith(".parquet"))
+    os.replace(os.path.join(base, "whole", whole), os.path.join(landing, broken))
+    streams.keep_silver_sales(spark, landing, os.path.join(base, "c"), table)
+    expected = silver.silver_sales(vendas.where("id_venda is not null"))
+    columns = [c for c in expected.columns if c != AUDIT]
+    assert rows_of(streams.silver_sales_table(spark, table), columns) == rows_of(expected, columns)
+
+
 def test_streams_equal_batch_jobs(spark, waves):
     root, base, land, vendas = waves
     landing = os.path.join(base, "landing")
