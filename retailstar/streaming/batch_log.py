@@ -46,21 +46,15 @@ def is_committed(spark: SparkSession, table_path: str, stream: str, batch_id: in
     return commits is not None and not commits.where(same).isEmpty()
 
 
-def append_batch(
-    df: DataFrame, table_path: str, checkpoint: str, batch_id: int, partition_by: str | None = None
-) -> bool:
+def append_batch(df: DataFrame, table_path: str, checkpoint: str, batch_id: int) -> bool:
     """Append ``df`` as micro-batch ``batch_id`` of the stream with this ``checkpoint``,
-    unless that batch is already committed; returns whether rows were written. ``partition_by`` names a column that
-    becomes a folder level, so readers filtering on it skip other folders."""
+    unless that batch is already committed; returns whether rows were written."""
     spark = df.sparkSession
     stream = stream_id(spark, checkpoint)
     if is_committed(spark, table_path, stream, batch_id):
         return False
     attempt = uuid.uuid4().hex
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{table_path}/{DATA}/batch_id={batch_id}/attempt={attempt}")
+    df.write.mode("errorifexists").parquet(f"{table_path}/{DATA}/batch_id={batch_id}/attempt={attempt}")
     spark.createDataFrame([(stream, batch_id, attempt)], LOG_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{table_path}/{COMMITS}")

@@ -13,29 +13,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.config import DEFAULT_PARAMS, SOURCE_SCHEMAS, Params
-from retailstar.operators import latest_per_key
-from retailstar.plans import audits, marts, silver, star, upserts
-from retailstar.sources.catalog import publish_table
+from retailstar.incremental import upsert_fact_sales
+from retailstar.plans import audits, upserts
+from retailstar.plans.upserts import DEFAULT_SIZES, PartSizes
 from retailstar.sources.raw import check_files
 from retailstar.streaming.batch_log import append_batch, ensure_log, read_appended
 
 
-SILVER_SALES_SCHEMA = (
-    "id_venda STRING, data_venda TIMESTAMP_NTZ, id_cliente STRING, id_produto STRING, canal_venda STRING, "
-    "quantidade INT, preco_unitario DECIMAL(10,2), receita_total DECIMAL(21,2), faixa_preco STRING, "
-    "data_da_venda DATE, ano_venda INT, mes_venda INT, dia_venda INT, dia_semana INT, hora_venda INT, "
-    "silver_processado_em TIMESTAMP"
-)
-SILVER_PRICES_SCHEMA = (
-    "preco_competidor_key STRING, id_produto STRING, nome_concorrente STRING, preco_concorrente DECIMAL(10,2), "
-    "data_coleta TIMESTAMP_NTZ, data_da_coleta DATE, silver_processado_em TIMESTAMP"
-)
-
-
 def read_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of ``table`` under ``landing``, read with the documented schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
@@ -56,20 +43,6 @@ def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int],
     return query
 
 
-def check_arrivals(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
-    """Check the files that arrived since the last call, each once, before a stream with state
-    reads them: behind an aggregation the file of a row is no longer known.
-
-    A file that lacks a documented column fails this call and, as it stays unchecked, every later
-    one until it is replaced."""
-    _run(
-        read_stream(spark, landing, table),
-        f"{checkpoint.rstrip('/')}/arrivals",
-        lambda batch, _: check_files(batch, table),
-        f"check_{table}",
-    )
-
-
 # ---------------------------------------------------------------- raw ingestion
 
 
@@ -120,167 +93,79 @@ def quarantined_sales(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------- upserting streams
 
 
-def _run_update(
-    stream: DataFrame, landing: str, table: str, checkpoint: str, handler: Callable[[DataFrame, int], None], name: str
+def _merge_arrivals(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    merge: Callable[[SparkSession, DataFrame], object],
+    name: str,
+    max_files_per_trigger: int | None,
 ) -> StreamingQuery:
-    """Run a stream with state on files of ``table``, of which each is checked before a batch with it is complete.
+    """Merge every micro-batch of arriving files into stored tables.
 
-    Files may land after the check that precedes the stream and still belong to its batches. So the arrivals are checked again within
-    each batch: one with a refused file fails, Spark keeps neither its progress nor its state, and the next run reads the same
-    files again."""
-    spark = stream.sparkSession
+    The stored tables know the current version of every key, so the stream itself keeps none: rows may be late by any
+    time, and a batch costs the parts of the tables that hold its keys. A batch merged again after a stop changes
+    nothing. A file without a documented column fails its batch, and every later run, until it is replaced."""
 
-    def checked(batch: DataFrame, batch_id: int) -> None:
-        check_arrivals(spark, landing, table, checkpoint)
-        handler(batch, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        check_files(batch, table)
+        merge(batch.sparkSession, batch)
 
-    query = (
-        stream.writeStream.queryName(name)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(checked)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    return _run(read_stream(spark, landing, table, max_files_per_trigger), checkpoint, handle, name)
 
 
 def keep_silver_sales(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
-    table_path: str,
+    namespace: str = "silver",
+    name: str = "silver_vendas",
     params: Params = DEFAULT_PARAMS,
+    sizes: PartSizes = DEFAULT_SIZES,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep silver sales current from arriving raw sales files.
-
-    The newest valid version per sale is a streaming aggregation (the same grouped
-    ``max(struct)`` as the batch build) whose state lives in the checkpoint, so late
-    versions of any age are compared with the current one and never dropped. In update
-    mode each micro-batch emits only the sales it touched; they are enriched and
-    appended exactly once to the change log at ``table_path``. Writes therefore grow
-    with the batch, not the table. Read the table with :func:`silver_sales_table`."""
-    check_arrivals(spark, landing, "vendas", checkpoint)
-    valid = silver.valid_sales(read_stream(spark, landing, "vendas", max_files_per_trigger), with_key=True)
-    latest = latest_per_key(valid, ["_key"], silver.SALE_VERSION_ORDER)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = silver.enrich_sales(batch, params, silver.audit_time(None))
-        append_batch(rows, table_path, checkpoint, batch_id)
-
-    ensure_log(spark, table_path)
-    return _run_update(latest, landing, "vendas", checkpoint, handle, "silver_sales")
+    """Keep the silver sales ``namespace.name`` current from arriving raw sales files: one row per sale, its
+    newest valid version."""
 
+    def merge(session: SparkSession, batch: DataFrame) -> None:
+        upserts.upsert_sales(session, batch, namespace, name, params, sizes)
 
-def silver_sales_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current silver sales kept by :func:`keep_silver_sales`: the newest version per
-    sale in the change log (a sale emitted again unchanged keeps one row)."""
-    log = read_appended(spark, table_path, SILVER_SALES_SCHEMA)
-    return latest_per_key(log, ["id_venda"], silver.SALE_VERSION_ORDER)
+    return _merge_arrivals(spark, landing, "vendas", checkpoint, merge, "silver_sales", max_files_per_trigger)
 
 
 def keep_competitor_prices(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
-    table_path: str,
+    namespace: str = "silver",
+    name: str = "silver_preco_competidores",
+    sizes: PartSizes = DEFAULT_SIZES,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep silver competitor prices current from arriving observation files: the last
-    valid observation per product, competitor and day, as a streaming aggregation whose
-    touched keys are appended exactly once to the change log at ``table_path``. A late
-    observation with an earlier time never replaces a later one. Read the table with
-    :func:`competitor_prices_table`."""
-    check_arrivals(spark, landing, "preco_competidores", checkpoint)
-    valid = silver.valid_prices(read_stream(spark, landing, "preco_competidores", max_files_per_trigger), True)
-    latest = silver.latest_prices(valid)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            silver.silver_price_key(F.col("id_produto"), F.col("nome_concorrente"), F.col("data_da_coleta")).alias(
-                "preco_competidor_key"
-            ),
-            "id_produto", "nome_concorrente", "preco_concorrente", "data_coleta", "data_da_coleta",
-            silver.audit_time(None).alias(silver.AUDIT),
-        )
-        append_batch(rows, table_path, checkpoint, batch_id)
+    """Keep the silver competitor prices ``namespace.name`` current from arriving observation files: the last valid
+    observation per product, competitor and day."""
 
-    ensure_log(spark, table_path)
-    return _run_update(latest, landing, "preco_competidores", checkpoint, handle, "competitor_prices")
+    def merge(session: SparkSession, batch: DataFrame) -> None:
+        upserts.upsert_prices(session, batch, namespace, name, sizes)
 
-
-def competitor_prices_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current silver competitor prices kept by :func:`keep_competitor_prices`."""
-    log = read_appended(spark, table_path, SILVER_PRICES_SCHEMA)
-    order = ["data_coleta", "preco_concorrente", "nome_concorrente", "id_produto", "data_da_coleta"]
-    return latest_per_key(log, ["preco_competidor_key"], order)
+    return _merge_arrivals(spark, landing, "preco_competidores", checkpoint, merge, "competitor_prices", max_files_per_trigger)
 
 
 def keep_sales_by_hour(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
-    sales_log: str,
-    namespace: str = "gold_sales",
-    name: str = "gold_sales_vendas_temporais",
+    prefix: str = "",
     params: Params = DEFAULT_PARAMS,
+    sizes: PartSizes = DEFAULT_SIZES,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the hourly sales mart ``namespace.name`` current from arriving raw sales.
-
-    The newest valid version per sale is a streaming aggregation (state in the
-    checkpoint). Each micro-batch carries the current versions of the sales it touched;
-    they are appended exactly once to a change log at ``sales_log``, partitioned by sale
-    date. The hours those sales left (their previous versions in the log) and entered
-    are then recomputed from the log, reading only the touched dates, and replaced in
-    the mart. An edit moves a sale's contribution; a late row is never dropped; a
-    replayed batch recomputes the same hours to the same values."""
-    check_arrivals(spark, landing, "vendas", checkpoint)
-    valid = silver.valid_sales(read_stream(spark, landing, "vendas", max_files_per_trigger), with_key=True)
-    latest = latest_per_key(valid, ["_key"], silver.SALE_VERSION_ORDER)
-    keys = ["data_venda", "hora_venda"]
-
-    def log_rows() -> DataFrame:
-        return read_appended(spark, sales_log, SILVER_SALES_SCHEMA)
+    """Keep the hourly sales mart current from arriving raw sales files, and with it the silver sales and the sales
+    fact, from which it recomputes the hours that gained or lost a sale. ``prefix`` is put before the names of all
+    namespaces. Don't run :func:`keep_silver_sales` on the same tables."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is used several times below; persisting it runs the stateful
-        # aggregation once per batch, as Spark recommends for foreachBatch.
-        rows = silver.enrich_sales(batch, params, silver.audit_time(None)).persist()
-        try:
-            _update_hours(rows, batch_id)
-        finally:
-            rows.unpersist()
-
-    def _update_hours(rows: DataFrame, batch_id: int) -> None:
-        append_batch(rows, sales_log, checkpoint, batch_id, partition_by="data_da_venda")
-        log = log_rows()
-        # Every version of a touched sale stays in the append-only log, so its rows
-        # give the hours the sale left as well as the hour it entered. They are bounded
-        # by the calendar (24 per day), not by the data: fixing them once keeps every
-        # later step on the same set, and their dates, as literals, prune the log's
-        # date folders.
-        ids = rows.select("id_venda").distinct()
-        versions = log.join(ids, "id_venda", "left_semi")
-        touched = versions.select(F.col("data_da_venda").alias("data_venda"), "hora_venda").distinct().collect()
-        hours = spark.createDataFrame(touched, "data_venda DATE, hora_venda INT")
-        dates = sorted({r[0] for r in touched})
-        in_hours = (
-            log.where(F.col("data_da_venda").isin(dates))
-            .select("id_venda", F.col("data_da_venda").alias("data_venda"), "hora_venda")
-            .join(hours, keys, "left_semi")
-        )
-        candidates = in_hours.select("id_venda").distinct()
-        current = latest_per_key(log.join(candidates, "id_venda", "left_semi"), ["id_venda"], silver.SALE_VERSION_ORDER)
-        fact = star.fact_sales(current).join(hours, keys, "left_semi")
-        fresh = marts.sales_by_hour(fact)
-        mart = upserts.stored_table(spark, namespace, name)
-        if mart is not None:
-            kept = mart.join(hours, keys, "left_anti")
-            fresh = kept.unionByName(fresh).select(*fresh.columns)
-        publish_table(fresh, namespace, name)
-
-    ensure_log(spark, sales_log)
-    return _run_update(latest, landing, "vendas", checkpoint, handle, "sales_by_hour")
+    def merge(session: SparkSession, batch: DataFrame) -> None:
+        upsert_fact_sales(session, batch, params, prefix, sizes)
+
+    return _merge_arrivals(spark, landing, "vendas", checkpoint, merge, "sales_by_hour", max_files_per_trigger)

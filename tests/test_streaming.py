@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from retailstar.config import SOURCE_COLUMNS
 from retailstar.layers import Layers
-from retailstar.plans import audits, silver
+from retailstar.plans import audits
 from retailstar.plans.silver import AUDIT
+from retailstar.plans.upserts import PartSizes, stored_table
 from retailstar.sources.raw import SourceError
 from retailstar.streaming import jobs as streams
 from retailstar.streaming.batch_log import append_batch
 from tests.conftest import rows_of
 
+# Small parts, so that a small batch leaves most of them alone.
+SIZES = PartSizes(sale_ids=500, price_days=60, others=4)
+
 
 @pytest.fixture()
 def waves(spark, scratch, data_dir):
@@ -69,77 +73,52 @@ def test_ingest_refuses_file_without_documented_column(spark, waves):
     assert issubclass(SourceError, RuntimeError)
 
 
-@pytest.mark.parametrize("job", [streams.keep_silver_sales, streams.keep_sales_by_hour])
-def test_streams_with_state_refuse_file_without_documented_column(spark, waves, job):
-    root, base, land, vendas = waves
-    landing, table = os.path.join(base, "landing"), os.path.join(base, "log")
-    land(0)
-    # A file deliberately missing the sale id, made for the test.
-    vendas.drop("id_venda").limit(5).coalesce(1).write.mode("append").parquet(landing)
-    for _ in range(2):
-        with pytest.raises(Exception, match="id_venda"):
-            job(spark, landing, os.path.join(base, "c"), table)
-    assert not os.path.exists(table)
-
-
-def test_file_that_lands_after_the_check_loses_no_rows(spark, waves, monkeypatch):
+def test_refused_file_loses_no_rows_once_it_is_replaced(spark, waves):
     root, base, land, vendas = waves
-    landing, table, late = (os.path.join(base, x) for x in ("landing", "log", "late"))
+    landing, name = os.path.join(base, "landing"), f"v_{uuid.uuid4().hex[:8]}"
     land(0)
     # A file deliberately missing the sale id, made for the test; it is replaced by a whole one afterwards.
     rows = vendas.where("id_venda % 2 = 1").coalesce(1)
-    rows.drop("id_venda").write.parquet(late)
-    broken = next(f for f in os.listdir(late) if f.endswith(".parquet"))
-    check, calls = streams.check_arrivals, []
-
-    def check_then_land(*args):
-        check(*args)
-        if not calls:
-            shutil.copy(os.path.join(late, broken), os.path.join(landing, broken))
-        calls.append(args)
-
-    monkeypatch.setattr(streams, "check_arrivals", check_then_land)
-    with pytest.raises(Exception, match="id_venda"):
-        streams.keep_silver_sales(spark, landing, os.path.join(base, "c"), table)
-    assert streams.silver_sales_table(spark, table).count() == 0
-    rows.write.parquet(os.path.join(base, "whole"))
-    whole = next(f for f in os.listdir(os.path.join(base, "whole")) if f.endswith(".parquet"))
-    os.replace(os.path.join(base, "whole", whole), os.path.join(landing, broken))
-    streams.keep_silver_sales(spark, landing, os.path.join(base, "c"), table)
-    expected = silver.silver_sales(vendas.where("id_venda is not null"))
-    columns = [c for c in expected.columns if c != AUDIT]
-    assert rows_of(streams.silver_sales_table(spark, table), columns) == rows_of(expected, columns)
+    files = {}
+    for kind, written in (("broken", rows.drop("id_venda")), ("whole", rows)):
+        written.write.parquet(os.path.join(base, kind))
+        files[kind] = next(os.path.join(base, kind, f) for f in os.listdir(os.path.join(base, kind)) if f.endswith(".parquet"))
+    shutil.copy(files["broken"], os.path.join(landing, "late.parquet"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="id_venda"):
+            streams.keep_silver_sales(spark, landing, os.path.join(base, "c"), "stream_test", name)
+    assert not spark.catalog.tableExists(f"stream_test.{name}")
+    shutil.copy(files["whole"], os.path.join(landing, "late.parquet"))
+    streams.keep_silver_sales(spark, landing, os.path.join(base, "c"), "stream_test", name)
+    expected = Layers(spark, root).silver_vendas.drop(AUDIT)
+    assert rows_of(spark.table(f"stream_test.{name}"), expected.columns) == rows_of(expected)
 
 
 def test_streams_equal_batch_jobs(spark, waves):
     root, base, land, vendas = waves
     landing = os.path.join(base, "landing")
     run = uuid.uuid4().hex[:8]
-    for i in (0, 1):
+    for i in (1, 0):
         land(i)
-        streams.keep_silver_sales(spark, landing, os.path.join(base, "c1"), os.path.join(base, "s"), max_files_per_trigger=1)
-        streams.keep_sales_by_hour(spark, landing, os.path.join(base, "c2"), os.path.join(base, "hlog"), "stream_test",
-                                   f"h_{run}", max_files_per_trigger=1)
+        streams.keep_silver_sales(spark, landing, os.path.join(base, "c1"), "stream_test", f"s_{run}", sizes=SIZES, max_files_per_trigger=1)
+        streams.keep_sales_by_hour(spark, landing, os.path.join(base, "c2"), f"h_{run}_", sizes=SIZES, max_files_per_trigger=1)
         streams.quarantine_sales(spark, landing, os.path.join(base, "q"), os.path.join(base, "c3"), 1)
     layers = Layers(spark, root)
     cols = [c for c in layers.silver_vendas.columns if c != AUDIT]
-    assert rows_of(streams.silver_sales_table(spark, os.path.join(base, "s")), cols) == rows_of(layers.silver_vendas, cols)
-    assert rows_of(spark.table(f"stream_test.h_{run}")) == rows_of(layers.vendas_temporais)
+    for namespace, name in (("stream_test", f"s_{run}"), (f"h_{run}_silver", "silver_vendas")):
+        assert rows_of(stored_table(spark, namespace, name), cols) == rows_of(layers.silver_vendas, cols)
+    assert rows_of(stored_table(spark, f"h_{run}_gold_sales", "gold_sales_vendas_temporais")) == rows_of(layers.vendas_temporais)
     assert rows_of(streams.quarantined_sales(spark, os.path.join(base, "q"))) == rows_of(audits.rejected_sales(layers.raw["vendas"]))
 
 
 def test_competitor_price_stream_equals_batch(spark, scratch, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     precos = spark.read.parquet(os.path.join(root, "preco_competidores.parquet"))
-    base = os.path.join(scratch, f"pstream-{uuid.uuid4().hex[:8]}")
+    base, name = os.path.join(scratch, f"pstream-{uuid.uuid4().hex[:8]}"), f"p_{uuid.uuid4().hex[:8]}"
+    late = F.coalesce(F.hour("data_coleta") < 12, F.lit(True))
     # Later observations land first, so late rows must not replace newer ones.
-    precos.where(F.dayofmonth("data_coleta") > 15).write.parquet(os.path.join(base, "landing"))
-    table = os.path.join(base, "table")
-    streams.keep_competitor_prices(spark, os.path.join(base, "landing"), os.path.join(base, "c"), table)
-    precos.where(~(F.dayofmonth("data_coleta") > 15) | F.col("data_coleta").isNull()).write.mode("append").parquet(
-        os.path.join(base, "landing")
-    )
-    streams.keep_competitor_prices(spark, os.path.join(base, "landing"), os.path.join(base, "c"), table)
-    layers = Layers(spark, root)
-    cols = [c for c in layers.silver_preco_competidores.columns if c != AUDIT]
-    assert rows_of(streams.competitor_prices_table(spark, table), cols) == rows_of(layers.silver_preco_competidores, cols)
+    for wave in (precos.where(~late), precos.where(late)):
+        wave.write.mode("append").parquet(os.path.join(base, "landing"))
+        streams.keep_competitor_prices(spark, os.path.join(base, "landing"), os.path.join(base, "c"), "stream_test", name)
+    expected = Layers(spark, root).silver_preco_competidores.drop(AUDIT)
+    assert rows_of(stored_table(spark, "stream_test", name), expected.columns) == rows_of(expected)
