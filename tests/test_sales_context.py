@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -111,3 +112,13 @@ def test_products_bought_together(spark, layers, block_products):
     expected = sorted(together_by_hand(sales.collect(), 10, 2), key=repr)
     assert expected
     assert rows_of(products_bought_together(sales, 10, 2, block_products)) == expected
+
+
+def test_largest_baskets_are_not_paired_out(spark):
+    # Made up: four customers who bought all of 30,000 products, and one who bought two of them.
+    products = spark.range(30_000).select(F.concat(F.lit("p"), F.col("id").cast("string")).alias("id_produto"))
+    everything = products.crossJoin(spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "id_cliente string"))
+    sales = everything.unionByName(spark.createDataFrame([("e", "p7"), ("e", "p8")], "id_cliente string, id_produto string"))
+    start = time.monotonic()
+    assert rows_of(products_bought_together(sales)) == [("p7", 1, "p8", 5, 1.0), ("p8", 1, "p7", 5, 1.0)]
+    assert time.monotonic() - start < 120  # 1.8 billion pairs would take far longer
