@@ -131,9 +131,11 @@ def token_bytes(bpe: ByteBpe) -> list[bytes]:
     return table
 
 
-def decode_bytes(ids: list[int], table: list[bytes]) -> bytes:
+def decode_bytes(ids: list[int], table: list[bytes] | ByteBpe) -> bytes:
     """The joined bytes of tokens. ``table`` comes from :func:`token_bytes`, which is to be called once per task:
-    finding it compares whole vocabularies."""
+    finding it compares whole vocabularies. For a few tokens a tokenizer may stand in its place."""
+    if isinstance(table, ByteBpe):
+        table = token_bytes(table)
     return b"".join(map(table.__getitem__, ids))
 
 
