@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from retailstar.operators.dedup import latest_per_key
 
+#: Tasks that may merge one part of a table.
+PART_SLICES = 8
+
 
 def merge_latest(
     stored: DataFrame | None,
     incoming: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    part: str | None = None,
 ) -> DataFrame:
     """The table after merging ``incoming`` into ``stored``: per key, the row that is
     greatest by ``order``. When the stored row and an incoming row are equal on every
@@ -23,9 +27,16 @@ def merge_latest(
     was cut into batches or in which order they came.
 
     ``order`` must cover every business column (audit columns excepted), so that rows
-    equal on it are the same version."""
+    equal on it are the same version. ``incoming`` may hold several versions of a key.
+
+    ``part`` names a column that is the same for all rows of a key. The rows are then shuffled once, so that each
+    task merges slices of few parts and can write them as they are."""
     columns = incoming.columns
     parts = incoming.select(*columns, F.lit(0).alias("_stored"))
     if stored is not None:
         parts = stored.select(*columns, F.lit(1).alias("_stored")).unionByName(parts)
+    keys = list(keys)
+    if part is not None:
+        parts = parts.withColumn("_slice", F.pmod(F.xxhash64(*keys), F.lit(PART_SLICES))).repartition(part, "_slice")
+        keys = [part, "_slice", *keys]
     return latest_per_key(parts, keys, list(order) + ["_stored"], keep=columns)

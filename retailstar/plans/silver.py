@@ -138,19 +138,28 @@ def valid_sales(vendas: DataFrame, with_key: bool = False) -> DataFrame:
 SALE_VERSION_ORDER = ("data_venda", "id_cliente", "id_produto", "canal_venda", "quantidade", "preco_unitario")
 
 
-def enrich_sales(latest: DataFrame, params: Params, run_time: Column) -> DataFrame:
-    """Revenue, band and date parts of deduplicated sales."""
+def sale_parts() -> dict[str, Column]:
+    """Revenue and date parts, which follow from the other columns of a sale."""
     ts = F.col("data_venda")
+    return {
+        "receita_total": F.col("quantidade") * F.col("preco_unitario"),
+        "data_da_venda": F.to_date(ts),
+        "ano_venda": F.year(ts),
+        "mes_venda": F.month(ts),
+        "dia_venda": F.dayofmonth(ts),
+        "dia_semana": weekday_number(ts),
+        "hora_venda": F.hour(ts),
+    }
+
+
+def enrich_sales(latest: DataFrame, params: Params, run_time: Column) -> DataFrame:
+    """Revenue, band and date parts of sales."""
+    revenue, *dates = (value.alias(name) for name, value in sale_parts().items())
     return latest.select(
         "id_venda", "data_venda", "id_cliente", "id_produto", "canal_venda", "quantidade", "preco_unitario",
-        (F.col("quantidade") * F.col("preco_unitario")).alias("receita_total"),
+        revenue,
         sale_price_band("preco_unitario", params.sale_cheap_max, params.sale_mid_max).alias("faixa_preco"),
-        F.to_date(ts).alias("data_da_venda"),
-        F.year(ts).alias("ano_venda"),
-        F.month(ts).alias("mes_venda"),
-        F.dayofmonth(ts).alias("dia_venda"),
-        weekday_number(ts).alias("dia_semana"),
-        F.hour(ts).alias("hora_venda"),
+        *dates,
         run_time.alias(AUDIT),
     )
 
@@ -158,8 +167,8 @@ def enrich_sales(latest: DataFrame, params: Params, run_time: Column) -> DataFra
 def silver_sales(vendas: DataFrame, params: Params = DEFAULT_PARAMS, run_time: dt.datetime | None = None) -> DataFrame:
     """Clean, validate and deduplicate sales: one row per ``id_venda``, the newest
     valid version (ties to the greatest customer, product, channel, quantity, price)."""
-    latest = latest_per_key(valid_sales(vendas, with_key=True), ["_key"], SALE_VERSION_ORDER)
-    return enrich_sales(latest, params, audit_time(run_time))
+    latest = latest_per_key(valid_sales(vendas, with_key=True).drop("id_venda"), ["_key"], SALE_VERSION_ORDER)
+    return enrich_sales(latest.withColumn("id_venda", id_text("_key")), params, audit_time(run_time))
 
 
 # ---------------------------------------------------------------- customers
@@ -179,11 +188,15 @@ def typed_customers(clientes: DataFrame) -> DataFrame:
 CUSTOMER_VERSION_ORDER = ("data_cadastro", "nome_cliente", "estado", "pais")
 
 
+def customer_rows(typed: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
+    return typed.select(*CUSTOMER_COLUMNS[:-1], audit_time(run_time).alias(AUDIT))
+
+
 def silver_customers(clientes: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
     """One row per customer: the latest registration (NULL dates lose), ties to the
     greatest name, state and country."""
     latest = latest_per_key(typed_customers(clientes), ["_key"], CUSTOMER_VERSION_ORDER)
-    return latest.select(*CUSTOMER_COLUMNS[:-1], audit_time(run_time).alias(AUDIT))
+    return customer_rows(latest, run_time)
 
 
 # ---------------------------------------------------------------- products
@@ -317,21 +330,26 @@ def latest_prices(valid: DataFrame) -> DataFrame:
         F.lower("nome_concorrente").alias("_name_key"),
         F.to_date("data_coleta").alias("data_da_coleta"),
     )
-    return latest_per_key(
+    shown = ["nome_concorrente", "preco_concorrente", "data_coleta", "data_da_coleta"]
+    latest = latest_per_key(
         keyed,
         ["_key", "_name_key", "data_da_coleta"],
         ["data_coleta", "preco_concorrente", "nome_concorrente"],
-        keep=["id_produto", "nome_concorrente", "preco_concorrente", "data_coleta", "data_da_coleta"],
+        keep=["_key", *shown],
     )
+    return latest.select(id_text("_key").alias("id_produto"), *shown)
 
 
 def silver_competitor_prices(precos: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
-    latest = latest_prices(valid_prices(precos, with_key=True))
-    return latest.select(
-        silver_price_key(F.col("id_produto"), F.col("nome_concorrente"), F.col("data_da_coleta")).alias(
-            "preco_competidor_key"
-        ),
-        "id_produto", "nome_concorrente", "preco_concorrente", "data_coleta", "data_da_coleta",
+    return price_rows(latest_prices(valid_prices(precos, with_key=True)), run_time)
+
+
+def price_rows(valid: DataFrame, run_time: dt.datetime | None = None) -> DataFrame:
+    """Valid observations with the columns of the silver table."""
+    day = F.to_date("data_coleta")
+    return valid.select(
+        silver_price_key(F.col("id_produto"), F.col("nome_concorrente"), day).alias("preco_competidor_key"),
+        "id_produto", "nome_concorrente", "preco_concorrente", "data_coleta", day.alias("data_da_coleta"),
         audit_time(run_time).alias(AUDIT),
     )
 

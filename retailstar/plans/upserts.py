@@ -10,7 +10,7 @@ order and observations are cut by date, so new ones lie in few parts. Readers ne
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,14 +57,30 @@ def stored_table(spark: SparkSession, namespace: str, name: str) -> DataFrame |
     return spark.table(fq)
 
 
+def _merge(
+    stored: DataFrame | None,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str] | None = None,
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`merge_latest`, by part if the rows have one. Only ``columns`` are shuffled; ``derived`` ones follow from them."""
+    part = PART if PART in incoming.columns else None
+    wanted = [*(columns or (c for c in incoming.columns if c != PART)), *([part] if part else [])]
+    merged = merge_latest(stored.select(*wanted) if stored is not None else None, incoming.select(*wanted), keys, order, part)
+    return merged.withColumns(dict(derived or {})).select(*incoming.columns)
+
+
 def merge_sales(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Newest valid version per sale id."""
-    return merge_latest(stored, incoming, ["id_venda"], silver.SALE_VERSION_ORDER)
+    columns = ["id_venda", *silver.SALE_VERSION_ORDER, "faixa_preco", silver.AUDIT]
+    return _merge(stored, incoming, ["id_venda"], silver.SALE_VERSION_ORDER, columns, silver.sale_parts())
 
 
 def merge_customers(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Latest registration per customer."""
-    return merge_latest(stored, incoming, ["id_cliente"], silver.CUSTOMER_VERSION_ORDER)
+    return _merge(stored, incoming, ["id_cliente"], silver.CUSTOMER_VERSION_ORDER)
 
 
 def merge_products(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
@@ -76,26 +92,38 @@ def merge_products(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
         return df.select("*", catalogued)
 
     order = ["_catalogued", *silver.PRODUCT_VERSION_ORDER, "faixa_preco", "status_cadastro"]
-    merged = merge_latest(flag(stored) if stored is not None else None, flag(incoming), ["id_produto"], order)
+    merged = _merge(flag(stored) if stored is not None else None, flag(incoming), ["id_produto"], order)
     return merged.drop("_catalogued")
 
 
 def merge_prices(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Last valid observation per product, competitor and day (the silver key)."""
-    order = ["data_coleta", "preco_concorrente", "nome_concorrente", "id_produto", "data_da_coleta"]
-    return merge_latest(stored, incoming, ["preco_competidor_key"], order)
+    name = F.lower("nome_concorrente").alias("_name_key")
+    columns = ["id_produto", "_name_key", "data_da_coleta", "data_coleta", "preco_concorrente", "nome_concorrente", silver.AUDIT]
+    key = silver.silver_price_key(F.col("id_produto"), F.col("nome_concorrente"), F.col("data_da_coleta"))
+    merged = _merge(
+        stored.select("*", name) if stored is not None else None,
+        incoming.select("*", name),
+        columns[:3],
+        columns[3:6],
+        columns,
+        {"preco_competidor_key": key},
+    )
+    return merged.drop("_name_key")
 
 
 def merge_into(incoming: DataFrame, namespace: str, name: str, part: Column, merge: Merge) -> list[str]:
     """Merge ``incoming`` into the stored table and publish the result; returns the parts that it touched.
 
-    ``incoming`` is computed twice, first for its keys alone."""
+    ``incoming`` may hold several versions of a key. It is computed twice, first for its parts alone."""
     spark = incoming.sparkSession
+    incoming = incoming.withColumn(PART, part)
     before = ensure_parts(spark, namespace, name, part)
-    touched = touched_parts(incoming.select(part.alias(PART)))
+    touched = touched_parts(incoming)
     if touched or before is None:
-        merged = merge(read_parts(spark, before, touched), incoming)
-        publish_version(spark, namespace, name, write_parts(merged.withColumn(PART, part), namespace, name, touched))
+        stored = read_parts(spark, before, touched)
+        merged = merge(stored.withColumn(PART, part) if stored is not None else None, incoming)
+        publish_version(spark, namespace, name, write_parts(merged, namespace, name, touched))
     return touched
 
 
@@ -106,12 +134,14 @@ def _now() -> dt.datetime:
 def upsert_sales(spark: SparkSession, vendas: DataFrame, namespace: str = "silver", name: str = "silver_vendas",
                  params: Params = DEFAULT_PARAMS, sizes: PartSizes = DEFAULT_SIZES) -> list[str]:
     """Merge a batch of raw sales into ``namespace.name``; returns the parts that it touched."""
-    return merge_into(silver.silver_sales(vendas, params, _now()), namespace, name, sale_part(sizes), merge_sales)
+    incoming = silver.enrich_sales(silver.valid_sales(vendas), params, silver.audit_time(_now()))
+    return merge_into(incoming, namespace, name, sale_part(sizes), merge_sales)
 
 
 def upsert_customers(spark: SparkSession, clientes: DataFrame, namespace: str = "silver", name: str = "silver_clientes",
                      sizes: PartSizes = DEFAULT_SIZES) -> list[str]:
-    return merge_into(silver.silver_customers(clientes, _now()), namespace, name, hash_part("id_cliente", sizes.others), merge_customers)
+    incoming = silver.customer_rows(silver.typed_customers(clientes), _now())
+    return merge_into(incoming, namespace, name, hash_part("id_cliente", sizes.others), merge_customers)
 
 
 def upsert_products(spark: SparkSession, produtos: DataFrame, vendas: DataFrame, precos: DataFrame,
@@ -123,7 +153,8 @@ def upsert_products(spark: SparkSession, produtos: DataFrame, vendas: DataFrame,
 
 def upsert_prices(spark: SparkSession, precos: DataFrame, namespace: str = "silver", name: str = "silver_preco_competidores",
                   sizes: PartSizes = DEFAULT_SIZES) -> list[str]:
-    return merge_into(silver.silver_competitor_prices(precos, _now()), namespace, name, price_part(sizes), merge_prices)
+    incoming = silver.price_rows(silver.valid_prices(precos), _now())
+    return merge_into(incoming, namespace, name, price_part(sizes), merge_prices)
 
 
 def sale_part(sizes: PartSizes = DEFAULT_SIZES) -> Column:

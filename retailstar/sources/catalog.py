@@ -29,6 +29,10 @@ LAYER_NAMESPACES = {
 }
 
 
+#: Compression of stored tables. Ids and keys, most of their bytes, shrink little with Spark's default.
+COMPRESSION = "zstd"
+
+
 def quoted(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -88,7 +92,7 @@ def write_version(
     """
     location = "/".join(version_location(df.sparkSession, namespace, name, root))
     out = df if observation is None else df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    out.write.mode("errorifexists").parquet(location)
+    out.write.mode("errorifexists").option("compression", COMPRESSION).parquet(location)
     return location
 
 

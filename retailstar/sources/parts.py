@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.sources.catalog import drop_other_kind, ensure_namespace, quoted, version_location
+from retailstar.sources.catalog import COMPRESSION, drop_other_kind, ensure_namespace, quoted, version_location
 
 #: Column that names the part of a row; tables are read without it.
 PART = "_part"
@@ -68,11 +68,11 @@ def read_parts(spark: SparkSession, version: str | None, parts: Iterable[str]) -
 def write_parts(rows: DataFrame, namespace: str, name: str, parts: Iterable[str]) -> str:
     """Write a new version in which ``rows`` (with ``_part``) replace the given parts, and return its catalog table.
 
-    Every given part must have rows. Readers do not see the version until :func:`publish_version`. A large
-    part is written by several tasks."""
+    Every given part must have rows. Readers do not see the version until :func:`publish_version`. Each task writes a
+    file for every part that it has rows of, so rows are to come with few parts in a task."""
     spark = rows.sparkSession
     base, stamp = version_location(spark, namespace, name)
-    rows.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(f"{base}/{stamp}")
+    rows.write.partitionBy(PART).option("compression", COMPRESSION).parquet(f"{base}/{stamp}")
     before = current_version(spark, namespace, name)
     written = (_partitions(spark, before) if before else {}) | dict.fromkeys(parts, stamp)
     ensure_namespace(spark, _VERSIONS)
@@ -104,5 +104,6 @@ def ensure_parts(spark: SparkSession, namespace: str, name: str, part: Column) -
     if current_version(spark, namespace, name) is None and spark.catalog.tableExists(f"{namespace}.{name}"):
         spark.catalog.refreshTable(f"{namespace}.{name}")
         rows = spark.table(f"{namespace}.{name}").withColumn(PART, part)
-        publish_version(spark, namespace, name, write_parts(rows, namespace, name, touched_parts(rows)))
+        dealt = rows.hint("rebalance", F.col(PART))
+        publish_version(spark, namespace, name, write_parts(dealt, namespace, name, touched_parts(rows)))
     return current_version(spark, namespace, name)

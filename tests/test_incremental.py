@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar import incremental
-from retailstar.config import SOURCE_COLUMNS
+from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS
 from retailstar.layers import Layers
+from retailstar.plans import silver, upserts
 from retailstar.plans.silver import AUDIT
 from retailstar.plans.upserts import PartSizes
 from retailstar.refresh import GOLD_TABLES, MART_TABLES, SILVER_TABLES, full_refresh
+from retailstar.sources.parts import PART
+from retailstar.sources.raw import read_source
 from tests.conftest import rows_of
 
 TABLES = SILVER_TABLES + GOLD_TABLES + MART_TABLES
@@ -111,3 +114,12 @@ def test_batches_and_full_refreshes_take_turns(spark, data_dir):
         assert published_rows(spark, "") == expected
     full_refresh(spark, root)
     assert published_rows(spark, "") == expected
+
+
+def test_a_merge_shuffles_its_rows_once(spark, sf001):
+    sales = silver.enrich_sales(silver.valid_sales(read_source(spark, sf001, "vendas")), DEFAULT_PARAMS, silver.audit_time(None))
+    prices = silver.price_rows(silver.valid_prices(read_source(spark, sf001, "preco_competidores")))
+    for rows, part, merge in ((sales, upserts.sale_part(), upserts.merge_sales), (prices, upserts.price_part(), upserts.merge_prices)):
+        dealt = rows.withColumn(PART, part)
+        plan = merge(dealt, dealt)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
