@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS, Params
-from retailstar.plans import marts, silver, star, upserts
+from retailstar.plans import marts, star, upserts
 from retailstar.plans.upserts import DEFAULT_SIZES, PartSizes, sale_part, stored_table
 from retailstar.refresh import BRONZE_VIEWS, DEFAULT_THREADS, GOLD_TABLES, MART_TABLES, SILVER_TABLES, bronze_select_sql, store_tags
 from retailstar.sources.catalog import publish_table, publish_view
@@ -51,30 +51,44 @@ def refresh_hours(spark: SparkSession, fact: DataFrame, hours: DataFrame, namesp
 
     The hours are bounded by the calendar. Their dates reach the scan of the fact as a filter, and its parts follow the order of sales, so
     that files without any of these dates are skipped."""
-    touched = hours.distinct().collect()
+    touched, mart = hours.distinct().collect(), stored_table(spark, namespace, name)
+    if mart is not None and not touched:
+        return mart
     dates = sorted({r[0] for r in touched})
     wanted = F.broadcast(spark.createDataFrame(touched, "data_venda DATE, hora_venda INT"))
     fresh = marts.sales_by_hour(fact.where(F.col("data_venda").isin(dates)).join(wanted, HOUR, "left_semi"))
-    mart = stored_table(spark, namespace, name)
     if mart is not None:
         fresh = fresh.unionByName(mart.join(wanted, HOUR, "left_anti"))
     return publish_table(fresh, namespace, name)
 
 
-def refresh_fact_sales(
-    spark: SparkSession, vendas: DataFrame, touched: list[str], prefix: str = "", sizes: PartSizes = DEFAULT_SIZES
-) -> DataFrame:
+def hour_digests(fact: DataFrame) -> DataFrame:
+    """A digest of the sales of every hour: ``data_venda``, ``hora_venda`` and ``digest``. Tasks combine it before the shuffle."""
+    row = F.xxhash64(*fact.columns, *(F.isnull(c) for c in fact.columns))
+    return fact.groupBy(*HOUR).agg(F.struct(F.count(F.lit(1)).alias("sales"), F.bit_xor(row).alias("rows")).alias("digest"))
+
+
+def changed_hours(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Hours whose sales differ between two versions of the sales fact, or of the same parts of it. A difference is missed with a
+    probability of 2 to the power of -64."""
+    same = (F.count(F.lit(1)) == 2) & (F.count_distinct("digest") == 1)
+    versions = hour_digests(before).unionByName(hour_digests(after))
+    return versions.groupBy(*HOUR).agg(same.alias("same")).where("not same").select(*HOUR)
+
+
+def refresh_fact_sales(spark: SparkSession, touched: list[str], prefix: str = "", sizes: PartSizes = DEFAULT_SIZES) -> DataFrame:
     """Bring the sales fact and the hourly mart up to date after a batch of raw sales was merged into the silver
     sales, where it touched the given parts.
 
-    The hours that a sale left are known from the fact as it was. It is therefore replaced last: if a run stops before, the
+    The hours that gained or lost a sale are known from the fact as it was. It is therefore replaced last: if a run stops before, the
     next one with this batch finds the same hours."""
     fact, part = f"{prefix}gold.gold_fct_vendas", sale_part(sizes)
     after = carry_parts(spark, f"{prefix}silver.silver_vendas", fact, part, touched, star.fact_sales)
     before = current_version(spark, *fact.split("."))
-    ids = silver.valid_sales(vendas).select("id_venda").distinct()
-    versions = [read_parts(spark, v, touched).select("id_venda", *HOUR) for v in (before, after) if v]
-    hours = reduce(DataFrame.unionByName, versions).join(ids, "id_venda", "left_semi").select(*HOUR)
+    if before is None:
+        hours = spark.table(after).select(*HOUR)
+    else:
+        hours = changed_hours(read_parts(spark, before, touched), read_parts(spark, after, touched))
     refresh_hours(spark, spark.table(after), hours, f"{prefix}gold_sales", "gold_sales_vendas_temporais")
     return publish_version(spark, *fact.split("."), after)
 
@@ -86,7 +100,7 @@ def upsert_fact_sales(
 
     An edited sale leaves its old hour, and an hour without sales vanishes. Merging a batch again changes nothing."""
     touched = upserts.upsert_sales(spark, vendas, f"{prefix}silver", "silver_vendas", params, sizes)
-    return refresh_fact_sales(spark, vendas, touched, prefix, sizes)
+    return refresh_fact_sales(spark, touched, prefix, sizes)
 
 
 def add_to_raw(spark: SparkSession, rows: DataFrame, name: str, batch: str, prefix: str = "") -> DataFrame:
@@ -136,7 +150,7 @@ def incremental_refresh(
 
     customer, product = upserts.hash_part("id_cliente", sizes.others), upserts.hash_part("id_produto", sizes.others)
     facts = [
-        pool.submit(refresh_fact_sales, spark, raw["vendas"], touched["vendas"], prefix, sizes),
+        pool.submit(refresh_fact_sales, spark, touched["vendas"], prefix, sizes),
         pool.submit(carry, "silver_preco_competidores", "gold_fct_precos_competidores", upserts.price_part(sizes), touched["precos"], star.fact_competitor_prices),
         pool.submit(carry, "silver_clientes", "gold_dim_clientes", customer, touched["clientes"], star.dim_customers),
         pool.submit(carry, "silver_produtos", "gold_dim_produtos", product, touched["produtos"], star.dim_products),

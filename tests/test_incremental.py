@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -123,3 +124,16 @@ def test_a_merge_shuffles_its_rows_once(spark, sf001):
         dealt = rows.withColumn(PART, part)
         plan = merge(dealt, dealt)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1
+
+
+def test_hours_with_other_sales_are_found_without_a_shuffle_of_the_sales(spark):
+    # Made up: one sale moves to another hour, one swaps two values, one of two in an hour vanishes, one stays.
+    schema = "id_venda string, id_cliente string, id_produto string, data_venda date, hora_venda int"
+    day = dt.date(2025, 1, 1)
+    old = spark.createDataFrame([("1", "7", "8", day, 1), ("2", None, "8", day, 2), ("3", "7", "8", day, 3), ("4", "7", "8", day, 3), ("5", "7", "8", day, 4)], schema)
+    new = spark.createDataFrame([("1", "7", "8", day, 5), ("2", "8", None, day, 2), ("3", "7", "8", day, 3), ("5", "7", "8", day, 4)], schema)
+    hours = incremental.changed_hours(old, new)
+    assert sorted(r.hora_venda for r in hours.collect()) == [1, 2, 3, 5]
+    plan = hours._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "hashpartitioning(id_venda" not in plan
+    assert incremental.changed_hours(old, old).isEmpty()
