@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import time
 from collections import defaultdict
+from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
 
@@ -17,7 +18,7 @@ from retailstar.layers import Layers
 from retailstar.operators.asof import last_known
 from retailstar.plans import silver
 from retailstar.plans.baskets import products_bought_together
-from retailstar.plans.market import market_price_at_sale
+from retailstar.plans.market import market_price_at_sale, market_tasks
 from tests.conftest import rows_of
 
 
@@ -47,6 +48,21 @@ def test_market_price_at_sale(spark, layers):
     assert rows_of(market_price_at_sale(layers.silver_vendas, observations, slice_rows=50)) == expected
 
 
+def test_tasks_of_market_prices_follow_the_rows(spark):
+    start = dt.datetime(2024, 1, 1)
+    # Made up: a sale an hour after each observation, by two competitors in turn.
+    asked = [("p", f"Shop {i % 2}", Decimal(10 + i), start + dt.timedelta(days=i)) for i in range(10)]
+    sold = [(str(i), "p", start + dt.timedelta(days=i, hours=1), Decimal(20)) for i in range(10)]
+    prices = spark.createDataFrame(asked, "id_produto string, nome_concorrente string, preco_concorrente decimal(10,2), data_coleta timestamp_ntz")
+    sales = spark.createDataFrame(sold, "id_venda string, id_produto string, data_venda timestamp_ntz, preco_unitario decimal(10,2)")
+    assert market_tasks(10, prices) is None
+    tasks = market_tasks(10, prices, task_rows=3)
+    assert tasks == 10
+    found = market_price_at_sale(sales, prices, tasks=tasks)
+    assert found.rdd.getNumPartitions() == tasks
+    assert {int(r.id_venda): r.menor_preco for r in found.collect()} == {i: 10 + max(i - 1, 0) for i in range(10)}
+
+
 def test_last_known_value_with_ties_and_slices(spark):
     start = dt.datetime(2024, 1, 1)
     # Made up: a frequent key with values hours apart, times that tie, a null key, a key without values.
