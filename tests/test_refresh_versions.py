@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import time
 import uuid
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +16,9 @@ from retailstar import published
 from retailstar.config import SOURCE_COLUMNS
 from retailstar.plans.changes import TABLE_KEYS, table_changes
 from retailstar.plans.silver import AUDIT
-from retailstar.refresh import GOLD_TABLES, MART_TABLES, SILVER_TABLES, full_refresh, guarded_refresh
+from retailstar.refresh import GOLD_TABLES, MART_TABLES, SILVER_TABLES, RefreshError, full_refresh, guarded_refresh, write_layer
 from retailstar.sources.refresh_log import refreshes, tables_as_of
+from retailstar.sources.workspace import warehouse_dir
 from tests.conftest import normalise, rows_of
 
 STORED = SILVER_TABLES + GOLD_TABLES + MART_TABLES
@@ -88,3 +92,20 @@ def test_changes_of_nulls_numbers_and_columns(spark):
     }
     wider = old.withColumn("extra", F.when(F.col("k") == 1, 7))
     assert [(r.row_key, r.changed_columns) for r in table_changes(old, wider, ["day", "k"]).collect()] == [("2025-01-02|1", ["extra"])]
+
+
+def test_failing_table_ends_the_writes_of_its_layer(spark):
+    name = f"slow_{uuid.uuid4().hex[:8]}"
+    slow = spark.range(20_000_000_000).agg(F.max(F.xxhash64("id")).alias("x"))
+    tables = [("silver", "silver", name, "slow"), ("silver", "silver", "broken", "broken")]
+
+    def stop(table):
+        if table == "broken":
+            while not spark.sparkContext.statusTracker().getActiveJobsIds():  # until the other table is being written
+                time.sleep(0.1)
+            raise ValueError("stopped")
+
+    with pytest.raises(RefreshError, match="broken"):
+        write_layer(SimpleNamespace(spark=spark, slow=slow), tables, stop)
+    assert not glob.glob(f"{warehouse_dir(spark).removeprefix('file:')}/silver.db/{name}/*/_SUCCESS")
+    assert spark.range(3).count() == 3
