@@ -10,6 +10,7 @@ order and observations are cut by date, so new ones lie in few parts. Readers ne
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,16 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.config import DEFAULT_PARAMS, Params
-from retailstar.operators.merge import merge_latest
+from retailstar.operators.merge import merge_latest, part_rows
 from retailstar.plans import silver
 from retailstar.sources.parts import (
     PART,
+    counted_parts,
     ensure_parts,
     hash_part,
     publish_version,
     range_part,
     read_parts,
-    touched_parts,
     write_parts,
 )
 
@@ -43,7 +44,8 @@ class PartSizes:
 
 
 DEFAULT_SIZES = PartSizes()
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+#: Merges stored and incoming rows, given the number of both in every part.
+Merge = Callable[[DataFrame | None, DataFrame, Mapping[str, int] | None], DataFrame]
 
 
 def stored_table(spark: SparkSession, namespace: str, name: str) -> DataFrame | None:
@@ -64,26 +66,27 @@ def _merge(
     order: Sequence[str],
     columns: Sequence[str] | None = None,
     derived: Mapping[str, Column] | None = None,
+    counts: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """:func:`merge_latest`, by part if the rows have one. Only ``columns`` are shuffled; ``derived`` ones follow from them."""
     part = PART if PART in incoming.columns else None
     wanted = [*(columns or (c for c in incoming.columns if c != PART)), *([part] if part else [])]
-    merged = merge_latest(stored.select(*wanted) if stored is not None else None, incoming.select(*wanted), keys, order, part)
+    merged = merge_latest(stored.select(*wanted) if stored is not None else None, incoming.select(*wanted), keys, order, part, counts)
     return merged.withColumns(dict(derived or {})).select(*incoming.columns)
 
 
-def merge_sales(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def merge_sales(stored: DataFrame | None, incoming: DataFrame, counts: Mapping[str, int] | None = None) -> DataFrame:
     """Newest valid version per sale id."""
     columns = ["id_venda", *silver.SALE_VERSION_ORDER, "faixa_preco", silver.AUDIT]
-    return _merge(stored, incoming, ["id_venda"], silver.SALE_VERSION_ORDER, columns, silver.sale_parts())
+    return _merge(stored, incoming, ["id_venda"], silver.SALE_VERSION_ORDER, columns, silver.sale_parts(), counts)
 
 
-def merge_customers(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def merge_customers(stored: DataFrame | None, incoming: DataFrame, counts: Mapping[str, int] | None = None) -> DataFrame:
     """Latest registration per customer."""
-    return _merge(stored, incoming, ["id_cliente"], silver.CUSTOMER_VERSION_ORDER)
+    return _merge(stored, incoming, ["id_cliente"], silver.CUSTOMER_VERSION_ORDER, counts=counts)
 
 
-def merge_products(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def merge_products(stored: DataFrame | None, incoming: DataFrame, counts: Mapping[str, int] | None = None) -> DataFrame:
     """Catalog rows replace older catalog rows and placeholders; a placeholder never
     replaces a catalog row."""
     catalogued = (F.col("status_cadastro") == "CADASTRADO").alias("_catalogued")
@@ -92,11 +95,11 @@ def merge_products(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
         return df.select("*", catalogued)
 
     order = ["_catalogued", *silver.PRODUCT_VERSION_ORDER, "faixa_preco", "status_cadastro"]
-    merged = _merge(flag(stored) if stored is not None else None, flag(incoming), ["id_produto"], order)
+    merged = _merge(flag(stored) if stored is not None else None, flag(incoming), ["id_produto"], order, counts=counts)
     return merged.drop("_catalogued")
 
 
-def merge_prices(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def merge_prices(stored: DataFrame | None, incoming: DataFrame, counts: Mapping[str, int] | None = None) -> DataFrame:
     """Last valid observation per product, competitor and day (the silver key)."""
     name = F.lower("nome_concorrente").alias("_name_key")
     columns = ["id_produto", "_name_key", "data_da_coleta", "data_coleta", "preco_concorrente", "nome_concorrente", silver.AUDIT]
@@ -108,6 +111,7 @@ def merge_prices(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
         columns[3:6],
         columns,
         {"preco_competidor_key": key},
+        counts,
     )
     return merged.drop("_name_key")
 
@@ -115,14 +119,18 @@ def merge_prices(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
 def merge_into(incoming: DataFrame, namespace: str, name: str, part: Column, merge: Merge) -> list[str]:
     """Merge ``incoming`` into the stored table and publish the result; returns the parts that it touched.
 
-    ``incoming`` may hold several versions of a key. It is computed twice, first for its parts alone."""
+    ``incoming`` may hold several versions of a key. It is computed twice, first to count the rows of its parts."""
     spark = incoming.sparkSession
     incoming = incoming.withColumn(PART, part)
     before = ensure_parts(spark, namespace, name, part)
-    touched = touched_parts(incoming)
+    counts = Counter(counted_parts(incoming))
+    touched = sorted(counts)
     if touched or before is None:
         stored = read_parts(spark, before, touched)
-        merged = merge(stored.withColumn(PART, part) if stored is not None else None, incoming)
+        if stored is not None:
+            counts += part_rows(spark.table(before).where(F.col(PART).isin(touched)), PART)
+            stored = stored.withColumn(PART, part)
+        merged = merge(stored, incoming, counts)
         publish_version(spark, namespace, name, write_parts(merged, namespace, name, touched))
     return touched
 

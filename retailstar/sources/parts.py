@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailstar.operators.merge import part_rows
 from retailstar.sources.catalog import COMPRESSION, drop_other_kind, ensure_namespace, quoted, version_location
 
 #: Column that names the part of a row; tables are read without it.
@@ -53,7 +54,12 @@ def _partitions(spark: SparkSession, version: str) -> dict[str, str]:
 
 def touched_parts(rows: DataFrame) -> list[str]:
     """The parts of ``rows``."""
-    found = sorted(r[0] for r in rows.select(PART).distinct().collect())
+    return sorted(counted_parts(rows))
+
+
+def counted_parts(rows: DataFrame) -> dict[str, int]:
+    """The parts of ``rows`` and how many rows each has."""
+    found = part_rows(rows, PART)
     for part in found:
         if not _SAFE_PART.fullmatch(part):
             raise ValueError(f"'{part}' cannot name a part of a table")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from retailstar import incremental
 from retailstar.config import DEFAULT_PARAMS, SOURCE_COLUMNS
 from retailstar.layers import Layers
+from retailstar.operators import merge
 from retailstar.plans import silver, upserts
 from retailstar.plans.silver import AUDIT
 from retailstar.plans.upserts import PartSizes
@@ -126,6 +128,23 @@ def test_a_merge_shuffles_its_rows_once(spark, sf001):
         assert plan.count("Exchange") == 1
 
 
+def test_tasks_of_a_merge_stay_small_with_any_number_of_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(merge, "TASK_ROWS", 100)
+    # Made up: a part of 3000 rows in two versions each, one of 10 and one of 50 rows.
+    rows = spark.range(3060).select("id", F.when(F.col("id") < 3000, "a").when(F.col("id") < 3010, "b").otherwise("c").alias(PART))
+    old, new = rows.withColumn("v", F.lit(1)), rows.withColumn("v", F.lit(2))
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    try:
+        merged = merge.merge_latest(old, new, ["id"], ["v"], PART).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    assert sorted((r.id, r.v) for r in merged) == [(i, 2) for i in range(3060)]
+    tasks = Counter(r.task for r in merged)
+    assert max(tasks.values()) < 150 and len(tasks) > 50
+    assert len({r.task for r in merged if r[PART] != "a"}) <= 2
+
+
 def test_hours_with_other_sales_are_found_without_a_shuffle_of_the_sales(spark):
     # Made up: one sale moves to another hour, one swaps two values, one of two in an hour vanishes, one stays.
     schema = "id_venda string, id_cliente string, id_produto string, data_venda date, hora_venda int"
